@@ -69,3 +69,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def write_table(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as Parquet into a fresh folder of the work folder and read it back.
+
+    Used to cut lineage of a table that many later tables read (the ledger),
+    so they neither recompute it nor depend on lost executors' shuffle files.
+    """
+    path = new_output_dir(spark, name)
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+    back = spark.read.parquet(path)
+    return back.select(*df.columns)
