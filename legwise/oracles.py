@@ -1,3 +1,18 @@
 """Reference SQL of the queries (DuckDB dialect), collected from beside their code."""
 
-ORACLE_SQL: dict[str, str] = {}
+from legwise.plans import ledger_sql
+
+ORACLE_SQL: dict[str, str] = {
+    "select_strikes": ledger_sql.SELECT_STRIKES_SQL,
+    "first_stop_breach": ledger_sql.FIRST_STOP_BREACH_SQL,
+    "resolve_exits": ledger_sql.RESOLVE_EXITS_SQL,
+    "leg_values": ledger_sql.LEG_VALUES_SQL,
+    "cumulative_pnl": ledger_sql.CUMULATIVE_PNL_SQL,
+    "available_capital": ledger_sql.AVAILABLE_CAPITAL_SQL,
+    "leg_context": ledger_sql.LEG_CONTEXT_SQL,
+    "trade_ledger": ledger_sql.TRADE_LEDGER_SQL,
+    "legs_per_day": ledger_sql.LEGS_PER_DAY_SQL,
+    "sample_trades": ledger_sql.SAMPLE_TRADES_SQL,
+    "filter_trades": ledger_sql.FILTER_TRADES_SQL,
+    "conform_trades": ledger_sql.CONFORM_TRADES_SQL,
+}
