@@ -41,7 +41,8 @@ def _avg_money(c) -> F.Column:
 
 
 def _avg_pct(c) -> F.Column:
-    return F.avg(c)
+    """Mean of a two-decimal percentage, summed exactly in hundredths."""
+    return _avg_money(c)
 
 
 def _with_segment(legs: DataFrame) -> DataFrame:

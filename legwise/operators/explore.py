@@ -106,8 +106,8 @@ def histogram(df: DataFrame, value: Column, count_name: str, bins: int = HISTOGR
     v = df.select(*keys, value.alias("_x")).where(F.col("_x").isNotNull())
     bounds = v.groupBy(*keys).agg(F.min("_x").alias("lo"), F.max("_x").alias("hi"))
     lo, hi = F.col("lo"), F.col("hi")
-    b = F.when(lo == hi, F.lit(1)).otherwise(
-        F.least(F.width_bucket(F.col("_x"), lo, hi, F.lit(bins)), F.lit(bins))).cast("int")
+    raw_bin = F.floor(F.lit(bins) * (F.col("_x") - lo) / (hi - lo)).cast("int") + F.lit(1)
+    b = F.when(lo == hi, F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins))).cast("int")
     counted = v.join(bounds, list(keys)).groupBy(*keys, "lo", "hi", b.alias("bin")).agg(F.count("*").alias(count_name))
     width = (hi - lo) / F.lit(float(bins))
     return counted.select(

@@ -1,6 +1,6 @@
 """Reference SQL of the queries (DuckDB dialect), collected from beside their code."""
 
-from legwise.plans import ledger_sql
+from legwise.plans import ledger_sql, performance_sql
 
 ORACLE_SQL: dict[str, str] = {
     "select_strikes": ledger_sql.SELECT_STRIKES_SQL,
@@ -15,4 +15,42 @@ ORACLE_SQL: dict[str, str] = {
     "sample_trades": ledger_sql.SAMPLE_TRADES_SQL,
     "filter_trades": ledger_sql.FILTER_TRADES_SQL,
     "conform_trades": ledger_sql.CONFORM_TRADES_SQL,
+    "benchmark_metrics": performance_sql.BENCHMARK_METRICS_SQL,
+    "benchmark_nav": performance_sql.BENCHMARK_NAV_SQL,
+    "cagr": performance_sql.CAGR_SQL,
+    "calmar": performance_sql.CALMAR_SQL,
+    "cost_comparison": performance_sql.COST_COMPARISON_SQL,
+    "daily_pnl": performance_sql.DAILY_PNL_SQL,
+    "daily_returns": performance_sql.DAILY_RETURNS_SQL,
+    "daily_risk_summary": performance_sql.DAILY_RISK_SUMMARY_SQL,
+    "equity_curve": performance_sql.EQUITY_CURVE_SQL,
+    "equity_head_tail": performance_sql.EQUITY_HEAD_TAIL_SQL,
+    "exit_reason_mix": performance_sql.EXIT_REASON_MIX_SQL,
+    "expectancy": performance_sql.EXPECTANCY_SQL,
+    "expiry_split": performance_sql.EXPIRY_SPLIT_SQL,
+    "extreme_days": performance_sql.EXTREME_DAYS_SQL,
+    "extreme_trades": performance_sql.EXTREME_TRADES_SQL,
+    "margin_utilization": performance_sql.MARGIN_UTILIZATION_SQL,
+    "max_drawdown": performance_sql.MAX_DRAWDOWN_SQL,
+    "max_loss_streak": performance_sql.MAX_LOSS_STREAK_SQL,
+    "moneyness_attribution": performance_sql.MONEYNESS_ATTRIBUTION_SQL,
+    "monthly_returns_from_first_nav": performance_sql.MONTHLY_RETURNS_FROM_FIRST_NAV_SQL,
+    "monthly_returns": performance_sql.MONTHLY_RETURNS_SQL,
+    "parameter_sweep": performance_sql.PARAMETER_SWEEP_SQL,
+    "pnl_by_side": performance_sql.PNL_BY_SIDE_SQL,
+    "pnl_histogram": performance_sql.PNL_HISTOGRAM_SQL,
+    "profit_factor": performance_sql.PROFIT_FACTOR_SQL,
+    "return_histogram": performance_sql.RETURN_HISTOGRAM_SQL,
+    "rolling_sharpe": performance_sql.ROLLING_SHARPE_SQL,
+    "rolling_volatility": performance_sql.ROLLING_VOLATILITY_SQL,
+    "run_summary": performance_sql.RUN_SUMMARY_SQL,
+    "sharpe": performance_sql.SHARPE_SQL,
+    "side_contribution": performance_sql.SIDE_CONTRIBUTION_SQL,
+    "sortino": performance_sql.SORTINO_SQL,
+    "spot_volatility": performance_sql.SPOT_VOLATILITY_SQL,
+    "sweep_matrix": performance_sql.SWEEP_MATRIX_SQL,
+    "trade_stats": performance_sql.TRADE_STATS_SQL,
+    "vol_regime_attribution": performance_sql.VOL_REGIME_ATTRIBUTION_SQL,
+    "weekday_attribution": performance_sql.WEEKDAY_ATTRIBUTION_SQL,
+    "win_loss": performance_sql.WIN_LOSS_SQL,
 }
