@@ -1,6 +1,7 @@
 """Reference SQL of the queries (DuckDB dialect), collected from beside their code."""
 
 from legwise.plans import ledger_sql, performance_sql
+from legwise.sources import sources_sql
 
 ORACLE_SQL: dict[str, str] = {
     "select_strikes": ledger_sql.SELECT_STRIKES_SQL,
@@ -53,4 +54,17 @@ ORACLE_SQL: dict[str, str] = {
     "vol_regime_attribution": performance_sql.VOL_REGIME_ATTRIBUTION_SQL,
     "weekday_attribution": performance_sql.WEEKDAY_ATTRIBUTION_SQL,
     "win_loss": performance_sql.WIN_LOSS_SQL,
+    "audit_table_keys": sources_sql.AUDIT_TABLE_KEYS_SQL,
+    "bar_profile": sources_sql.BAR_PROFILE_SQL,
+    "bar_quarantine": sources_sql.BAR_QUARANTINE_SQL,
+    "conform_option_bars": sources_sql.CONFORM_OPTION_BARS_SQL,
+    "conform_spot_bars": sources_sql.CONFORM_SPOT_BARS_SQL,
+    "ingest_option_bars": sources_sql.INGEST_OPTION_BARS_SQL,
+    "ingest_spot_bars": sources_sql.INGEST_SPOT_BARS_SQL,
+    "load_bar_tables": sources_sql.LOAD_BAR_TABLES_SQL,
+    "load_warehouse": sources_sql.LOAD_WAREHOUSE_SQL,
+    "reconcile_pnl": sources_sql.RECONCILE_PNL_SQL,
+    "refresh_clean_bars": sources_sql.REFRESH_CLEAN_BARS_SQL,
+    "restore_ledger": sources_sql.RESTORE_LEDGER_SQL,
+    "table_counts": sources_sql.TABLE_COUNTS_SQL,
 }
