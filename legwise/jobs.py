@@ -20,7 +20,7 @@ from legwise.operators.exits import resolve_exits as _resolve_exits
 from legwise.operators.exits import with_stop_price
 from legwise.operators.valuation import RUN_KEY
 from legwise.plans import backtest, performance, sweep
-from legwise.plans.ledger import LedgerParts, build_ledger, session_span
+from legwise.plans.ledger import LedgerParts, SessionSpan, build_ledger, session_span
 from legwise.session import new_output_dir
 from legwise.sources import clean_store, warehouse
 from legwise.sources.tables import MarketTables, read_market, read_table
@@ -33,9 +33,9 @@ def _parts(spark: SparkSession, data_dir: str) -> tuple[MarketTables, LedgerPart
     return t, build_ledger(t)
 
 
-def _analysis(spark: SparkSession, data_dir: str) -> tuple[MarketTables, performance.Analysis]:
+def _analysis(spark: SparkSession, data_dir: str) -> tuple[MarketTables, performance.Analysis, SessionSpan]:
     t, p = _parts(spark, data_dir)
-    return t, performance.analyse(p.ledger, t.scenarios)
+    return t, performance.analyse(p.ledger, t.scenarios, p.span.scenarios_small), p.span
 
 
 def default_run_ids(runs: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def load_warehouse(spark: SparkSession, data_dir: str, include_trades: bool = Fa
         t = read_market(spark, data_dir)
         t1 = backtest.for_scenario(t, 1)
         p = build_ledger(t1)
-        a = performance.analyse(p.ledger, t1.scenarios)
+        a = performance.analyse(p.ledger, t1.scenarios, p.span.scenarios_small)
         warehouse.save_run(spark, wh, p.ledger, a, t1.scenarios, t1.books, default_run_ids(p.ledger))
     return warehouse.table_counts({name: warehouse.read_stored(spark, wh, name) for name in (
         warehouse.OPTIONS_TABLE, warehouse.SPOT_TABLE, warehouse.RUNS_TABLE, warehouse.TRADES_TABLE)})
@@ -186,7 +186,7 @@ def conform_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save every run (book x scenario with legs) into a fresh warehouse; return the headers."""
     t, p = _parts(spark, data_dir)
-    a = performance.analyse(p.ledger, t.scenarios)
+    a = performance.analyse(p.ledger, t.scenarios, p.span.scenarios_small)
     wh = warehouse.Warehouse(new_output_dir(spark, "warehouse"))
     headers = warehouse.save_run(spark, wh, p.ledger, a, t.scenarios, t.books, default_run_ids(p.ledger))
     return headers.drop("load_id")
@@ -318,7 +318,7 @@ def expiry_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     t, p = _parts(spark, data_dir)
-    return attribution.cost_comparison(p.ledger, t.scenarios)
+    return attribution.cost_comparison(p.ledger, t.scenarios, p.span.scenarios_small)
 
 
 def weekday_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -352,20 +352,21 @@ def vol_regime_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_nav(spark: SparkSession, data_dir: str) -> DataFrame:
     scenarios = read_table(spark, data_dir, "scenarios")
+    span = session_span(scenarios)
     return _benchmark_nav(clean_spot_bars(read_table(spark, data_dir, "spot_bars")), scenarios,
-                          session_span(scenarios).entry_minutes)
+                          span.entry_minutes, span.scenarios_small)
 
 
 def benchmark_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    t, a = _analysis(spark, data_dir)
-    return performance.benchmark(a, clean_spot_bars(t.spot_bars), t.scenarios,
-                                 session_span(t.scenarios).entry_minutes)
+    t, a, span = _analysis(spark, data_dir)
+    return performance.benchmark(a, clean_spot_bars(t.spot_bars), t.scenarios, span.entry_minutes,
+                                 span.scenarios_small)
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    t, a = _analysis(spark, data_dir)
-    bench = performance.benchmark(a, clean_spot_bars(t.spot_bars), t.scenarios,
-                                  session_span(t.scenarios).entry_minutes)
+    t, a, span = _analysis(spark, data_dir)
+    bench = performance.benchmark(a, clean_spot_bars(t.spot_bars), t.scenarios, span.entry_minutes,
+                                  span.scenarios_small)
     return performance.run_summary(a, bench)
 
 
@@ -374,21 +375,21 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every book under every scenario; the sweep table is written and read back."""
-    t, a = _analysis(spark, data_dir)
+    t, a, _ = _analysis(spark, data_dir)
     path = new_output_dir(spark, "sweep")
     sweep.parameter_sweep(a, t.scenarios).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def sweep_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    t, a = _analysis(spark, data_dir)
+    t, a, _ = _analysis(spark, data_dir)
     return sweep.sweep_matrix(sweep.parameter_sweep(a, t.scenarios), t.scenarios)
 
 
 def performance_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every statistics table from a stored ledger; returns (table_name, rows)."""
     t = read_market(spark, data_dir)
-    span = session_span(t.scenarios)
+    span = session_span(t.scenarios, t.books)
     stored = backtest.write_ledger(spark, t, new_output_dir(spark, "ledger"), span)
     _, tables = backtest.publishable_tables(spark, t, stored, span)
     out = None

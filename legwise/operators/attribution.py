@@ -160,13 +160,13 @@ def vol_regime_attribution(legs: DataFrame, vol: DataFrame) -> DataFrame:
                  r2(_avg_money("pnl")).alias("avg_pnl")))
 
 
-def cost_comparison(ledger: DataFrame, scenarios: DataFrame) -> DataFrame:
+def cost_comparison(ledger: DataFrame, scenarios: DataFrame, scenarios_small: bool | None = None) -> DataFrame:
     """Results on the gross basis and, when costs are on, on the net basis.
 
     The ledger is unpivoted to a ``basis`` key, and the ordinary daily,
     equity and extent steps run with (book, scenario, basis) as run key.
     """
-    legs = with_run_params(ledger, scenarios)
+    legs = with_run_params(ledger, scenarios, scenarios_small)
     realism = F.coalesce(F.col("realism_enabled"), F.lit(False))
     bases = F.when(realism, F.array(F.lit("gross"), F.lit("net"))).otherwise(F.array(F.lit("gross")))
     long = (legs.withColumn("basis", F.explode(bases))

@@ -44,7 +44,7 @@ def _no_nan(c: str) -> Column:
     return F.when(F.isnan(F.col(c)), F.lit(None).cast("double")).otherwise(F.col(c)).alias(c)
 
 
-def tag_option_bars(raw: DataFrame, books: DataFrame) -> DataFrame:
+def tag_option_bars(raw: DataFrame, books: DataFrame, books_small: bool | None = None) -> DataFrame:
     """Raw bars with ``reject_reason`` (NULL when usable), strike and option type.
 
     ``unknown_book`` when book_id is not in books, else ``bad_ticker`` when
@@ -52,17 +52,18 @@ def tag_option_bars(raw: DataFrame, books: DataFrame) -> DataFrame:
     (case-sensitive, no trimming). Prefixes may end in digits themselves,
     which is why the prefix is matched literally and only the rest by pattern.
     """
-    prefixes = broadcast_if_small(books.select("book_id", "ticker_prefix"))
+    prefixes = broadcast_if_small(books.select("book_id", "ticker_prefix"), small=books_small)
     t = F.col("ticker")
     body = t.substr(F.length("ticker_prefix") + 1, F.length(t))
     valid = t.startswith(F.col("ticker_prefix")) & body.rlike(TICKER_BODY_PATTERN)
     reason = (F.when(F.col("ticker_prefix").isNull(), F.lit("unknown_book"))
               .when(~F.coalesce(valid, F.lit(False)), F.lit("bad_ticker")))
-    return (raw.join(prefixes, "book_id", "left")
-            .withColumn("reject_reason", reason)
-            .withColumn("strike", F.when(F.col("reject_reason").isNull(),
-                                         body.substr(F.lit(1), F.length(body) - 2).try_cast("int")))
-            .withColumn("option_type", F.when(F.col("reject_reason").isNull(), F.substring(t, -2, 2))))
+    ok = reason.isNull()
+    return raw.join(prefixes, "book_id", "left").withColumns({
+        "reject_reason": reason,
+        "strike": F.when(ok, body.substr(F.lit(1), F.length(body) - 2).try_cast("int")),
+        "option_type": F.when(ok, F.substring(t, -2, 2)),
+    })
 
 
 def quarantine_option_bars(raw: DataFrame, books: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def quarantine_option_bars(raw: DataFrame, books: DataFrame) -> DataFrame:
 
 def clean_option_bars(raw: DataFrame, books: DataFrame,
                       session: tuple[str, str] | None = (DEFAULT_ENTRY_TIME, DEFAULT_EXIT_TIME),
-                      bar_times: Sequence[str] | None = None) -> DataFrame:
+                      bar_times: Sequence[str] | None = None, books_small: bool | None = None) -> DataFrame:
     """Validated, de-duplicated bars: the latest ``ingest_seq`` of every bar key wins.
 
     ``session`` keeps ``lo <= bar_time <= hi`` as text; ``bar_times`` keeps
@@ -88,7 +89,7 @@ def clean_option_bars(raw: DataFrame, books: DataFrame,
         df = df.where(F.col("bar_time").between(F.lit(lo), F.lit(hi)))
     if bar_times is not None:
         df = df.where(F.col("bar_time").isin(list(bar_times)))
-    accepted = tag_option_bars(df, books).where(F.col("reject_reason").isNull())
+    accepted = tag_option_bars(df, books, books_small).where(F.col("reject_reason").isNull())
     latest_first = Window.partitionBy(*BAR_KEY).orderBy(F.col("ingest_seq").desc())
     return (accepted.repartition(*CONTRACT_DAY)
             .withColumn("_copy", F.row_number().over(latest_first))

@@ -45,9 +45,11 @@ def daily_benchmark_prices(clean_spot: DataFrame, minutes: Sequence[str]) -> Dat
     return at_minute.unionByName(fallback.select("book_id", "minute", "trade_date", "price"))
 
 
-def benchmark_nav(clean_spot: DataFrame, scenarios: DataFrame, minutes: Sequence[str]) -> DataFrame:
+def benchmark_nav(clean_spot: DataFrame, scenarios: DataFrame, minutes: Sequence[str],
+                  scenarios_small: bool | None = None) -> DataFrame:
     """bench_nav = base_nav x price / first date's price, per book, scenario and date."""
-    params = broadcast_if_small(scenarios.select("scenario_id", "base_nav", minute_key("entry_time").alias("minute")))
+    params = broadcast_if_small(scenarios.select("scenario_id", "base_nav", minute_key("entry_time").alias("minute")),
+                                small=scenarios_small)
     prices = daily_benchmark_prices(clean_spot, minutes).join(params, "minute")
     w = Window.partitionBy(*RUN_KEY).orderBy("trade_date")
     first_price = F.first("price").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -24,9 +24,9 @@ RUN_KEY = ["book_id", "scenario_id"]
 RUN_PARAMS = ["realism_enabled", "starting_capital", "base_nav", "risk_free_rate"]
 
 
-def with_run_params(df: DataFrame, scenarios: DataFrame) -> DataFrame:
-    """Attach the scenario parameters the statistics need (broadcast join)."""
-    p = broadcast_if_small(scenarios.select("scenario_id", *RUN_PARAMS))
+def with_run_params(df: DataFrame, scenarios: DataFrame, scenarios_small: bool | None = None) -> DataFrame:
+    """Attach the scenario parameters the statistics need (broadcast join when proven small)."""
+    p = broadcast_if_small(scenarios.select("scenario_id", *RUN_PARAMS), small=scenarios_small)
     return df.drop(*[c for c in RUN_PARAMS if c in df.columns]).join(p, "scenario_id")
 
 
@@ -35,9 +35,9 @@ def pnl_basis() -> Column:
     return F.when(F.coalesce(F.col("realism_enabled"), F.lit(False)), F.col("net_pnl")).otherwise(F.col("gross_pnl"))
 
 
-def with_pnl(ledger: DataFrame, scenarios: DataFrame) -> DataFrame:
+def with_pnl(ledger: DataFrame, scenarios: DataFrame, scenarios_small: bool | None = None) -> DataFrame:
     """Ledger legs with run parameters and the ``pnl`` column."""
-    return with_run_params(ledger, scenarios).withColumn("pnl", pnl_basis())
+    return with_run_params(ledger, scenarios, scenarios_small).withColumn("pnl", pnl_basis())
 
 
 def daily_pnl(legs: DataFrame, keys: Sequence[str] = RUN_KEY, value: str = "pnl") -> DataFrame:
@@ -62,10 +62,10 @@ def equity_series(daily: DataFrame, keys: Sequence[str] = RUN_KEY) -> DataFrame:
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = from_cents(F.sum("daily_cents").over(upto))
     nav = F.col("base_nav") + cum / F.col("starting_capital") * F.col("base_nav")
-    return (daily.withColumn("nav", nav)
-            .withColumn("peak_nav", F.max("nav").over(upto))
-            .withColumn("drawdown_pct", F.try_divide(F.col("nav") - F.col("peak_nav"), F.col("peak_nav")) * F.lit(100.0))
-            .withColumn("day_no", F.row_number().over(w)))
+    df = daily.withColumns({"nav": nav, "day_no": F.row_number().over(w)})
+    df = df.withColumn("peak_nav", F.max("nav").over(upto))
+    return df.withColumn("drawdown_pct",
+                         F.try_divide(F.col("nav") - F.col("peak_nav"), F.col("peak_nav")) * F.lit(100.0))
 
 
 def equity_curve(series: DataFrame, keys: Sequence[str] = RUN_KEY) -> DataFrame:
@@ -85,9 +85,8 @@ def rolling_return_stats(returns: DataFrame, window_days: int = 20,
                          keys: Sequence[str] = RUN_KEY) -> DataFrame:
     """Mean, sample std and count of the last ``window_days`` return rows."""
     w = run_window(keys).rowsBetween(-(window_days - 1), Window.currentRow)
-    return (returns.withColumn("roll_mean", F.avg("ret").over(w))
-            .withColumn("roll_std", F.stddev_samp("ret").over(w))
-            .withColumn("roll_n", F.count("ret").over(w)))
+    return returns.withColumns({"roll_mean": F.avg("ret").over(w), "roll_std": F.stddev_samp("ret").over(w),
+                                "roll_n": F.count("ret").over(w)})
 
 
 def rolling_sharpe(returns: DataFrame, window_days: int = 20) -> DataFrame:

@@ -59,12 +59,11 @@ def resolve_exits(legs: DataFrame, bars: DataFrame) -> DataFrame:
     outcomes = exit_outcomes(legs, bars)
     stopped = F.col("stop_sec").isNotNull()
     scheduled = F.coalesce(F.col("has_exit_bar"), F.lit(0)) == 1
+    stop_time = F.when(stopped, format_seconds("stop_sec"))
     out = legs.join(outcomes, EXIT_KEY, "left")
-    return (out.withColumn("stop_time", F.when(stopped, format_seconds("stop_sec")))
-            .withColumn("exit_time", F.when(stopped, F.col("stop_time"))
-                        .when(scheduled, F.col("session_exit")))
-            .withColumn("exit_price", F.when(stopped, F.col("stop_price"))
-                        .when(scheduled, F.col("exit_close")))
-            .withColumn("exit_reason", F.when(stopped, F.lit(STOP_LOSS))
-                        .when(scheduled, F.lit(SCHEDULED_EXIT)))
-            .drop("stop_sec", "has_exit_bar", "exit_close"))
+    return out.withColumns({
+        "stop_time": stop_time,
+        "exit_time": F.when(stopped, stop_time).when(scheduled, F.col("session_exit")),
+        "exit_price": F.when(stopped, F.col("stop_price")).when(scheduled, F.col("exit_close")),
+        "exit_reason": F.when(stopped, F.lit(STOP_LOSS)).when(scheduled, F.lit(SCHEDULED_EXIT)),
+    }).drop("stop_sec", "has_exit_bar", "exit_close")

@@ -19,7 +19,7 @@ SIDES = ["CE", "PE"]
 LEG_KEY = ["book_id", "scenario_id", "trade_date", "option_type"]
 
 
-def rank_entry_candidates(entry_bars: DataFrame, selection_keys: DataFrame) -> DataFrame:
+def rank_entry_candidates(entry_bars: DataFrame, selection_keys: DataFrame, keys_small: bool | None = None) -> DataFrame:
     """Best contract per (book, date, side, entry_time, target_premium).
 
     Distance is abs(close - target), unrounded and unbounded; a NULL close
@@ -27,7 +27,7 @@ def rank_entry_candidates(entry_bars: DataFrame, selection_keys: DataFrame) -> D
     for puts, then to the smaller ticker, so the pick is deterministic.
     Side is the bar's ``call_put`` text; only exactly 'CE' or 'PE' count.
     """
-    keys = broadcast_if_small(selection_keys)
+    keys = broadcast_if_small(selection_keys, small=keys_small)
     cand = (entry_bars.where(F.col("call_put").isin(SIDES))
             .join(keys, entry_bars["bar_time"] == keys["entry_time"])
             .withColumn("dist", F.abs(F.col("close") - F.col("target_premium"))))
@@ -40,13 +40,14 @@ def rank_entry_candidates(entry_bars: DataFrame, selection_keys: DataFrame) -> D
                     "entry_time", "target_premium", F.col("close").alias("entry_price")))
 
 
-def select_strikes(entry_bars: DataFrame, scenarios: DataFrame) -> DataFrame:
+def select_strikes(entry_bars: DataFrame, scenarios: DataFrame, scenarios_small: bool | None = None) -> DataFrame:
     """One leg per (book, scenario, date, side) that has an entry-time bar.
 
     ``entry_bars`` are clean bars restricted to the scenarios' entry times.
     Every scenario column is carried on the leg for the later steps; the
     scenario's scheduled exit time becomes ``session_exit``.
     """
-    picks = rank_entry_candidates(entry_bars, scenarios.select("entry_time", "target_premium").distinct())
+    picks = rank_entry_candidates(entry_bars, scenarios.select("entry_time", "target_premium").distinct(),
+                                  scenarios_small)
     params = scenarios.withColumnRenamed("exit_time", "session_exit")
-    return picks.join(broadcast_if_small(params), ["entry_time", "target_premium"])
+    return picks.join(broadcast_if_small(params, small=scenarios_small), ["entry_time", "target_premium"])

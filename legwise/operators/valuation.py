@@ -25,26 +25,28 @@ from legwise.session import broadcast_if_small
 RUN_KEY = ["book_id", "scenario_id"]
 
 
-def leg_values(legs: DataFrame, books: DataFrame) -> DataFrame:
+def leg_values(legs: DataFrame, books: DataFrame, books_small: bool | None = None) -> DataFrame:
     """Quantity, entry/exit value, gross, costs, net and % P&L per leg.
 
     ``legs`` carry the resolved exit and the scenario parameters.
     """
-    lots = broadcast_if_small(books.select("book_id", "lot_size"))
+    lots = broadcast_if_small(books.select("book_id", "lot_size"), small=books_small)
     realism = F.coalesce(F.col("realism_enabled"), F.lit(False))
-    df = legs.join(lots, "book_id")
-    df = (df.withColumn("quantity", (F.col("lots") * F.col("lot_size")).cast("int"))
-          .withColumn("entry_value", r2(r2("entry_price") * F.col("quantity")))
-          .withColumn("exit_value", r2(r2("exit_price") * F.col("quantity")))
-          .withColumn("gross_pnl", r2(F.col("entry_value") - F.col("exit_value")))
-          .withColumn("pct_pnl", r2(F.try_divide(F.col("gross_pnl"), F.col("entry_value")) * F.lit(100.0)))
-          .withColumn("slippage_cost", F.when(realism & (F.col("exit_reason") == STOP_LOSS),
-                                              r2(F.col("exit_price") * F.col("slippage_pct") * F.col("quantity")))
-                      .otherwise(F.lit(0.0)))
-          .withColumn("brokerage", F.when(realism, F.col("brokerage_per_leg")).otherwise(F.lit(0.0)))
-          .withColumn("net_pnl", F.when(realism, r2(F.col("gross_pnl") - F.col("slippage_cost") - F.col("brokerage")))
-                      .otherwise(F.col("gross_pnl"))))
-    return df
+    q = F.col("quantity")
+    df = legs.join(lots, "book_id").withColumn("quantity", (F.col("lots") * F.col("lot_size")).cast("int"))
+    df = df.withColumns({
+        "entry_value": r2(r2("entry_price") * q),
+        "exit_value": r2(r2("exit_price") * q),
+        "slippage_cost": F.when(realism & (F.col("exit_reason") == STOP_LOSS),
+                                r2(F.col("exit_price") * F.col("slippage_pct") * q)).otherwise(F.lit(0.0)),
+        "brokerage": F.when(realism, F.col("brokerage_per_leg")).otherwise(F.lit(0.0)),
+    })
+    df = df.withColumn("gross_pnl", r2(F.col("entry_value") - F.col("exit_value")))
+    return df.withColumns({
+        "pct_pnl": r2(F.try_divide(F.col("gross_pnl"), F.col("entry_value")) * F.lit(100.0)),
+        "net_pnl": F.when(realism, r2(F.col("gross_pnl") - F.col("slippage_cost") - F.col("brokerage")))
+                    .otherwise(F.col("gross_pnl")),
+    })
 
 
 def ledger_order_window() -> Window:
@@ -66,12 +68,13 @@ def running_pnl(values: DataFrame) -> DataFrame:
     through_day = by_day.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     same_day = by_day.rangeBetween(Window.currentRow, Window.currentRow)
     net_cents = cents("net_pnl")
-    return (values.withColumn("leg_seq", F.row_number().over(by_leg).cast("bigint"))
-            .withColumn("cumulative_pnl", F.when(F.col("net_pnl").isNotNull(),
-                                                 r2(from_cents(F.sum(net_cents).over(through_leg)))))
-            .withColumn("available_capital", r2(F.col("starting_capital") + from_cents(
-                F.sum(F.coalesce(net_cents, F.lit(0))).over(through_day))))
-            .withColumn("day_margin", from_cents(F.sum(cents("entry_value")).over(same_day))))
+    return values.withColumns({
+        "leg_seq": F.row_number().over(by_leg).cast("bigint"),
+        "cumulative_pnl": F.when(F.col("net_pnl").isNotNull(), r2(from_cents(F.sum(net_cents).over(through_leg)))),
+        "available_capital": r2(F.col("starting_capital")
+                                + from_cents(F.sum(F.coalesce(net_cents, F.lit(0))).over(through_day))),
+        "day_margin": from_cents(F.sum(cents("entry_value")).over(same_day)),
+    })
 
 
 def leg_context(legs: DataFrame, clean_spot: DataFrame) -> DataFrame:
@@ -88,9 +91,11 @@ def leg_context(legs: DataFrame, clean_spot: DataFrame) -> DataFrame:
     s = F.col("underlying_close")
     k = F.col("strike").cast("double")
     money = F.when(s > 0, F.when(F.col("option_type") == "CE", (s - k) / s).otherwise((k - s) / s))
-    return (df.withColumn("moneyness", r4(money))
-            .withColumn("margin_exceeded", F.col("day_margin") > F.col("starting_capital"))
-            .withColumn("is_expiry_day", is_wednesday("trade_date")))
+    return df.withColumns({
+        "moneyness": r4(money),
+        "margin_exceeded": F.col("day_margin") > F.col("starting_capital"),
+        "is_expiry_day": is_wednesday("trade_date"),
+    })
 
 
 LEDGER_COLUMNS = [

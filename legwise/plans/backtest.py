@@ -59,10 +59,11 @@ def export_results(tables: dict[str, DataFrame], out_dir: str, fmt: str = "parqu
 
 def publishable_tables(spark: SparkSession, t: MarketTables, stored: StoredLedger,
                        span: SessionSpan) -> tuple[Analysis, dict[str, DataFrame]]:
-    a = analyse(stored.ledger, t.scenarios)
+    a = analyse(stored.ledger, t.scenarios, span.scenarios_small)
     spot = clean_spot_bars(t.spot_bars)
     tables = {"ledger": stored.ledger}
-    tables.update(performance_tables(a, spot, t.scenarios, span.entry_minutes, stored.ledger))
+    tables.update(performance_tables(a, spot, t.scenarios, span.entry_minutes, stored.ledger,
+                                     span.scenarios_small))
     sweep = parameter_sweep(a, t.scenarios)
     tables["parameter_sweep"] = sweep
     tables["sweep_matrix"] = sweep_matrix(sweep, t.scenarios)
@@ -75,7 +76,7 @@ def run_backtest(spark: SparkSession, t: MarketTables, out_dir: str | None = Non
     Returns the listing of published tables (name, rows, path).
     """
     out_dir = out_dir or new_output_dir(spark, "backtest")
-    span = session_span(t.scenarios)
+    span = session_span(t.scenarios, t.books)
     stored = write_ledger(spark, t, out_dir, span)
     _, tables = publishable_tables(spark, t, stored, span)
     listing = export_results(tables, f"{out_dir}/tables")

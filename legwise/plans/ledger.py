@@ -22,27 +22,49 @@ from legwise.operators.bars import clean_option_bars, clean_spot_bars, with_bar_
 from legwise.operators.exits import resolve_exits
 from legwise.operators.strikes import select_strikes
 from legwise.operators.valuation import ledger_columns, leg_context, leg_values, running_pnl
+from legwise.session import cut_lineage, rows_at_most
 from legwise.sources.tables import MarketTables
 
 
 @dataclass(frozen=True)
 class SessionSpan:
-    """Bar times any scenario needs: its entry times and the widest session."""
+    """Bar times any scenario needs, and whether the dimension tables are small.
+
+    ``books_small`` / ``scenarios_small`` record a row-count check that
+    decides whether those tables (and tables derived from them) may be
+    broadcast.
+    """
 
     first_entry: str
     last_exit: str
     entry_times: list[str]
+    books_small: bool | None = None
+    scenarios_small: bool | None = None
 
     @property
     def entry_minutes(self) -> list[str]:
         return sorted({t[:5] for t in self.entry_times})
 
 
-def session_span(scenarios: DataFrame) -> SessionSpan:
-    """Read the scenario bounds used to prune bar scans (one tiny aggregate)."""
-    row = scenarios.agg(F.min("entry_time").alias("lo"), F.max("exit_time").alias("hi"),
-                        F.sort_array(F.collect_set("entry_time")).alias("entries")).first()
-    return SessionSpan(row["lo"], row["hi"], list(row["entries"] or []))
+def session_span(scenarios: DataFrame, books: DataFrame | None = None) -> SessionSpan:
+    """Scenario bounds used to prune bar scans, plus the dimension-table row counts.
+
+    One small job: an aggregate over the scenario table (and a count of the
+    books table when given), combined by a union of two one-row results.
+    """
+    s = scenarios.agg(F.min("entry_time").alias("lo"),
+                      F.greatest(F.max("exit_time"), F.max("entry_time")).alias("hi"),
+                      F.sort_array(F.collect_set("entry_time")).alias("entries"), F.count("*").alias("n"),
+                      F.lit("scenarios").alias("table"))
+    parts = s
+    if books is not None:
+        parts = s.unionByName(books.agg(F.count("*").alias("n")).select(
+            F.lit(None).cast("string").alias("lo"), F.lit(None).cast("string").alias("hi"),
+            F.lit(None).cast("array<string>").alias("entries"), "n", F.lit("books").alias("table")))
+    rows = {r["table"]: r for r in parts.collect()}
+    sc = rows["scenarios"]
+    small = rows_at_most({k: r["n"] for k, r in rows.items()})
+    return SessionSpan(sc["lo"], sc["hi"], list(sc["entries"] or []), small.get("books"), small["scenarios"])
 
 
 @dataclass(frozen=True)
@@ -54,19 +76,25 @@ class LedgerParts:
     values: DataFrame      # exits with values, costs, running P&L
     full: DataFrame        # values with spot context: every internal column
     ledger: DataFrame      # the 27 published columns
+    span: SessionSpan      # scenario bounds and size checks used by the build
 
 
 def build_ledger(t: MarketTables, span: SessionSpan | None = None) -> LedgerParts:
-    span = span or session_span(t.scenarios)
-    entry_bars = clean_option_bars(t.option_bars, t.books, session=None, bar_times=span.entry_times)
-    path_bars = with_bar_seconds(clean_option_bars(t.option_bars, t.books,
-                                                   session=(span.first_entry, span.last_exit)))
+    span = span or session_span(t.scenarios, t.books)
+    # One scan and one de-duplication serve both the entry snapshot and the
+    # price paths: entry times lie inside the widest session.
+    bars = clean_option_bars(t.option_bars, t.books, session=(span.first_entry, span.last_exit),
+                             books_small=span.books_small)
+    entry_bars = bars.where(F.col("bar_time").isin(span.entry_times))
+    path_bars = with_bar_seconds(bars)
     spot = clean_spot_bars(t.spot_bars, minutes=span.entry_minutes)
-    legs = select_strikes(entry_bars, t.scenarios)
+    # Legs are few (at most two per book, scenario and day) and feed both the
+    # exit keys and the final join, so they are checkpointed once.
+    legs = cut_lineage(select_strikes(entry_bars, t.scenarios, span.scenarios_small))
     exits = resolve_exits(legs, path_bars)
-    values = running_pnl(leg_values(exits, t.books))
+    values = running_pnl(leg_values(exits, t.books, span.books_small))
     full = leg_context(values, spot)
-    return LedgerParts(legs, exits, values, full, ledger_columns(full))
+    return LedgerParts(legs, exits, values, full, ledger_columns(full), span)
 
 
 def trade_ledger(t: MarketTables) -> DataFrame:

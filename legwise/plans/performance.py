@@ -31,8 +31,8 @@ class Analysis:
     extent: DataFrame    # one row per run: dates, final nav, max drawdown
 
 
-def analyse(ledger: DataFrame, scenarios: DataFrame) -> Analysis:
-    legs = equity.with_pnl(ledger, scenarios)
+def analyse(ledger: DataFrame, scenarios: DataFrame, scenarios_small: bool | None = None) -> Analysis:
+    legs = equity.with_pnl(ledger, scenarios, scenarios_small)
     daily = equity.daily_pnl(legs)
     series = equity.equity_series(daily)
     returns = equity.daily_returns(series)
@@ -86,8 +86,9 @@ def daily_returns(a: Analysis) -> DataFrame:
     return a.returns.select(*RUN_KEY, "trade_date", "ret")
 
 
-def benchmark(a: Analysis, clean_spot: DataFrame, scenarios: DataFrame, minutes: Sequence[str]) -> DataFrame:
-    bench = benchmark_nav(clean_spot, scenarios, minutes)
+def benchmark(a: Analysis, clean_spot: DataFrame, scenarios: DataFrame, minutes: Sequence[str],
+              scenarios_small: bool | None = None) -> DataFrame:
+    bench = benchmark_nav(clean_spot, scenarios, minutes, scenarios_small)
     return benchmark_metrics(a.series, bench, a.extent)
 
 
@@ -120,9 +121,10 @@ def run_summary(a: Analysis, bench_metrics: DataFrame) -> DataFrame:
 
 
 def performance_tables(a: Analysis, clean_spot: DataFrame, scenarios: DataFrame,
-                       minutes: Sequence[str], ledger: DataFrame) -> dict[str, DataFrame]:
+                       minutes: Sequence[str], ledger: DataFrame,
+                       scenarios_small: bool | None = None) -> dict[str, DataFrame]:
     """Every statistics and attribution table of the runs, keyed by table name."""
-    bench = benchmark(a, clean_spot, scenarios, minutes)
+    bench = benchmark(a, clean_spot, scenarios, minutes, scenarios_small)
     vol = attribution.spot_volatility(a.legs)
     return {
         "run_summary": run_summary(a, bench),
@@ -131,7 +133,7 @@ def performance_tables(a: Analysis, clean_spot: DataFrame, scenarios: DataFrame,
         "monthly_returns": equity.monthly_returns(a.series, anchor="base", carry_forward=False, places=4),
         "win_loss": attribution.win_loss(a.legs),
         "expiry_split": attribution.expiry_split(a.legs),
-        "cost_comparison": attribution.cost_comparison(ledger, scenarios),
+        "cost_comparison": attribution.cost_comparison(ledger, scenarios, scenarios_small),
         "weekday_attribution": attribution.weekday_attribution(a.legs),
         "side_contribution": attribution.side_contribution(a.legs),
         "vol_regime_attribution": attribution.vol_regime_attribution(a.legs, vol),

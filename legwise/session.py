@@ -61,15 +61,22 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after counting the rows of a dimension table.
-
-    The count runs on a small parameter or reference table. When the table
-    is larger than ``max_rows`` it is returned unchanged and the planner (or
-    adaptive execution, from runtime sizes) picks a shuffle join instead.
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, small: bool | None = None) -> DataFrame:
+    """Hint a broadcast only for a dimension table whose row count is proven small.
+
+    ``small`` is the outcome of an earlier count of the table (or of the
+    table it was derived from by projection, filter or distinct); when it
+    is None the rows are counted here. A table above ``max_rows`` is
+    returned unchanged and the planner (or adaptive execution, from runtime
+    sizes) picks a shuffle join instead.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    if small is None:
+        small = df.count() <= max_rows
+    return F.broadcast(df) if small else df
+
+
+def rows_at_most(counts: dict[str, int], max_rows: int = BROADCAST_ROW_LIMIT) -> dict[str, bool]:
+    return {k: v <= max_rows for k, v in counts.items()}
 
 
 def write_table(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -85,3 +92,14 @@ def write_table(spark: SparkSession, df: DataFrame, name: str, partition_by: lis
     w.parquet(path)
     back = spark.read.parquet(path)
     return back.select(*df.columns)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise a small intermediate that several branches reuse.
+
+    A reliable checkpoint into the session's checkpoint folder: the rows
+    are computed once, later branches read them back, and a lost executor
+    does not force the upstream scans to run again.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
