@@ -34,9 +34,8 @@ SPOT_KEY = ["book_id", "trade_date", "bar_minute"]
 CLEAN_BAR_COLUMNS = ["book_id", "trade_date", "ticker", "bar_time", "bar_minute", "strike",
                      "option_type", "call_put", "open", "high", "low", "close", "ingest_seq"]
 
-# Ticker body after the book prefix: strike digits then the side, nothing else.
-# \z anchors at the true end, so a trailing newline or space is rejected.
-TICKER_BODY_PATTERN = r"^[0-9]+(CE|PE)\z"
+# The side suffixes a ticker may end with.
+OPTION_SIDES = ["CE", "PE"]
 
 
 def _no_nan(c: str) -> Column:
@@ -55,13 +54,18 @@ def tag_option_bars(raw: DataFrame, books: DataFrame, books_small: bool | None =
     prefixes = broadcast_if_small(books.select("book_id", "ticker_prefix"), small=books_small)
     t = F.col("ticker")
     body = t.substr(F.length("ticker_prefix") + 1, F.length(t))
-    valid = t.startswith(F.col("ticker_prefix")) & body.rlike(TICKER_BODY_PATTERN)
+    digits = body.substr(F.lit(1), F.length(body) - 2)
+    # prefix, then one or more ASCII digits, then CE or PE: checked with plain
+    # string functions (no regular expression per row).
+    valid = (t.startswith(F.col("ticker_prefix")) & (F.length(body) >= 3)
+             & F.substring(body, -2, 2).isin(OPTION_SIDES)
+             & (F.translate(digits, "0123456789", "") == F.lit("")))
     reason = (F.when(F.col("ticker_prefix").isNull(), F.lit("unknown_book"))
               .when(~F.coalesce(valid, F.lit(False)), F.lit("bad_ticker")))
     ok = reason.isNull()
     return raw.join(prefixes, "book_id", "left").withColumns({
         "reject_reason": reason,
-        "strike": F.when(ok, body.substr(F.lit(1), F.length(body) - 2).try_cast("int")),
+        "strike": F.when(ok, digits.try_cast("int")),
         "option_type": F.when(ok, F.substring(t, -2, 2)),
     })
 
@@ -89,9 +93,13 @@ def clean_option_bars(raw: DataFrame, books: DataFrame,
         df = df.where(F.col("bar_time").between(F.lit(lo), F.lit(hi)))
     if bar_times is not None:
         df = df.where(F.col("bar_time").isin(list(bar_times)))
+    # Shuffle first on the contract-day, so validation runs in parallel tasks
+    # after the exchange; rejected rows are a tiny share of the shuffle.
+    df = df.select("book_id", "trade_date", "ticker", "bar_time", "open", "high", "low", "close", "call_put",
+                   "ingest_seq").repartition(*CONTRACT_DAY)
     accepted = tag_option_bars(df, books, books_small).where(F.col("reject_reason").isNull())
     latest_first = Window.partitionBy(*BAR_KEY).orderBy(F.col("ingest_seq").desc())
-    return (accepted.repartition(*CONTRACT_DAY)
+    return (accepted
             .withColumn("_copy", F.row_number().over(latest_first))
             .where(F.col("_copy") == 1)
             .select("book_id", "trade_date", "ticker", "bar_time",
