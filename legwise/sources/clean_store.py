@@ -53,7 +53,7 @@ class CleanStore:
         return f"{self.root}/manifest"
 
 
-def _write_option_bars(clean: DataFrame, path: str, dynamic: bool) -> None:
+def write_option_bars(clean: DataFrame, path: str, dynamic: bool) -> None:
     (clean.hint("rebalance", "trade_date")
      .sortWithinPartitions("trade_date", "book_id", "ticker", "bar_time")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if dynamic else "static")
@@ -82,7 +82,7 @@ def ingest_option_bars(spark: SparkSession, raw: DataFrame, books: DataFrame, st
     (:func:`legwise.sources.tables.read_table` or :mod:`legwise.sources.csv`).
     """
     quarantine_option_bars(raw, books).write.mode("overwrite").parquet(store.quarantine)
-    _write_option_bars(clean_option_bars(raw, books, session), store.option_bars, dynamic=False)
+    write_option_bars(clean_option_bars(raw, books, session), store.option_bars, dynamic=False)
     (manifest_rows(raw, bar_files, session).write.mode("overwrite")
      .partitionBy("file_id").parquet(store.manifest))
     return read_clean_option_bars(spark, store)
@@ -135,7 +135,7 @@ def refresh_clean_bars(spark: SparkSession, raw: DataFrame, books: DataFrame, ba
     rebuild = broadcast_if_small(plan.where(F.col("action") == REBUILD).select("file_id"))
     raw_subset = raw.join(rebuild, "file_id", "left_semi")
     session = (entry_time, exit_time)
-    _write_option_bars(clean_option_bars(raw_subset, books, session), store.option_bars, dynamic=True)
+    write_option_bars(clean_option_bars(raw_subset, books, session), store.option_bars, dynamic=True)
     (manifest_rows(raw_subset, bar_files, session).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("file_id").parquet(store.manifest))
     return plan
