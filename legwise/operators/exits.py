@@ -7,19 +7,30 @@ a stop on the exit bar wins over the scheduled exit, and the fill is the
 stop price even when the bar gapped through it.
 
 Plan: legs are reduced to distinct "exit keys" (contract-day, entry and exit
-time, stop price) — scenarios that differ only in costs or capital share one
-key — and those keys are inner-joined to the bars of their contract-day with
-a residual time-range condition. A single hash aggregate per key then yields
-the earliest hitting bar and the exit bar's close. The join keys equal the
-partitioning of the clean bars, so the bar side is not shuffled again.
+time, stop price); scenarios that differ only in costs or capital share one
+key. Both outcomes come from one pass over the bars of held contracts after
+the entry time, partitioned by (contract-day, entry time), where each key is
+a single probe row:
+
+- in time order the probe sits at its exit time, right after a bar of the
+  same time, so the last bar at or before it is the exit bar if its time
+  matches;
+- the running maximum of ``high`` is non-decreasing in time, so the first
+  bar whose high reaches a stop price is the bar with the smallest running
+  maximum at or above it (earliest on ties). In order of value the probe
+  sits at its stop price, before bars of equal value, and takes the time of
+  the next bar.
+
+No key is paired with the bars of its contract-day: a grid of stop
+multipliers adds one probe row per stop price, not one copy of the price
+path. A breach after a key's own exit time does not count.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from legwise.functions.timeofday import format_seconds
 
 EXIT_KEY = ["book_id", "trade_date", "ticker", "entry_time", "session_exit", "stop_price"]
 
@@ -32,21 +43,43 @@ def with_stop_price(legs: DataFrame) -> DataFrame:
 
 
 def exit_outcomes(legs: DataFrame, bars: DataFrame) -> DataFrame:
-    """Per exit key: earliest stop hit (seconds of day) and the exit bar.
+    """Per exit key: ``stop_time`` of the first breach up to the exit time, and the exit bar.
 
-    ``bars`` are clean bars with ``bar_sec``; legs must carry ``stop_price``.
-    Keys without any later bar are absent (their legs stay open).
+    ``bars`` are clean bars; legs must carry ``stop_price``. ``has_exit_bar``
+    is 1 when the contract has a clean bar at the exit time, ``exit_close``
+    its close. A NULL stop price never breaches.
     """
+    start = ["book_id", "trade_date", "ticker", "entry_time"]
     keys = legs.select(*EXIT_KEY).distinct()
-    path = bars.select("book_id", "trade_date", "ticker", "bar_time", "bar_sec", "high", "close")
-    joined = keys.join(path, ["book_id", "trade_date", "ticker"]).where(
-        (F.col("bar_time") > F.col("entry_time")) & (F.col("bar_time") <= F.col("session_exit")))
-    at_exit = F.col("bar_time") == F.col("session_exit")
-    return joined.groupBy(*EXIT_KEY).agg(
-        F.min(F.when(F.col("high") >= F.col("stop_price"), F.col("bar_sec"))).alias("stop_sec"),
-        F.max(F.when(at_exit, F.lit(1)).otherwise(F.lit(0))).alias("has_exit_bar"),
-        F.max(F.when(at_exit, F.col("close"))).alias("exit_close"),
-    )
+    last_exit = keys.groupBy(*start).agg(F.max("session_exit").alias("_last_exit"))
+    path = bars.select("book_id", "trade_date", "ticker", "bar_time", "high", "close")
+    bar_rows = (last_exit.join(path, ["book_id", "trade_date", "ticker"])
+                .where((F.col("bar_time") > F.col("entry_time")) & (F.col("bar_time") <= F.col("_last_exit")))
+                .select(*start, "bar_time", "high", "close", F.lit(False).alias("_probe"),
+                        F.lit(None).cast("string").alias("session_exit"),
+                        F.lit(None).cast("double").alias("stop_price")))
+    probe_rows = keys.select(*start, F.col("session_exit").alias("bar_time"), F.lit(None).cast("double").alias("high"),
+                             F.lit(None).cast("double").alias("close"), F.lit(True).alias("_probe"),
+                             "session_exit", "stop_price")
+    probe = F.col("_probe")
+    # Time order: a probe after the bar of its own exit time.
+    by_time = Window.partitionBy(*start).orderBy("bar_time", "_probe").rowsBetween(Window.unboundedPreceding, 0)
+    timed = bar_rows.unionByName(probe_rows).withColumns({
+        "_level": F.when(probe, F.col("stop_price")).otherwise(F.max("high").over(by_time)),
+        "_prev_bar": F.last(F.when(~probe, F.struct("bar_time", "close")), ignorenulls=True).over(by_time),
+    })
+    # Value order: a probe before bars of its own level (a high equal to the stop breaches).
+    by_level = (Window.partitionBy(*start)
+                .orderBy(F.col("_level").asc_nulls_last(), probe.desc(), F.col("bar_time").asc())
+                .rowsBetween(0, Window.unboundedFollowing))
+    hit = F.first(F.when(~probe & F.col("_level").isNotNull(), F.col("bar_time")), ignorenulls=True).over(by_level)
+    at_exit = F.col("_prev_bar.bar_time") == F.col("session_exit")
+    return (timed.withColumn("_hit", hit).where(probe)
+            .select(*EXIT_KEY,
+                    F.when(F.col("stop_price").isNotNull() & (F.col("_hit") <= F.col("session_exit")),
+                           F.col("_hit")).alias("stop_time"),
+                    F.when(at_exit, F.lit(1)).otherwise(F.lit(0)).alias("has_exit_bar"),
+                    F.when(at_exit, F.col("_prev_bar.close")).alias("exit_close")))
 
 
 def resolve_exits(legs: DataFrame, bars: DataFrame) -> DataFrame:
@@ -57,13 +90,11 @@ def resolve_exits(legs: DataFrame, bars: DataFrame) -> DataFrame:
     """
     legs = with_stop_price(legs)
     outcomes = exit_outcomes(legs, bars)
-    stopped = F.col("stop_sec").isNotNull()
+    stopped = F.col("stop_time").isNotNull()
     scheduled = F.coalesce(F.col("has_exit_bar"), F.lit(0)) == 1
-    stop_time = F.when(stopped, format_seconds("stop_sec"))
     out = legs.join(outcomes, EXIT_KEY, "left")
     return out.withColumns({
-        "stop_time": stop_time,
-        "exit_time": F.when(stopped, stop_time).when(scheduled, F.col("session_exit")),
+        "exit_time": F.when(stopped, F.col("stop_time")).when(scheduled, F.col("session_exit")),
         "exit_price": F.when(stopped, F.col("stop_price")).when(scheduled, F.col("exit_close")),
         "exit_reason": F.when(stopped, F.lit(STOP_LOSS)).when(scheduled, F.lit(SCHEDULED_EXIT)),
-    }).drop("stop_sec", "has_exit_bar", "exit_close")
+    }).drop("has_exit_bar", "exit_close")
