@@ -3,7 +3,7 @@
 One lazy plan for every book and every scenario:
 
 1. entry bars (clean bars at the scenarios' entry times only) -> strike ranking
-2. clean bars inside the widest scenario session -> exit resolution
+2. clean bars of the held contracts inside the widest scenario session -> exit resolution
 3. valuation, running P&L and capital (windows per book and scenario)
 4. spot at the entry minute, moneyness, margin and expiry flags
 
@@ -18,11 +18,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from legwise.operators.bars import clean_option_bars, clean_spot_bars, with_bar_seconds
+from legwise.operators.bars import CONTRACT_DAY, clean_option_bars, clean_spot_bars
 from legwise.operators.exits import resolve_exits
 from legwise.operators.strikes import select_strikes
 from legwise.operators.valuation import ledger_columns, leg_context, leg_values, running_pnl
-from legwise.session import cut_lineage, rows_at_most
+from legwise.session import broadcast_if_small, cut_lineage, rows_at_most
 from legwise.sources.tables import MarketTables
 
 
@@ -79,18 +79,33 @@ class LedgerParts:
     span: SessionSpan      # scenario bounds and size checks used by the build
 
 
+def held_contract_bars(raw: DataFrame, legs: DataFrame) -> DataFrame:
+    """Raw bars of the contract-days some leg holds.
+
+    Exit resolution needs the price path of held contracts only, and every
+    copy of a bar shares its contract-day, so keeping these rows before
+    de-duplication is exact. The held contract-days are counted (the legs
+    are materialised, so this is cheap) and broadcast only when few;
+    otherwise a shuffle semi-join partitions the bars on the contract-day,
+    which the de-duplication then reuses.
+    """
+    held = legs.select(*CONTRACT_DAY).distinct()
+    return raw.join(broadcast_if_small(held), CONTRACT_DAY, "left_semi")
+
+
 def build_ledger(t: MarketTables, span: SessionSpan | None = None) -> LedgerParts:
     span = span or session_span(t.scenarios, t.books)
-    # One scan and one de-duplication serve both the entry snapshot and the
-    # price paths: entry times lie inside the widest session.
-    bars = clean_option_bars(t.option_bars, t.books, session=(span.first_entry, span.last_exit),
-                             books_small=span.books_small)
-    entry_bars = bars.where(F.col("bar_time").isin(span.entry_times))
-    path_bars = with_bar_seconds(bars)
+    session = (span.first_entry, span.last_exit)
+    # Strike ranking needs every contract, but only at the entry times: the
+    # filter reaches the Parquet scan and only those bars are shuffled.
+    entry_bars = clean_option_bars(t.option_bars, t.books, session=session, bar_times=span.entry_times,
+                                   books_small=span.books_small)
     spot = clean_spot_bars(t.spot_bars, minutes=span.entry_minutes)
-    # Legs are few (at most two per book, scenario and day) and feed both the
-    # exit keys and the final join, so they are checkpointed once.
+    # Legs are few (at most two per book, scenario and day) and feed the held
+    # contracts, the exit keys and the final join, so they are checkpointed once.
     legs = cut_lineage(select_strikes(entry_bars, t.scenarios, span.scenarios_small))
+    path_bars = clean_option_bars(held_contract_bars(t.option_bars, legs), t.books, session=session,
+                                  books_small=span.books_small)
     exits = resolve_exits(legs, path_bars)
     values = running_pnl(leg_values(exits, t.books, span.books_small))
     full = leg_context(values, spot)
