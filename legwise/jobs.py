@@ -21,7 +21,7 @@ from legwise.operators.exits import with_stop_price
 from legwise.operators.valuation import RUN_KEY
 from legwise.plans import backtest, performance, sweep
 from legwise.plans.ledger import LedgerParts, SessionSpan, build_ledger, session_span
-from legwise.session import new_output_dir
+from legwise.session import cut_lineage, new_output_dir
 from legwise.sources import clean_store, warehouse
 from legwise.sources.tables import MarketTables, read_market, read_table
 
@@ -34,8 +34,10 @@ def _parts(spark: SparkSession, data_dir: str) -> tuple[MarketTables, LedgerPart
 
 
 def _analysis(spark: SparkSession, data_dir: str) -> tuple[MarketTables, performance.Analysis, SessionSpan]:
+    """Ledger statistics inputs. The ledger (at most two rows per book, scenario and
+    day) is checkpointed once, since every statistics branch reads it."""
     t, p = _parts(spark, data_dir)
-    return t, performance.analyse(p.ledger, t.scenarios, p.span.scenarios_small), p.span
+    return t, performance.analyse(cut_lineage(p.ledger), t.scenarios, p.span.scenarios_small), p.span
 
 
 def default_run_ids(runs: DataFrame) -> DataFrame:
