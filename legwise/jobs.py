@@ -20,7 +20,7 @@ from legwise.operators.exits import resolve_exits as _resolve_exits
 from legwise.operators.exits import with_stop_price
 from legwise.operators.valuation import RUN_KEY
 from legwise.plans import backtest, performance, sweep
-from legwise.plans.ledger import LedgerParts, SessionSpan, build_ledger, session_span
+from legwise.plans.ledger import LedgerParts, SessionSpan, build_ledger, check_store_covers, session_span
 from legwise.session import cut_lineage, new_output_dir
 from legwise.sources import clean_store, warehouse
 from legwise.sources.tables import MarketTables, read_market, read_table
@@ -180,6 +180,22 @@ def trade_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.write_ledger(spark, t, new_output_dir(spark, "ledger")).ledger
 
 
+def ledger_from_clean_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trade ledger built from a clean store instead of raw bars.
+
+    The store is ingested once with the scenarios' session; the ledger then
+    reads de-duplicated bars, so no bar is shuffled. Later backtests and
+    sweeps over the same store repeat only the second step.
+    """
+    t = read_market(spark, data_dir)
+    span = session_span(t.scenarios, t.books)
+    store = clean_store.CleanStore(new_output_dir(spark, "clean-store"))
+    clean_store.ingest_option_bars(spark, t.option_bars, t.books, store, read_table(spark, data_dir, "bar_files"),
+                                   session=(span.first_entry, span.last_exit))
+    check_store_covers(clean_store.read_manifest(spark, store), span)
+    return build_ledger(t, span, clean_bars=clean_store.read_clean_option_bars(spark, store)).ledger
+
+
 def conform_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     _, p = _parts(spark, data_dir)
     return warehouse.conform_trades(p.ledger, default_run_ids(p.ledger))

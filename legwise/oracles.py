@@ -12,6 +12,7 @@ ORACLE_SQL: dict[str, str] = {
     "available_capital": ledger_sql.AVAILABLE_CAPITAL_SQL,
     "leg_context": ledger_sql.LEG_CONTEXT_SQL,
     "trade_ledger": ledger_sql.TRADE_LEDGER_SQL,
+    "ledger_from_clean_store": ledger_sql.TRADE_LEDGER_SQL,
     "legs_per_day": ledger_sql.LEGS_PER_DAY_SQL,
     "sample_trades": ledger_sql.SAMPLE_TRADES_SQL,
     "filter_trades": ledger_sql.FILTER_TRADES_SQL,

@@ -36,7 +36,9 @@ def write_ledger(spark: SparkSession, t: MarketTables, out_dir: str, span: Sessi
     path = f"{out_dir}/ledger"
     (parts.ledger.repartition("book_id", "scenario_id").sortWithinPartitions("book_id", "scenario_id", "leg_seq")
      .write.mode("overwrite").partitionBy("book_id", "scenario_id").parquet(path))
-    stored = spark.read.parquet(path).select(*parts.ledger.columns)
+    # Read back with the ledger's own schema: partition folders would otherwise
+    # come back with inferred (narrower) types.
+    stored = spark.read.schema(parts.ledger.schema).parquet(path).select(*parts.ledger.columns)
     return StoredLedger(path, stored, q_path)
 
 

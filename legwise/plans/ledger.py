@@ -93,24 +93,49 @@ def held_contract_bars(raw: DataFrame, legs: DataFrame) -> DataFrame:
     return raw.join(broadcast_if_small(held), CONTRACT_DAY, "left_semi")
 
 
-def build_ledger(t: MarketTables, span: SessionSpan | None = None) -> LedgerParts:
+def build_ledger(t: MarketTables, span: SessionSpan | None = None, clean_bars: DataFrame | None = None) -> LedgerParts:
+    """The ledger of every book and scenario of ``t``.
+
+    ``clean_bars`` are already validated and de-duplicated bars (the clean
+    store) covering the scenarios' session; with them no bar is shuffled,
+    otherwise the raw bars of ``t`` are cleaned on the way.
+    """
     span = span or session_span(t.scenarios, t.books)
     session = (span.first_entry, span.last_exit)
     # Strike ranking needs every contract, but only at the entry times: the
     # filter reaches the Parquet scan and only those bars are shuffled.
-    entry_bars = clean_option_bars(t.option_bars, t.books, session=session, bar_times=span.entry_times,
-                                   books_small=span.books_small)
+    if clean_bars is None:
+        entry_bars = clean_option_bars(t.option_bars, t.books, session=session, bar_times=span.entry_times,
+                                       books_small=span.books_small)
+    else:
+        entry_bars = clean_bars.where(F.col("bar_time").isin(span.entry_times))
     spot = clean_spot_bars(t.spot_bars, minutes=span.entry_minutes)
     # Legs are few (at most two per book, scenario and day) and feed the held
     # contracts, the exit keys and the final join, so they are checkpointed once.
     legs = cut_lineage(select_strikes(entry_bars, t.scenarios, span.scenarios_small))
-    path_bars = clean_option_bars(held_contract_bars(t.option_bars, legs), t.books, session=session,
-                                  books_small=span.books_small)
+    if clean_bars is None:
+        path_bars = clean_option_bars(held_contract_bars(t.option_bars, legs), t.books, session=session,
+                                      books_small=span.books_small)
+    else:
+        path_bars = held_contract_bars(clean_bars.where(F.col("bar_time").between(*session)), legs)
     exits = resolve_exits(legs, path_bars)
     values = running_pnl(leg_values(exits, t.books, span.books_small))
     full = leg_context(values, spot)
     return LedgerParts(legs, exits, values, full, ledger_columns(full), span)
 
 
+def check_store_covers(manifest: DataFrame, span: SessionSpan) -> None:
+    """Fail unless every stored file was cleaned with a session covering ``span``.
+
+    A narrower store lacks bars the scenarios need (entry or exit times
+    outside it), which would silently change strikes and exits.
+    """
+    row = manifest.agg(F.max("cached_entry_time").alias("lo"), F.min("cached_exit_time").alias("hi"),
+                       F.count("*").alias("files")).first()
+    if not row["files"] or row["lo"] is None or row["lo"] > span.first_entry or row["hi"] < span.last_exit:
+        raise ValueError(f"clean store session {row['lo']}..{row['hi']} does not cover "
+                         f"{span.first_entry}..{span.last_exit}; rebuild it with that session")
+
+
 def trade_ledger(t: MarketTables) -> DataFrame:
     return build_ledger(t).ledger

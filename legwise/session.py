@@ -90,7 +90,7 @@ def write_table(spark: SparkSession, df: DataFrame, name: str, partition_by: lis
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    back = spark.read.parquet(path)
+    back = spark.read.schema(df.schema).parquet(path)
     return back.select(*df.columns)
 
 

@@ -90,8 +90,9 @@ def ingest_option_bars(spark: SparkSession, raw: DataFrame, books: DataFrame, st
 
 def read_clean_option_bars(spark: SparkSession, store: CleanStore) -> DataFrame:
     from legwise.operators.bars import CLEAN_BAR_COLUMNS
+    from legwise.schemas import CLEAN_OPTION_BARS
 
-    return spark.read.parquet(store.option_bars).select(*CLEAN_BAR_COLUMNS)
+    return spark.read.schema(CLEAN_OPTION_BARS).parquet(store.option_bars).select(*CLEAN_BAR_COLUMNS)
 
 
 def ingest_spot_bars(spark: SparkSession, raw_spot: DataFrame, store: CleanStore) -> DataFrame:
@@ -144,5 +145,5 @@ def refresh_clean_bars(spark: SparkSession, raw: DataFrame, books: DataFrame, ba
 def read_manifest(spark: SparkSession, store: CleanStore) -> DataFrame:
     """The manifest in the bar_files layout, usable as ``file_state`` for the next refresh."""
     return spark.read.parquet(store.manifest).select(
-        "file_id", F.lit("options").alias("kind"), "book_id", "file_path", "modified_at", "cached_at",
-        "cached_entry_time", "cached_exit_time")
+        F.col("file_id").cast("bigint").alias("file_id"), F.lit("options").alias("kind"), "book_id", "file_path",
+        "modified_at", "cached_at", "cached_entry_time", "cached_exit_time")
