@@ -31,7 +31,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
 EXIT_KEY = ["book_id", "trade_date", "ticker", "entry_time", "session_exit", "stop_price"]
 
 STOP_LOSS = "Stop Loss"
