@@ -81,3 +81,17 @@ def test_spot_csv_round_trip(spark, data_root):
     want = clean_spot_bars(raw).toPandas()
     assert not diff(got, want)
     assert back.where(F.col("row_no").isNull()).count() == 0
+
+
+def test_spot_csv_without_row_numbers(spark):
+    """A spot file whose first column is ``ts`` reads with NULL row numbers."""
+    scratch = tempfile.mkdtemp(prefix="csv-test-")
+    path = f"{scratch}/spot.csv"
+    # Two copies of one minute: the later line is the valid close.
+    pd.DataFrame({"ts": ["2024-01-02 09:20:00", "2024-01-02 09:21:00", "2024-01-02 09:20:00"],
+                  "o": [1.0, 2.0, 1.0], "h": [1.5, 2.5, 1.5], "l": [0.5, 1.5, 0.5], "c": [1.2, 2.2, 1.3]}
+                 ).to_csv(path, index=False)
+    back = read_spot_bars_csv(spark, path, _bar_files(spark, [(9, 7, "file://" + path)], "spot"))
+    assert back.where(F.col("row_no").isNotNull()).count() == 0
+    clean = {r["bar_minute"]: r["underlying_close"] for r in clean_spot_bars(back).collect()}
+    assert clean == {"09:20": 1.3, "09:21": 2.2}
