@@ -2,11 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from legwise.llm import quality_rules
+from legwise.llm import compression_classifier, mixing, packing, quality_rules, secret_scan, vector_search
 from legwise.llm.texts import read_corpus_table
 
+# A text counts as good from this score on.
+GOOD_SCORE = 0.3
+
+# Every so manyth vector is looked up in the similarity search.
+QUERY_EVERY = 20
+
+
+def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies in training sequences of 2048 tokens."""
+    return packing.pack_documents(read_corpus_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most similar vectors of every twentieth one."""
+    return vector_search.top_k(read_corpus_table(spark, data_dir, "embeddings"), F.col("vec_id") % QUERY_EVERY == 0)
+
+
+def _spans(findings: Column) -> Column:
+    """kind:start:end of all findings, comma-joined."""
+    return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+
+
+def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: counts and a digest of the basic kinds, and the spans of all kinds."""
+    found = secret_scan.find_secrets(read_corpus_table(spark, data_dir, "documents"))
+    basic = ["assign", "access", "hex"]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, basic),
+                        F.sha2(_spans(F.filter("findings", lambda f: f["kind"].isin(basic))), 256).alias("base_sha256"),
+                        _spans(F.col("findings")).alias("spans"))
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learnt quality score of every document."""
+    scored = compression_classifier.score_documents(read_corpus_table(spark, data_dir, "documents"),
+                                                    read_corpus_table(spark, data_dir, "labels"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
+def mix_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the training mix takes of each document."""
+    return mixing.mix_sources(read_corpus_table(spark, data_dir, "documents"))
+
 
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents pass the quality rules, with the counts behind each verdict."""
