@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legwise.llm import compression_classifier, mixing, packing, quality_rules, secret_scan, vector_search
+from legwise.llm import (compression_classifier, language_model, line_dedup, mixing, packing,
+                         passage_dedup, quality_rules, secret_scan, similar_documents, vector_search)
 from legwise.llm.texts import read_corpus_table
 
 # A text counts as good from this score on.
@@ -20,6 +21,11 @@ def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(read_corpus_table(spark, data_dir, "documents"))
 
 
+def group_similar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least nine tenths of their three-word sequences."""
+    return similar_documents.find_similar(read_corpus_table(spark, data_dir, "documents"), n=3, percent=90)
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most similar vectors of every twentieth one."""
     return vector_search.top_k(read_corpus_table(spark, data_dir, "embeddings"), F.col("vec_id") % QUERY_EVERY == 0)
@@ -61,3 +67,19 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
                                            read_corpus_table(spark, data_dir, "labels"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept")
+
+
+def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line, exactly or but for one word."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.without_repeated_lines(docs).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document reads like the corpus."""
+    return language_model.score_texts(read_corpus_table(spark, data_dir, "documents"))
+
+
+def dedup_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that an earlier one has too."""
+    return passage_dedup.summarise_repeats(read_corpus_table(spark, data_dir, "documents"))
