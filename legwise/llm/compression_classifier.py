@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from legwise.llm.texts import stored
+
 # Bounds of what the classifier is fitted on. Texts are used whole.
 DICTIONARY_TEXTS = 600      # labelled texts behind each dictionary
 CALIBRATION_TEXTS = 10_000  # labelled texts of each label behind the calibration
@@ -111,15 +113,20 @@ def fit(docs: DataFrame, labels: DataFrame) -> QualityModel:
     DICTIONARY_TEXTS and CALIBRATION_TEXTS of each label. With only one label,
     or none, every score is the share of label 1 (0.5 without labels).
     """
-    marked = (docs.select("doc_id", "text").filter(F.length("text") > 0)
-              .join(labels.filter(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct(), "doc_id")
-              .select("quality", "text", F.xxhash64("doc_id").alias("place")))
+    marked = stored(labels.filter(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
+                    .join(docs.filter(F.length("text") > 0).select("doc_id").distinct(), "doc_id")
+                    .withColumn("place", F.xxhash64("doc_id")), "quality-labels")
+
+    def texts(quality: int, order: Column, n: int) -> DataFrame:
+        """Texts of at most n documents; only their ids are sorted, and sent to where the texts are."""
+        chosen = marked.filter(F.col("quality") == quality).orderBy(order, "doc_id").limit(n)
+        return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
-    def sample(quality: int, n: int) -> list[bytes]:
-        rows = marked.filter(F.col("quality") == quality).orderBy("place", "text").limit(n).select("text").collect()
-        return [r.text.encode("utf-8", "surrogatepass") for r in rows]
+    def sample(quality: int) -> list[bytes]:
+        rows = texts(quality, F.asc("place"), DICTIONARY_TEXTS).select("place", "text").collect()
+        return [r.text.encode("utf-8", "surrogatepass") for r in sorted(rows) if r.text]
 
-    meter = SizeMeter(_dictionary(sample(1, DICTIONARY_TEXTS)), _dictionary(sample(0, DICTIONARY_TEXTS)))
+    meter = SizeMeter(_dictionary(sample(1)), _dictionary(sample(0)))
     counts = {r.quality: r.n for r in marked.groupBy("quality").agg(F.count("*").alias("n")).collect()}
     good, bad = counts.get(1, 0), counts.get(0, 0)
     if not good or not bad:
@@ -127,8 +134,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> QualityModel:
         return QualityModel(meter, 0.0, math.log(share / (1 - share)))
     measured = []
     for quality in (1, 0):
-        chosen = marked.filter(F.col("quality") == quality).orderBy(F.col("place").desc(), "text").limit(CALIBRATION_TEXTS)
-        measured += chosen.select("quality", _difference(_sizes(meter, F.col("text"))).alias("x")).collect()
+        measured += (texts(quality, F.desc("place"), CALIBRATION_TEXTS)
+                     .select("quality", _difference(_sizes(meter, F.col("text"))).alias("x")).collect())
     x, y = np.array([r.x for r in measured]), np.array([r.quality for r in measured], dtype=float)
     weight = np.where(y == 1, good / (y == 1).sum(), bad / (y == 0).sum())
     slope, intercept = fit_logistic(x, y, weight * len(y) / weight.sum())
