@@ -124,21 +124,22 @@ def most_false_rejections(n: int, risk: float, error: float) -> int:
 def choose_cutoff(good: np.ndarray, bad: np.ndarray, risk: float, error: float) -> int | None:
     """Index of the cutoff to use, or None.
 
-    ``good[i]`` and ``bad[i]`` count labelled documents whose measure is above
-    exactly the first i cutoffs. Among the cutoffs that pass the test, the one
-    with the best balance of caught bad and lost good documents is taken, the
-    more lenient on a tie; one that catches nothing is not used.
+    ``good[i]`` and ``bad[i]`` count labelled documents whose measure is above i
+    of the cutoffs, which are the i strictest. Among the cutoffs that pass the
+    test, the one with the best balance of caught bad and lost good documents is
+    taken, the more lenient on a tie; one that catches nothing is not used.
     """
     n_good, n_bad = good.sum(), bad.sum()
     if not n_good or not n_bad:
         return None
     allowed = most_false_rejections(int(n_good), risk, error)
     best, chosen = 0.0, None
-    for i in range(1, len(good)):
-        lost, caught = good[i:].sum(), bad[i:].sum()
+    for place in range(len(good) - 1):
+        above = len(good) - 1 - place
+        lost, caught = good[above:].sum(), bad[above:].sum()
         gain = caught / n_bad - lost / n_good
         if lost <= allowed and gain > best:
-            best, chosen = gain, i - 1
+            best, chosen = gain, place
     return chosen
 
 
