@@ -10,17 +10,20 @@ checkpoint folder and return what they stored or a report of it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legwise.operators import attribution, equity, explore, risk
-from legwise.operators.bars import clean_option_bars, clean_spot_bars, quarantine_option_bars
+from legwise.operators import attribution, equity, excursion, explore, restatement, risk, volatility
+from legwise.operators.bars import (
+    DEFAULT_ENTRY_TIME, DEFAULT_EXIT_TIME, clean_option_bars, clean_spot_bars, quarantine_option_bars,
+)
 from legwise.operators.benchmark import benchmark_nav as _benchmark_nav
-from legwise.operators.exits import resolve_exits as _resolve_exits
-from legwise.operators.exits import with_stop_price
 from legwise.operators.valuation import RUN_KEY
-from legwise.plans import backtest, performance, sweep
+from legwise.plans import backtest, performance, restored, sweep
 from legwise.plans.ledger import LedgerParts, SessionSpan, build_ledger, check_store_covers, session_span
+from legwise.plans.walk_forward import walk_forward as _walk_forward
 from legwise.session import cut_lineage, new_output_dir
 from legwise.sources import clean_store, warehouse
 from legwise.sources.tables import MarketTables, read_market, read_table
@@ -41,9 +44,9 @@ def _analysis(spark: SparkSession, data_dir: str) -> tuple[MarketTables, perform
 
 
 def default_run_ids(runs: DataFrame) -> DataFrame:
-    """Caller-side run ids used by the ready-made jobs: book_id x 100000 + scenario_id."""
+    """Caller-side run ids used by the ready-made jobs: book_id in the upper, scenario_id in the lower 32 bits."""
     return runs.select(*RUN_KEY).distinct().withColumn(
-        "run_id", (F.col("book_id") * F.lit(100000) + F.col("scenario_id")).cast("bigint"))
+        "run_id", F.shiftleft(F.col("book_id"), 32) + F.col("scenario_id"))
 
 
 # --- ingestion and stored tables -------------------------------------------------------------
@@ -67,14 +70,17 @@ def ingest_spot_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_store.ingest_spot_bars(spark, read_table(spark, data_dir, "spot_bars"), store)
 
 
-def refresh_clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a store, then rebuild only the source files whose cache state is stale."""
+def refresh_clean_bars(spark: SparkSession, data_dir: str, entry_time: str = DEFAULT_ENTRY_TIME,
+                       exit_time: str = DEFAULT_EXIT_TIME, force: bool = False) -> DataFrame:
+    """Store the files whose cache state is current, then build the stale ones into that store."""
     store = clean_store.CleanStore(new_output_dir(spark, "clean-store"))
     raw = read_table(spark, data_dir, "option_bars")
     books = read_table(spark, data_dir, "books")
     files = read_table(spark, data_dir, "bar_files")
-    clean_store.ingest_option_bars(spark, raw, books, store, files)
-    return clean_store.refresh_clean_bars(spark, raw, books, files, store)
+    plan = clean_store.refresh_plan(files, entry_time, exit_time, force)
+    current = raw.join(plan.where(F.col("action") == clean_store.REUSE), "file_id", "left_semi")
+    clean_store.ingest_option_bars(spark, current, books, store, files, session=(entry_time, exit_time))
+    return clean_store.refresh_clean_bars(spark, raw, books, files, store, entry_time, exit_time, force)
 
 
 def conform_option_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,11 +92,14 @@ def conform_spot_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.conform_spot_bars(clean_spot_bars(read_table(spark, data_dir, "spot_bars")))
 
 
-def load_bar_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load conformed option and spot bars into a fresh warehouse (append mode)."""
-    wh = warehouse.Warehouse(new_output_dir(spark, "warehouse"))
-    return warehouse.load_bar_tables(spark, wh, conform_option_bars(spark, data_dir),
-                                     conform_spot_bars(spark, data_dir), truncate=False)
+def load_bar_tables(spark: SparkSession, data_dir: str, which: str = "both", truncate: bool = False,
+                    root: str | None = None) -> DataFrame:
+    """Load conformed bars (``which``: options, spot or both) into the warehouse at ``root``, or a fresh one."""
+    if which not in ("options", "spot", "both"):
+        raise ValueError(f"unknown tables: {which}")
+    wh = warehouse.Warehouse(root or new_output_dir(spark, "warehouse"))
+    return warehouse.load_bar_tables(spark, wh, conform_option_bars(spark, data_dir) if which != "spot" else None,
+                                     conform_spot_bars(spark, data_dir) if which != "options" else None, truncate)
 
 
 def load_warehouse(spark: SparkSession, data_dir: str, include_trades: bool = False,
@@ -103,11 +112,10 @@ def load_warehouse(spark: SparkSession, data_dir: str, include_trades: bool = Fa
     if include_trades:
         t = read_market(spark, data_dir)
         t1 = backtest.for_scenario(t, 1)
-        p = build_ledger(t1)
-        a = performance.analyse(p.ledger, t1.scenarios, p.span.scenarios_small)
-        warehouse.save_run(spark, wh, p.ledger, a, t1.scenarios, t1.books, default_run_ids(p.ledger))
-    return warehouse.table_counts({name: warehouse.read_stored(spark, wh, name) for name in (
-        warehouse.OPTIONS_TABLE, warehouse.SPOT_TABLE, warehouse.RUNS_TABLE, warehouse.TRADES_TABLE)})
+        _save_all_runs(spark, wh, t1)
+    stored = {name: warehouse.read_stored(spark, wh, name) for name in (
+        warehouse.OPTIONS_TABLE, warehouse.SPOT_TABLE, warehouse.RUNS_TABLE)}
+    return warehouse.table_counts(stored | {warehouse.TRADES_TABLE: warehouse.committed_trades(spark, wh)})
 
 
 def audit_table_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +142,19 @@ def restore_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
                                     read_table(spark, data_dir, "saved_trades"))
 
 
+def restored_run_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures of stored runs, recomputed from their restored trades."""
+    return restored.restored_run_statistics(*(read_table(spark, data_dir, n) for n in (
+        "saved_runs", "saved_trades", "scenarios")))
+
+
+def implied_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Implied volatility of every clean option bar."""
+    books = read_table(spark, data_dir, "books")
+    return volatility.implied_volatility(clean_option_bars(read_table(spark, data_dir, "option_bars"), books),
+                                         clean_spot_bars(read_table(spark, data_dir, "spot_bars")), books)
+
+
 # --- the ledger and its steps -----------------------------------------------------------------
 
 
@@ -201,13 +222,16 @@ def conform_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.conform_trades(p.ledger, default_run_ids(p.ledger))
 
 
+def _save_all_runs(spark: SparkSession, wh: warehouse.Warehouse, t: MarketTables) -> DataFrame:
+    p = build_ledger(t)
+    ledger = cut_lineage(p.ledger)
+    a = performance.analyse(ledger, t.scenarios, p.span.scenarios_small)
+    return warehouse.save_run(spark, wh, ledger, a, t.scenarios, t.books, default_run_ids(ledger))
+
+
 def save_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save every run (book x scenario with legs) into a fresh warehouse; return the headers."""
-    t, p = _parts(spark, data_dir)
-    a = performance.analyse(p.ledger, t.scenarios, p.span.scenarios_small)
-    wh = warehouse.Warehouse(new_output_dir(spark, "warehouse"))
-    headers = warehouse.save_run(spark, wh, p.ledger, a, t.scenarios, t.books, default_run_ids(p.ledger))
-    return headers.drop("load_id")
+    return _save_all_runs(spark, warehouse.Warehouse(new_output_dir(spark, "warehouse")), read_market(spark, data_dir))
 
 
 def legs_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,10 +244,22 @@ def sample_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.sample_trades(p.ledger, n=10)
 
 
-def filter_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ledger legs with the default selection (all sides, reasons and days)."""
+def filter_trades(spark: SparkSession, data_dir: str, **selection) -> DataFrame:
+    """Ledger legs, all or those that ``selection`` names (see :func:`legwise.operators.explore.filter_trades`)."""
     _, p = _parts(spark, data_dir)
-    return explore.filter_trades(p.ledger)
+    return explore.filter_trades(p.ledger, **selection)
+
+
+def restated_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legs that changed because the vendor re-sent corrected option bars."""
+    t, last = _parts(spark, data_dir)
+    return restatement.restated_trades(build_ledger(t, last.span, first_copies=True).values, last.values)
+
+
+def intraday_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's open position moved for and against the seller."""
+    _, p = _parts(spark, data_dir)
+    return excursion.intraday_extremes(p.values, p.paths)
 
 
 # --- daily series and run figures ---------------------------------------------------------------
@@ -237,6 +273,11 @@ def equity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.equity_curve(_analysis(spark, data_dir)[1])
 
 
+def drawdown_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every drawdown of every run: peak, trough and recovery dates and depth."""
+    return equity.drawdown_periods(_analysis(spark, data_dir)[1].series)
+
+
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.daily_returns(_analysis(spark, data_dir)[1])
 
@@ -335,8 +376,8 @@ def expiry_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cost_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    t, p = _parts(spark, data_dir)
-    return attribution.cost_comparison(p.ledger, t.scenarios, p.span.scenarios_small)
+    t, a, span = _analysis(spark, data_dir)
+    return attribution.cost_comparison(a.legs, t.scenarios, span.scenarios_small)
 
 
 def weekday_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -404,17 +445,48 @@ def sweep_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweep.sweep_matrix(sweep.parameter_sweep(a, t.scenarios), t.scenarios)
 
 
-def performance_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every statistics table from a stored ledger; returns (table_name, rows)."""
+def _grid(spark: SparkSession, data_dir: str, premiums: Sequence[float] = (),
+          multipliers: Sequence[float] = ()) -> MarketTables:
+    """The market under a sweep grid; results do not depend on spot, which is left out."""
     t = read_market(spark, data_dir)
-    span = session_span(t.scenarios, t.books)
-    stored = backtest.write_ledger(spark, t, new_output_dir(spark, "ledger"), span)
-    _, tables = backtest.publishable_tables(spark, t, stored, span)
-    out = None
-    for name, df in tables.items():
-        part = df.agg(F.count("*").alias("rows")).select(F.lit(name).alias("table_name"), "rows")
-        out = part if out is None else out.unionByName(part)
-    return out
+    return MarketTables(t.option_bars, t.spot_bars.limit(0), t.books, sweep.sweep_grid(spark, premiums, multipliers))
+
+
+def custom_sweep(spark: SparkSession, data_dir: str, premiums: Sequence[float] = (),
+                 multipliers: Sequence[float] = ()) -> DataFrame:
+    """Every book under each pair of the given target premiums and stop multipliers (by default the usual grid)."""
+    t = _grid(spark, data_dir, premiums, multipliers)
+    a = performance.analyse(cut_lineage(build_ledger(t).ledger), t.scenarios)
+    return sweep.parameter_sweep(a, t.scenarios).drop("scenario_id")
+
+
+def stop_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per book, the share of legs that stop out at each stop multiplier of the usual grid."""
+    return sweep.stop_sensitivity(build_ledger(_grid(spark, data_dir)).exits)
+
+
+def walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's parameter set chosen from earlier results, and what it earned."""
+    t, a, _ = _analysis(spark, data_dir)
+    return _walk_forward(a.daily, t.scenarios)
+
+
+def _statistics(spark: SparkSession, data_dir: str) -> tuple[performance.Analysis, dict[str, DataFrame]]:
+    t, a, span = _analysis(spark, data_dir)
+    return a, performance.performance_tables(a, clean_spot_bars(t.spot_bars), t.scenarios, span.entry_minutes, a.legs,
+                                             span.scenarios_small)
+
+
+def performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures of every statistics and attribution table of each run in one long table."""
+    a, tables = _statistics(spark, data_dir)
+    return performance.performance_report(tables, a.extent)
+
+
+def performance_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every statistics and attribution table; returns the listing (name, rows, path)."""
+    _, tables = _statistics(spark, data_dir)
+    return backtest.listing(spark, backtest.export_results(tables, new_output_dir(spark, "performance")))
 
 
 def run_backtest(spark: SparkSession, data_dir: str, scenario_id: int = 1) -> DataFrame:

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from legwise.functions.timeofday import minute_key, seconds_of_day
+from legwise.functions.timeofday import minute_key
 from legwise.session import broadcast_if_small
 
 # Default trading session of the clean-bar store, as HH:MM:SS text bounds.
@@ -70,22 +70,26 @@ def tag_option_bars(raw: DataFrame, books: DataFrame, books_small: bool | None =
     })
 
 
-def quarantine_option_bars(raw: DataFrame, books: DataFrame) -> DataFrame:
-    """Every rejected raw row (repeats included) with its reason."""
+def quarantine_option_bars(raw: DataFrame, books: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Every rejected raw row (repeats included) with its reason; ``extra`` names more raw columns to keep."""
     return (tag_option_bars(raw, books).where(F.col("reject_reason").isNotNull())
             .select("ingest_seq", "book_id", "trade_date", "ticker", "bar_time", "call_put",
-                    F.col("reject_reason").alias("reason")))
+                    F.col("reject_reason").alias("reason"), *extra))
 
 
 def clean_option_bars(raw: DataFrame, books: DataFrame,
                       session: tuple[str, str] | None = (DEFAULT_ENTRY_TIME, DEFAULT_EXIT_TIME),
-                      bar_times: Sequence[str] | None = None, books_small: bool | None = None) -> DataFrame:
+                      bar_times: Sequence[str] | None = None, books_small: bool | None = None,
+                      extra: Sequence[str] = (), first_copies: bool = False) -> DataFrame:
     """Validated, de-duplicated bars: the latest ``ingest_seq`` of every bar key wins.
 
+    With ``first_copies`` the earliest one does, which shows the data before
+    any correction.
+
     ``session`` keeps ``lo <= bar_time <= hi`` as text; ``bar_times`` keeps
     only the listed times. Both act on a key column, so they are applied
     before de-duplication, where they reach the Parquet scan as pushed
-    filters.
+    filters. ``extra`` names more raw columns to keep.
     """
     df = raw
     if session is not None:
@@ -96,19 +100,15 @@ def clean_option_bars(raw: DataFrame, books: DataFrame,
     # Shuffle first on the contract-day, so validation runs in parallel tasks
     # after the exchange; rejected rows are a tiny share of the shuffle.
     df = df.select("book_id", "trade_date", "ticker", "bar_time", "open", "high", "low", "close", "call_put",
-                   "ingest_seq").repartition(*CONTRACT_DAY)
+                   "ingest_seq", *extra).repartition(*CONTRACT_DAY)
     accepted = tag_option_bars(df, books, books_small).where(F.col("reject_reason").isNull())
-    latest_first = Window.partitionBy(*BAR_KEY).orderBy(F.col("ingest_seq").desc())
+    order = F.col("ingest_seq").asc() if first_copies else F.col("ingest_seq").desc()
     return (accepted
-            .withColumn("_copy", F.row_number().over(latest_first))
+            .withColumn("_copy", F.row_number().over(Window.partitionBy(*BAR_KEY).orderBy(order)))
             .where(F.col("_copy") == 1)
             .select("book_id", "trade_date", "ticker", "bar_time",
                     minute_key("bar_time").alias("bar_minute"), "strike", "option_type", "call_put",
-                    _no_nan("open"), _no_nan("high"), _no_nan("low"), _no_nan("close"), "ingest_seq"))
-
-
-def with_bar_seconds(clean: DataFrame) -> DataFrame:
-    return clean.withColumn("bar_sec", seconds_of_day("bar_time"))
+                    _no_nan("open"), _no_nan("high"), _no_nan("low"), _no_nan("close"), "ingest_seq", *extra))
 
 
 def clean_spot_bars(raw_spot: DataFrame, minutes: Sequence[str] | None = None) -> DataFrame:

@@ -74,6 +74,32 @@ def equity_curve(series: DataFrame, keys: Sequence[str] = RUN_KEY) -> DataFrame:
                          r4("drawdown_pct").alias("drawdown_pct"))
 
 
+# NAVs closer than this are the same.
+NAV_TOLERANCE = 1e-9
+
+
+def drawdown_periods(series: DataFrame, keys: Sequence[str] = RUN_KEY) -> DataFrame:
+    """Every unbroken run of days with a NAV below its peak so far: dates of peak, trough and recovery, and depth.
+
+    The running count of days at the peak labels each episode. The peak is
+    dated by the last day before it, the recovery by the first day after it
+    (NULL while it lasts); the trough is the first day at the lowest NAV.
+    """
+    w = run_window(keys)
+    under = F.col("peak_nav") - F.col("nav") >= NAV_TOLERANCE
+    days = series.withColumns({
+        "_under": under, "_before": F.lag("trade_date").over(w), "_after": F.lead("trade_date").over(w),
+        "_episode": F.count_if(~under).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))})
+    episodes = days.where("_under").groupBy(*keys, "_episode").agg(
+        F.min("_before").alias("peak_date"), F.max_by("_after", "trade_date").alias("recovery_date"),
+        F.min("nav").alias("_low"), F.max("peak_nav").alias("_peak"),
+        F.sort_array(F.collect_list(F.struct("trade_date", "nav"))).alias("_days"))
+    lowest = F.get(F.filter("_days", lambda d: d["nav"] - F.col("_low") < NAV_TOLERANCE), 0)
+    return episodes.select(*keys, "peak_date", lowest["trade_date"].alias("trough_date"), "recovery_date",
+                           F.when(F.col("_peak") > 0, (F.col("_low") - F.col("_peak")) / F.col("_peak") * F.lit(100.0))
+                           .alias("depth_pct"))
+
+
 def daily_returns(series: DataFrame, keys: Sequence[str] = RUN_KEY) -> DataFrame:
     """Day-over-day NAV return; the first day has none; NULL after a zero NAV."""
     prev = F.lag("nav").over(run_window(keys))

@@ -6,32 +6,19 @@ Only bars strictly after the entry time and up to the exit time can stop;
 a stop on the exit bar wins over the scheduled exit, and the fill is the
 stop price even when the bar gapped through it.
 
-Plan: legs are reduced to distinct "exit keys" (contract-day, entry and exit
-time, stop price); scenarios that differ only in costs or capital share one
-key. Both outcomes come from one pass over the bars of held contracts after
-the entry time, partitioned by (contract-day, entry time), where each key is
-a single probe row:
-
-- in time order the probe sits at its exit time, right after a bar of the
-  same time, so the last bar at or before it is the exit bar if its time
-  matches;
-- the running maximum of ``high`` is non-decreasing in time, so the first
-  bar whose high reaches a stop price is the bar with the smallest running
-  maximum at or above it (earliest on ties). In order of value the probe
-  sits at its stop price, before bars of equal value, and takes the time of
-  the next bar.
-
-No key is paired with the bars of its contract-day: a grid of stop
-multipliers adds one probe row per stop price, not one copy of the price
-path. A breach after a key's own exit time does not count.
+Plan: the bars of a held contract-day become one array in time order, bounded
+by the minutes of a day. De-duplication has already partitioned them on the
+contract-day, so this and the join of the few legs shuffle no bar again. Each
+leg then looks up its stop and its exit bar in the array; a grid of stop
+multipliers adds legs, not copies of price paths.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EXIT_KEY = ["book_id", "trade_date", "ticker", "entry_time", "session_exit", "stop_price"]
+from legwise.operators.bars import CONTRACT_DAY
 
 STOP_LOSS = "Stop Loss"
 SCHEDULED_EXIT = "Scheduled Exit"
@@ -41,59 +28,33 @@ def with_stop_price(legs: DataFrame) -> DataFrame:
     return legs.withColumn("stop_price", F.col("entry_price") * F.col("sl_multiplier"))
 
 
-def exit_outcomes(legs: DataFrame, bars: DataFrame) -> DataFrame:
-    """Per exit key: ``stop_time`` of the first breach up to the exit time, and the exit bar.
+def price_paths(bars: DataFrame) -> DataFrame:
+    """One row per contract-day with ``path``, its clean bars (time, high, close) in time order."""
+    bar = F.struct("bar_time", "high", "close")
+    return bars.groupBy(*CONTRACT_DAY).agg(F.sort_array(F.collect_list(bar)).alias("path"))
 
-    ``bars`` are clean bars; legs must carry ``stop_price``. ``has_exit_bar``
-    is 1 when the contract has a clean bar at the exit time, ``exit_close``
-    its close. A NULL stop price never breaches.
-    """
-    start = ["book_id", "trade_date", "ticker", "entry_time"]
-    keys = legs.select(*EXIT_KEY).distinct()
-    last_exit = keys.groupBy(*start).agg(F.max("session_exit").alias("_last_exit"))
-    path = bars.select("book_id", "trade_date", "ticker", "bar_time", "high", "close")
-    bar_rows = (last_exit.join(path, ["book_id", "trade_date", "ticker"])
-                .where((F.col("bar_time") > F.col("entry_time")) & (F.col("bar_time") <= F.col("_last_exit")))
-                .select(*start, "bar_time", "high", "close", F.lit(False).alias("_probe"),
-                        F.lit(None).cast("string").alias("session_exit"),
-                        F.lit(None).cast("double").alias("stop_price")))
-    probe_rows = keys.select(*start, F.col("session_exit").alias("bar_time"), F.lit(None).cast("double").alias("high"),
-                             F.lit(None).cast("double").alias("close"), F.lit(True).alias("_probe"),
-                             "session_exit", "stop_price")
-    probe = F.col("_probe")
-    # Time order: a probe after the bar of its own exit time.
-    by_time = Window.partitionBy(*start).orderBy("bar_time", "_probe").rowsBetween(Window.unboundedPreceding, 0)
-    timed = bar_rows.unionByName(probe_rows).withColumns({
-        "_level": F.when(probe, F.col("stop_price")).otherwise(F.max("high").over(by_time)),
-        "_prev_bar": F.last(F.when(~probe, F.struct("bar_time", "close")), ignorenulls=True).over(by_time),
-    })
-    # Value order: a probe before bars of its own level (a high equal to the stop breaches).
-    by_level = (Window.partitionBy(*start)
-                .orderBy(F.col("_level").asc_nulls_last(), probe.desc(), F.col("bar_time").asc())
-                .rowsBetween(0, Window.unboundedFollowing))
-    hit = F.first(F.when(~probe & F.col("_level").isNotNull(), F.col("bar_time")), ignorenulls=True).over(by_level)
-    at_exit = F.col("_prev_bar.bar_time") == F.col("session_exit")
-    return (timed.withColumn("_hit", hit).where(probe)
-            .select(*EXIT_KEY,
-                    F.when(F.col("stop_price").isNotNull() & (F.col("_hit") <= F.col("session_exit")),
-                           F.col("_hit")).alias("stop_time"),
-                    F.when(at_exit, F.lit(1)).otherwise(F.lit(0)).alias("has_exit_bar"),
-                    F.when(at_exit, F.col("_prev_bar.close")).alias("exit_close")))
+
+def first_breach(stop_price: Column) -> Column:
+    """First bar after the entry and up to the exit time whose high reaches ``stop_price``; NULL prices never do."""
+    return F.get(F.filter("path", lambda b: (b["bar_time"] > F.col("entry_time"))
+                          & (b["bar_time"] <= F.col("session_exit")) & (b["high"] >= stop_price)), 0)
 
 
 def resolve_exits(legs: DataFrame, bars: DataFrame) -> DataFrame:
     """Legs with ``exit_time``, ``exit_price``, ``exit_reason`` and ``stop_time``.
 
     Open legs (no stop and no exit bar) keep NULL exit columns. A scheduled
-    exit bar with a NULL close keeps its reason and time with a NULL price.
+    exit bar with a NULL close keeps its reason and time with a NULL price. A
+    leg without an entry price cannot stop, but still has its scheduled exit.
     """
-    legs = with_stop_price(legs)
-    outcomes = exit_outcomes(legs, bars)
+    out = with_stop_price(legs).join(price_paths(bars), CONTRACT_DAY, "left").withColumns({
+        "stop_time": first_breach(F.col("stop_price"))["bar_time"],
+        "_exit_bar": F.get(F.filter("path", lambda b: b["bar_time"] == F.col("session_exit")), 0),
+    })
     stopped = F.col("stop_time").isNotNull()
-    scheduled = F.coalesce(F.col("has_exit_bar"), F.lit(0)) == 1
-    out = legs.join(outcomes, EXIT_KEY, "left")
+    scheduled = F.col("_exit_bar").isNotNull()
     return out.withColumns({
         "exit_time": F.when(stopped, F.col("stop_time")).when(scheduled, F.col("session_exit")),
-        "exit_price": F.when(stopped, F.col("stop_price")).when(scheduled, F.col("exit_close")),
+        "exit_price": F.when(stopped, F.col("stop_price")).when(scheduled, F.col("_exit_bar.close")),
         "exit_reason": F.when(stopped, F.lit(STOP_LOSS)).when(scheduled, F.lit(SCHEDULED_EXIT)),
-    }).drop("has_exit_bar", "exit_close")
+    }).drop("path", "_exit_bar")

@@ -118,14 +118,14 @@ def expectancy_expr() -> Column:
     return F.when((F.col("wins") > 0) & (F.col("losses") > 0), r2(e))
 
 
-def max_loss_streak(legs: DataFrame, keys: Sequence[str] = RUN_KEY) -> DataFrame:
-    """Longest run of consecutive legs with pnl <= 0, in date order with CE before PE.
+def max_loss_streak(legs: DataFrame, keys: Sequence[str] = RUN_KEY, ties: Sequence[str] = ()) -> DataFrame:
+    """Longest run of consecutive legs with pnl <= 0, in date order with CE before PE, then by ``ties``.
 
     Gaps and islands: the running count of non-losing legs labels each
     losing streak; the longest island wins. NULL pnl ends a streak.
     """
     loss = F.coalesce(F.col("pnl") <= 0, F.lit(False))
-    w = (Window.partitionBy(*keys).orderBy("trade_date", "option_type")
+    w = (Window.partitionBy(*keys).orderBy("trade_date", "option_type", *ties)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     islands = legs.withColumn("_loss", loss).withColumn(
         "_island", F.sum(F.when(F.col("_loss"), F.lit(0)).otherwise(F.lit(1))).over(w))

@@ -44,10 +44,10 @@ def select_strikes(entry_bars: DataFrame, scenarios: DataFrame, scenarios_small:
     """One leg per (book, scenario, date, side) that has an entry-time bar.
 
     ``entry_bars`` are clean bars restricted to the scenarios' entry times.
-    Every scenario column is carried on the leg for the later steps; the
-    scenario's scheduled exit time becomes ``session_exit``.
+    The scenario's parameters are carried on the leg for the later steps; its
+    scheduled exit time becomes ``session_exit``.
     """
     picks = rank_entry_candidates(entry_bars, scenarios.select("entry_time", "target_premium").distinct(),
                                   scenarios_small)
-    params = scenarios.withColumnRenamed("exit_time", "session_exit")
+    params = scenarios.drop("note").withColumnRenamed("exit_time", "session_exit")
     return picks.join(broadcast_if_small(params, small=scenarios_small), ["entry_time", "target_premium"])

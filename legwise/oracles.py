@@ -17,6 +17,12 @@ ORACLE_SQL: dict[str, str] = {
     "sample_trades": ledger_sql.SAMPLE_TRADES_SQL,
     "filter_trades": ledger_sql.FILTER_TRADES_SQL,
     "conform_trades": ledger_sql.CONFORM_TRADES_SQL,
+    "restated_trades": ledger_sql.RESTATED_TRADES_SQL,
+    "intraday_extremes": ledger_sql.INTRADAY_EXTREMES_SQL,
+    "custom_sweep": performance_sql.CUSTOM_SWEEP_SQL,
+    "drawdown_periods": performance_sql.DRAWDOWN_PERIODS_SQL,
+    "stop_sensitivity": performance_sql.STOP_SENSITIVITY_SQL,
+    "walk_forward": performance_sql.WALK_FORWARD_SQL,
     "benchmark_metrics": performance_sql.BENCHMARK_METRICS_SQL,
     "benchmark_nav": performance_sql.BENCHMARK_NAV_SQL,
     "cagr": performance_sql.CAGR_SQL,

@@ -18,6 +18,7 @@ from legwise.plans.ledger import SessionSpan, build_ledger, session_span
 from legwise.plans.performance import Analysis, analyse, performance_tables
 from legwise.plans.sweep import parameter_sweep, sweep_matrix
 from legwise.session import new_output_dir
+from legwise.sources.paths import delete_path
 from legwise.sources.tables import MarketTables
 
 
@@ -43,22 +44,26 @@ def write_ledger(spark: SparkSession, t: MarketTables, out_dir: str, span: Sessi
 
 
 def export_results(tables: dict[str, DataFrame], out_dir: str, fmt: str = "parquet") -> list[tuple[str, int, str]]:
-    """Write each non-empty table to ``<out_dir>/<name>``; returns (name, rows, path).
+    """Write each table once to ``<out_dir>/<name>``; returns (name, rows, path) of those with rows.
 
-    Emptiness is checked with a one-row probe, so an empty table costs one
-    small job and is not written.
+    An empty table's folder is removed again.
     """
     written = []
     for name, df in tables.items():
-        if df.limit(1).count() == 0:
-            continue
         path = f"{out_dir}/{name}"
-        df.write.mode("overwrite").format(fmt).option("header", "true").save(path)
-        written.append((name, df.sparkSession.read.format(fmt).option("header", "true")
-                        .option("inferSchema", "false").load(path).count(), path))
+        df.write.format(fmt).option("header", "true").save(path)
+        rows = df.sparkSession.read.schema(df.schema).format(fmt).option("header", "true").load(path).count()
+        if rows:
+            written.append((name, rows, path))
+        else:
+            delete_path(df.sparkSession, path)
     return written
 
 
+def listing(spark: SparkSession, written: list[tuple[str, int, str]]) -> DataFrame:
+    return spark.createDataFrame(written, "table_name string, rows_written bigint, path string")
+
+
 def publishable_tables(spark: SparkSession, t: MarketTables, stored: StoredLedger,
                        span: SessionSpan) -> tuple[Analysis, dict[str, DataFrame]]:
     a = analyse(stored.ledger, t.scenarios, span.scenarios_small)
@@ -81,8 +86,7 @@ def run_backtest(spark: SparkSession, t: MarketTables, out_dir: str | None = Non
     span = session_span(t.scenarios, t.books)
     stored = write_ledger(spark, t, out_dir, span)
     _, tables = publishable_tables(spark, t, stored, span)
-    listing = export_results(tables, f"{out_dir}/tables")
-    return spark.createDataFrame(listing, "table_name string, rows_written bigint, path string")
+    return listing(spark, export_results(tables, f"{out_dir}/tables"))
 
 
 def for_scenario(t: MarketTables, scenario_id: int) -> MarketTables:

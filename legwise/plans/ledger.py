@@ -72,6 +72,7 @@ class LedgerParts:
     """Intermediate tables of one ledger build (all lazy)."""
 
     legs: DataFrame        # select_strikes output with scenario parameters
+    paths: DataFrame       # clean bars of the held contracts
     exits: DataFrame       # legs with stop and exit columns
     values: DataFrame      # exits with values, costs, running P&L
     full: DataFrame        # values with spot context: every internal column
@@ -93,9 +94,13 @@ def held_contract_bars(raw: DataFrame, legs: DataFrame) -> DataFrame:
     return raw.join(broadcast_if_small(held), CONTRACT_DAY, "left_semi")
 
 
-def build_ledger(t: MarketTables, span: SessionSpan | None = None, clean_bars: DataFrame | None = None) -> LedgerParts:
+def build_ledger(t: MarketTables, span: SessionSpan | None = None, clean_bars: DataFrame | None = None,
+                 first_copies: bool = False) -> LedgerParts:
     """The ledger of every book and scenario of ``t``.
 
+    With ``first_copies`` it is the ledger as it was before the vendor re-sent
+    any bar.
+
     ``clean_bars`` are already validated and de-duplicated bars (the clean
     store) covering the scenarios' session; with them no bar is shuffled,
     otherwise the raw bars of ``t`` are cleaned on the way.
@@ -106,22 +111,22 @@ def build_ledger(t: MarketTables, span: SessionSpan | None = None, clean_bars: D
     # filter reaches the Parquet scan and only those bars are shuffled.
     if clean_bars is None:
         entry_bars = clean_option_bars(t.option_bars, t.books, session=session, bar_times=span.entry_times,
-                                       books_small=span.books_small)
+                                       books_small=span.books_small, first_copies=first_copies)
     else:
         entry_bars = clean_bars.where(F.col("bar_time").isin(span.entry_times))
     spot = clean_spot_bars(t.spot_bars, minutes=span.entry_minutes)
     # Legs are few (at most two per book, scenario and day) and feed the held
-    # contracts, the exit keys and the final join, so they are checkpointed once.
+    # contracts, the exit keys and the final join, so they are stored once.
     legs = cut_lineage(select_strikes(entry_bars, t.scenarios, span.scenarios_small))
     if clean_bars is None:
         path_bars = clean_option_bars(held_contract_bars(t.option_bars, legs), t.books, session=session,
-                                      books_small=span.books_small)
+                                      books_small=span.books_small, first_copies=first_copies)
     else:
         path_bars = held_contract_bars(clean_bars.where(F.col("bar_time").between(*session)), legs)
     exits = resolve_exits(legs, path_bars)
     values = running_pnl(leg_values(exits, t.books, span.books_small))
     full = leg_context(values, spot)
-    return LedgerParts(legs, exits, values, full, ledger_columns(full), span)
+    return LedgerParts(legs, path_bars, exits, values, full, ledger_columns(full), span)
 
 
 def check_store_covers(manifest: DataFrame, span: SessionSpan) -> None:

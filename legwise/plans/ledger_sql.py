@@ -170,8 +170,49 @@ SELECT book_id, scenario_id, trade_date, option_type, leg_seq, exit_reason, net_
 
 # The ledger in the stored trade layout with the default run ids.
 CONFORM_TRADES_SQL = LEDGER_CTES + """
-SELECT CAST(book_id * 100000 + scenario_id AS BIGINT) AS run_id, book_id, scenario_id, trade_date AS entry_date,
+SELECT book_id * 4294967296 + scenario_id AS run_id, book_id, scenario_id, trade_date AS entry_date,
        entry_time, exit_date, exit_time, ticker AS option_ticker, strike AS strike_price, option_type, entry_price,
        exit_price, quantity, entry_value, exit_value, gross_pnl, cumulative_pnl, available_capital,
        underlying_close, exit_reason, is_expiry_day, pct_pnl
 FROM ledger"""
+
+
+_VERSION = """
+SELECT book_id, scenario_id, trade_date, option_type, ticker, exit_reason, exit_time,
+       """ + r2("entry_price") + " AS entry, " + r2("exit_price") + """ AS exit,
+       CASE WHEN coalesce(realism_enabled, false) THEN net_pnl ELSE gross_pnl END AS pnl
+FROM valued5"""
+_FIRST_COPIES = LEDGER_CTES.replace("PARTITION BY book_id, trade_date, ticker, bar_time ORDER BY ingest_seq DESC",
+                                    "PARTITION BY book_id, trade_date, ticker, bar_time ORDER BY ingest_seq")
+
+# Legs that differ when the first instead of the last copy of every bar counts.
+RESTATED_TRADES_SQL = f"""
+SELECT {LEG_KEY}, f.ticker AS first_ticker, l.ticker AS last_ticker, f.exit_reason AS first_exit_reason,
+       l.exit_reason AS last_exit_reason, f.pnl AS first_pnl, l.pnl AS last_pnl, {r2('l.pnl - f.pnl')} AS pnl_change
+FROM ({_FIRST_COPIES}{_VERSION}) f FULL JOIN ({LEDGER_CTES}{_VERSION}) l USING ({LEG_KEY})
+WHERE (f.ticker, f.entry, f.exit_time, f.exit, f.exit_reason)
+      IS DISTINCT FROM (l.ticker, l.entry, l.exit_time, l.exit, l.exit_reason)"""
+
+# Lowest and highest worth of each day's position while it was open.
+INTRADAY_EXTREMES_SQL = LEDGER_CTES + f""",
+held AS (SELECT * FROM valued5 WHERE entry_price IS NOT NULL),
+seen AS (
+  SELECT h.book_id, h.scenario_id, h.trade_date, h.option_type, c.bar_time, c.close
+  FROM held h JOIN bars_all c ON c.book_id = h.book_id AND c.trade_date = h.trade_date AND c.ticker = h.ticker
+  WHERE c.bar_time BETWEEN h.entry_time AND h.session_exit),
+timed AS (
+  SELECT h.*, t.bar_time FROM held h
+  JOIN (SELECT DISTINCT book_id, scenario_id, trade_date, bar_time FROM seen) t USING (book_id, scenario_id, trade_date)),
+worth AS (
+  SELECT t.book_id, t.scenario_id, t.trade_date, t.bar_time,
+    CASE WHEN t.bar_time >= t.exit_time AND t.gross_pnl IS NOT NULL THEN t.gross_pnl
+         ELSE {r2('(t.entry_price - last_value(s.close IGNORE NULLS) OVER so_far) * t.quantity')} END AS w
+  FROM timed t LEFT JOIN seen s USING (book_id, scenario_id, trade_date, option_type, bar_time)
+  WINDOW so_far AS (PARTITION BY t.book_id, t.scenario_id, t.trade_date, t.option_type ORDER BY t.bar_time
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+pos AS (SELECT book_id, scenario_id, trade_date, bar_time, {r2('sum(w)')} AS pnl FROM worth GROUP BY ALL),
+ends AS (SELECT *, min(pnl) OVER p AS lo, max(pnl) OVER p AS hi FROM pos
+         WINDOW p AS (PARTITION BY book_id, scenario_id, trade_date))
+SELECT book_id, scenario_id, trade_date, any_value(lo) AS worst_pnl, min(bar_time) FILTER (pnl = lo) AS worst_time,
+       any_value(hi) AS best_pnl, min(bar_time) FILTER (pnl = hi) AS best_time
+FROM ends GROUP BY book_id, scenario_id, trade_date"""

@@ -4,20 +4,24 @@
 basis, daily P&L, the equity series, returns, run extent); the individual
 tables are then cheap aggregates over them. When many tables are published
 together, pass a ledger that has been written out (see ``plans.backtest``)
-so that the bars are not re-read for each table.
+so that the bars are not re-read for each table. The daily series, a row per
+run and trading day, is stored once for all tables.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from legwise.functions.numeric import cents, from_cents, r2, r4
 from legwise.operators import attribution, equity, explore, risk
 from legwise.operators.benchmark import benchmark_metrics, benchmark_nav
+from legwise.session import cut_lineage
 
 RUN_KEY = ["book_id", "scenario_id"]
 
@@ -33,8 +37,8 @@ class Analysis:
 
 def analyse(ledger: DataFrame, scenarios: DataFrame, scenarios_small: bool | None = None) -> Analysis:
     legs = equity.with_pnl(ledger, scenarios, scenarios_small)
-    daily = equity.daily_pnl(legs)
-    series = equity.equity_series(daily)
+    series = cut_lineage(equity.equity_series(equity.daily_pnl(legs)))
+    daily = series.select(*RUN_KEY, "trade_date", "daily_cents", "daily_pnl", *equity.RUN_PARAMS)
     returns = equity.daily_returns(series)
     return Analysis(legs, daily, series, returns, risk.run_extent(series))
 
@@ -120,11 +124,35 @@ def run_summary(a: Analysis, bench_metrics: DataFrame) -> DataFrame:
         "beta", "alpha", "info_ratio", "bench_final_nav", "bench_cagr_pct")
 
 
+# Tables of the performance report and what, besides the run, names a row of each.
+REPORT_KEYS = {
+    "run_summary": [], "win_loss": ["segment"], "expiry_split": ["segment", "day_type"], "monthly_returns": ["month"],
+    "equity_curve": ["trade_date"], "cost_comparison": ["basis"], "benchmark_metrics": [],
+    "benchmark_nav": ["trade_date"], "weekday_attribution": ["weekday_no"], "side_contribution": ["trade_date"],
+    "vol_regime_attribution": ["regime"], "moneyness_attribution": ["option_type", "bucket"],
+}
+
+
+def performance_report(tables: dict[str, DataFrame], runs: DataFrame) -> DataFrame:
+    """All figures of the report's tables for the given runs, one per row."""
+    parts = []
+    for name, keys in REPORT_KEYS.items():
+        df = tables[name]
+        figures = [f.name for f in df.schema if f.name not in (*RUN_KEY, *keys) and not isinstance(f.dataType, StringType)]
+        long = F.explode(F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value"))
+                                   for c in figures]))
+        item = F.concat_ws("|", *[F.col(k).cast("string") for k in keys]) if keys else F.lit("")
+        parts.append(df.select(*RUN_KEY, F.lit(name).alias("table_name"), item.alias("item"), long.alias("_f"))
+                     .select(*RUN_KEY, "table_name", "item", "_f.metric", "_f.value"))
+    return reduce(DataFrame.unionByName, parts).join(runs.select(*RUN_KEY).distinct(), RUN_KEY, "left_semi")
+
+
 def performance_tables(a: Analysis, clean_spot: DataFrame, scenarios: DataFrame,
                        minutes: Sequence[str], ledger: DataFrame,
                        scenarios_small: bool | None = None) -> dict[str, DataFrame]:
     """Every statistics and attribution table of the runs, keyed by table name."""
-    bench = benchmark(a, clean_spot, scenarios, minutes, scenarios_small)
+    bench_nav = cut_lineage(benchmark_nav(clean_spot, scenarios, minutes, scenarios_small))
+    bench = benchmark_metrics(a.series, bench_nav, a.extent)
     vol = attribution.spot_volatility(a.legs)
     return {
         "run_summary": run_summary(a, bench),
@@ -139,6 +167,7 @@ def performance_tables(a: Analysis, clean_spot: DataFrame, scenarios: DataFrame,
         "vol_regime_attribution": attribution.vol_regime_attribution(a.legs, vol),
         "moneyness_attribution": attribution.moneyness_attribution(a.legs),
         "benchmark_metrics": bench,
+        "benchmark_nav": bench_nav,
         "trade_stats": risk.trade_stats(a.legs),
         "daily_risk_summary": risk.daily_risk_summary(a.daily, a.returns, a.legs),
     }

@@ -440,7 +440,6 @@ SWEEP_MATRIX_SQL = PARAMETER_SWEEP_SQL.replace("\nSELECT * FROM sweep", "") + ""
 cell AS (
   SELECT w.* FROM sweep w JOIN scenarios s ON s.scenario_id = w.scenario_id
   WHERE s.entry_time = '09:20:59' AND s.exit_time = '15:20:59' AND s.lots = 1 AND NOT coalesce(s.realism_enabled, false)
-    AND w.sl_multiplier IN (1.3::DOUBLE, 1.5::DOUBLE, 1.7::DOUBLE, 2.0::DOUBLE)
   QUALIFY row_number() OVER (PARTITION BY w.book_id, w.target_premium, w.sl_multiplier ORDER BY w.scenario_id) = 1)
 SELECT book_id, target_premium,
        max(CASE WHEN sl_multiplier = 1.3::DOUBLE THEN cagr_pct END) AS sl_1_3,
@@ -448,3 +447,60 @@ SELECT book_id, target_premium,
        max(CASE WHEN sl_multiplier = 1.7::DOUBLE THEN cagr_pct END) AS sl_1_7,
        max(CASE WHEN sl_multiplier = 2.0::DOUBLE THEN cagr_pct END) AS sl_2_0
 FROM cell GROUP BY book_id, target_premium"""
+
+
+_GRID = """scenarios AS (
+  SELECT row_number() OVER (ORDER BY p, m) AS scenario_id, p AS target_premium, '09:20:59' AS entry_time,
+         '15:20:59' AS exit_time, m AS sl_multiplier, 1 AS lots, 100000.0::DOUBLE AS starting_capital,
+         100.0::DOUBLE AS base_nav, true AS realism_enabled, 0.005::DOUBLE AS slippage_pct,
+         20.0::DOUBLE AS brokerage_per_leg, 0.06::DOUBLE AS risk_free_rate
+  FROM (SELECT unnest([40, 45, 50, 55, 60])::DOUBLE AS p), (SELECT unnest([1.3, 1.5, 1.7, 2.0])::DOUBLE AS m)
+)"""
+
+
+def _under_grid(sql: str) -> str:
+    """The same query over the default sweep grid instead of the scenarios table."""
+    return sql.replace("WITH tagged", f"WITH {_GRID},\ntagged", 1)
+
+
+# Results of every book under each pair of premium and multiplier.
+CUSTOM_SWEEP_SQL = _under_grid(PARAMETER_SWEEP_SQL).replace("SELECT * FROM sweep", "SELECT * EXCLUDE (scenario_id) FROM sweep")
+
+# Share of legs that stop out per book and multiplier.
+STOP_SENSITIVITY_SQL = _under_grid(LEDGER_CTES) + """
+SELECT book_id, sl_multiplier, count(*) AS legs, count(stop_time) AS stopped_legs,
+       count(stop_time) / count(*) AS stop_share
+FROM exits GROUP BY book_id, sl_multiplier"""
+
+# Unbroken runs of days below the NAV peak.
+DRAWDOWN_PERIODS_SQL = RUN_CTES + f""",
+marked AS (
+  SELECT *, lag(trade_date) OVER ({_W}) AS before, lead(trade_date) OVER ({_W}) AS after,
+         count(CASE WHEN peak_nav - nav < 1e-9 THEN 1 END) OVER ({_W} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+           AS episode
+  FROM series),
+under AS (
+  SELECT *, min(nav) OVER (PARTITION BY book_id, scenario_id, episode) AS low
+  FROM marked WHERE peak_nav - nav >= 1e-9)
+SELECT book_id, scenario_id, min(before) AS peak_date, min(trade_date) FILTER (nav - low < 1e-9) AS trough_date,
+       CASE WHEN NOT bool_or(after IS NULL) THEN max(after) END AS recovery_date,
+       CASE WHEN max(peak_nav) > 0 THEN (min(nav) - max(peak_nav)) / max(peak_nav) * 100 END AS depth_pct
+FROM under GROUP BY book_id, scenario_id, episode"""
+
+# The best parameter set of all earlier months, and what it earned in each month.
+WALK_FORWARD_SQL = RUN_CTES + """,
+monthly AS (
+  SELECT book_id, scenario_id, strftime(trade_date, '%Y-%m') AS month, sum(daily_cents) AS c
+  FROM daily GROUP BY ALL),
+tried AS (
+  SELECT m.book_id, m.month, s.scenario_id, s.target_premium, s.sl_multiplier,
+         (SELECT sum(c) FROM monthly p WHERE p.book_id = m.book_id AND p.scenario_id = s.scenario_id
+            AND p.month < m.month) / 100 / s.lots AS past_pnl,
+         coalesce((SELECT sum(c) FROM monthly p WHERE p.book_id = m.book_id AND p.scenario_id = s.scenario_id
+            AND p.month = m.month), 0) / 100 / s.lots AS month_pnl
+  FROM (SELECT DISTINCT book_id, month FROM monthly) m, scenarios s),
+ranked AS (
+  SELECT *, max(month_pnl) OVER (PARTITION BY book_id, month) AS best_pnl,
+         row_number() OVER (PARTITION BY book_id, month ORDER BY past_pnl DESC, scenario_id) AS n
+  FROM tried WHERE past_pnl IS NOT NULL)
+SELECT book_id, month, scenario_id, target_premium, sl_multiplier, past_pnl, month_pnl, best_pnl FROM ranked WHERE n = 1"""

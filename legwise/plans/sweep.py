@@ -9,21 +9,24 @@ is one row per (book, scenario) with legs.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwise.functions.numeric import from_cents, r2, r4
 from legwise.operators import risk
+from legwise.operators.bars import DEFAULT_ENTRY_TIME, DEFAULT_EXIT_TIME
 from legwise.plans.performance import Analysis
+from legwise.schemas import SCENARIOS
 
 RUN_KEY = ["book_id", "scenario_id"]
 # Default sweep grid: target premiums x stop-loss multipliers.
 DEFAULT_PREMIUMS = [40.0, 45.0, 50.0, 55.0, 60.0]
 DEFAULT_MULTIPLIERS = [1.3, 1.5, 1.7, 2.0]
 # The session, lot count and cost setting of the published sweep matrix.
-MATRIX_ENTRY_TIME = "09:20:59"
-MATRIX_EXIT_TIME = "15:20:59"
+MATRIX_ENTRY_TIME = DEFAULT_ENTRY_TIME
+MATRIX_EXIT_TIME = DEFAULT_EXIT_TIME
 
 
 def multiplier_label(m: float) -> str:
@@ -31,22 +34,31 @@ def multiplier_label(m: float) -> str:
     return "sl_" + repr(float(m)).replace(".", "_")
 
 
-def sweep_grid(base: DataFrame, premiums: Sequence[float] = (), multipliers: Sequence[float] = (),
-               first_id: int = 1) -> DataFrame:
-    """Scenario rows for premium x multiplier cells around one base scenario row.
+# Everything else of a parameter set, unless a scenario says otherwise.
+DEFAULT_PARAMETERS = {
+    "entry_time": DEFAULT_ENTRY_TIME, "exit_time": DEFAULT_EXIT_TIME, "lots": 1, "starting_capital": 100_000.0,
+    "base_nav": 100.0, "realism_enabled": True, "slippage_pct": 0.005, "brokerage_per_leg": 20.0,
+    "risk_free_rate": 0.06, "note": None,
+}
 
-    Empty lists mean the default grid. Cells are generated with Spark
-    (``explode``) and numbered from ``first_id`` in premium-major order.
+
+def sweep_grid(spark: SparkSession, premiums: Sequence[float] = (), multipliers: Sequence[float] = ()) -> DataFrame:
+    """Scenario rows for every pair of target premium and stop multiplier, otherwise with the default parameters.
+
+    An empty list means the default grid's values; repeated values count once.
     """
-    ps = list(premiums) or DEFAULT_PREMIUMS
-    ms = list(multipliers) or DEFAULT_MULTIPLIERS
-    cells = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p"), F.lit(float(m)).alias("m"))
-                      for i, (p, m) in enumerate((p, m) for p in ps for m in ms)])
-    g = base.limit(1).select("*", F.explode(cells).alias("_cell"))
-    return (g.withColumn("scenario_id", (F.lit(first_id) + F.col("_cell.i")).cast("bigint"))
-            .withColumn("target_premium", F.col("_cell.p"))
-            .withColumn("sl_multiplier", F.col("_cell.m"))
-            .drop("_cell"))
+    pairs = product(sorted(set(map(float, premiums or DEFAULT_PREMIUMS))),
+                    sorted(set(map(float, multipliers or DEFAULT_MULTIPLIERS))))
+    rows = [{"scenario_id": i, "target_premium": p, "sl_multiplier": m, **DEFAULT_PARAMETERS}
+            for i, (p, m) in enumerate(pairs, 1)]
+    return spark.createDataFrame([[r[c] for c in SCENARIOS.names] for r in rows], SCENARIOS)
+
+
+def stop_sensitivity(exits: DataFrame) -> DataFrame:
+    """Share of legs that stop out, per book and stop multiplier, from the resolved legs of a sweep grid."""
+    counts = exits.groupBy("book_id", "sl_multiplier").agg(
+        F.count("*").alias("legs"), F.count("stop_time").alias("stopped_legs"))
+    return counts.withColumn("stop_share", F.col("stopped_legs") / F.col("legs"))
 
 
 def parameter_sweep(a: Analysis, scenarios: DataFrame) -> DataFrame:
@@ -75,6 +87,6 @@ def sweep_matrix(sweep: DataFrame, scenarios: DataFrame,
         cond = F.col("sl_multiplier") == F.lit(float(m))
         label = F.when(cond, F.lit(multiplier_label(m))) if label is None else label.when(cond, F.lit(multiplier_label(m)))
     labels = [multiplier_label(m) for m in multipliers]
-    s = s.withColumn("_label", label).where(F.col("_label").isNotNull())
+    s = s.withColumn("_label", label)
     out = s.groupBy("book_id", "target_premium").pivot("_label", labels).agg(F.min_by("cagr_pct", "scenario_id"))
     return out.select("book_id", "target_premium", *[F.col(c).cast("double").alias(c) for c in labels])

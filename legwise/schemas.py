@@ -79,13 +79,13 @@ INPUT_SCHEMAS = {
 }
 
 # Stored-table layouts: prices as NUMERIC(12,4), money as NUMERIC(14,2) etc.
-# Clean option bars as the clean store holds them (trade_date and book_id
-# are its partition folders, typed here instead of inferred).
+# Clean option bars as the clean store holds them (trade_date is its
+# partition folder, typed here instead of inferred).
 CLEAN_OPTION_BARS = _s(
     ("ticker", StringType()), ("bar_time", StringType()), ("bar_minute", StringType()),
     ("strike", IntegerType()), ("option_type", StringType()), ("call_put", StringType()),
     ("open", DoubleType()), ("high", DoubleType()), ("low", DoubleType()), ("close", DoubleType()),
-    ("ingest_seq", LongType()), ("trade_date", DateType()), ("book_id", LongType()),
+    ("ingest_seq", LongType()), ("book_id", LongType()), ("file_id", LongType()), ("trade_date", DateType()),
 )
 
 PRICE = DecimalType(12, 4)

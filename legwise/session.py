@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from legwise.sources.paths import delete_path
+
 # Dimension tables (books, scenarios, selection keys) are broadcast only when
 # a row count proves them small; above this bound the planner keeps a
 # shuffle join.
@@ -39,9 +43,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for written intermediate tables and job outputs.
 
-    Uses the cluster's ``spark.checkpoint.dir``. Only when the session has
-    none (a local run or a test) is a fresh local folder created and
-    registered as the checkpoint folder.
+    Uses the cluster's ``spark.checkpoint.dir``. Only when a local session (a
+    laptop or a test) has none is a fresh local folder created and registered
+    as the checkpoint folder. On a cluster every executor would write to its
+    own disk there, so the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -49,15 +54,20 @@ def work_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not conf:
-        conf = tempfile.mkdtemp(prefix="legwise-")
+        conf = local_work_dir(sc.master)
     sc.setCheckpointDir(conf)
     return (sc.getCheckpointDir() or conf).rstrip("/")
 
 
+def local_work_dir(master: str) -> str:
+    """A fresh local folder for a local master; an error for any other."""
+    if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+        raise ValueError(f"set spark.checkpoint.dir to a folder that all executors of {master} share")
+    return tempfile.mkdtemp(prefix="legwise-")
+
+
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unused sub-folder of the work folder for one job run."""
-    import uuid
-
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
@@ -79,27 +89,29 @@ def rows_at_most(counts: dict[str, int], max_rows: int = BROADCAST_ROW_LIMIT) ->
     return {k: v <= max_rows for k, v in counts.items()}
 
 
-def write_table(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+# Intermediate tables written by this process, for remove_intermediates().
+_intermediates: list[str] = []
+
+
+def write_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet into a fresh folder of the work folder and read it back.
 
-    Used to cut lineage of a table that many later tables read (the ledger),
-    so they neither recompute it nor depend on lost executors' shuffle files.
+    Used to cut lineage of a table that several later steps read, so they
+    neither recompute it nor depend on lost executors' shuffle files. The files
+    also give the planner the table's real size.
     """
     path = new_output_dir(spark, name)
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-    back = spark.read.schema(df.schema).parquet(path)
-    return back.select(*df.columns)
+    _intermediates.append(path)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*[f"`{c}`" for c in df.columns])
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a small intermediate that several branches reuse.
+    """Materialise a small intermediate that several branches reuse (see :func:`write_table`)."""
+    return write_table(df.sparkSession, df, "step")
 
-    A reliable checkpoint into the session's checkpoint folder: the rows
-    are computed once, later branches read them back, and a lost executor
-    does not force the upstream scans to run again.
-    """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+
+def remove_intermediates(spark: SparkSession) -> None:
+    """Delete the intermediate tables written so far; results that still read them must be stored before."""
+    while _intermediates:
+        delete_path(spark, _intermediates.pop())

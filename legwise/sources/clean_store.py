@@ -1,15 +1,14 @@
 """The clean-bar store: cleaned option and spot bars written once, read many times.
 
-Layout: ``<store>/option_bars`` partitioned by ``trade_date`` then
-``book_id``; ``<store>/spot_bars`` partitioned by ``trade_date``;
-``<store>/quarantine`` holds rejected raw rows with their reason;
-``<store>/manifest`` records, per source file, when it was built and with
-which session bounds (partitioned by ``file_id``).
+Layout: ``<store>/option_bars`` and ``<store>/quarantine`` (rejected raw rows
+with their reason) partitioned by ``trade_date``, each row with the file it came
+from; ``<store>/spot_bars`` partitioned by ``trade_date``; ``<store>/manifest``
+records, per source file, when it was built and with which session bounds.
 
-Every source file delivers whole book-days, and re-sent bars stay within
-their file, so a stale file can be rebuilt on its own: its (date, book)
-partitions are replaced with dynamic partition overwrite while the bars of
-reused files are not rewritten.
+When source files change, the dates they touch, before or now, are built again
+from all files and replaced with dynamic partition overwrite; other dates are
+neither read nor rewritten. A date that has lost its last row keeps one marker
+row without a ticker, which readers skip.
 
 Writes use a rebalance hint on the partition column so adaptive execution
 sizes output files (splitting a heavy day, merging light ones) and rows are
@@ -18,15 +17,18 @@ sorted within files for row-group pruning on book, ticker and time.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwise.operators.bars import (
-    DEFAULT_ENTRY_TIME, DEFAULT_EXIT_TIME, clean_option_bars, clean_spot_bars, quarantine_option_bars,
+    CLEAN_BAR_COLUMNS, DEFAULT_ENTRY_TIME, DEFAULT_EXIT_TIME, clean_option_bars, clean_spot_bars,
+    quarantine_option_bars,
 )
-from legwise.session import broadcast_if_small
+from legwise.schemas import CLEAN_OPTION_BARS
+from legwise.session import cut_lineage
 
 REBUILD = "rebuild"
 REUSE = "reuse"
@@ -53,11 +55,20 @@ class CleanStore:
         return f"{self.root}/manifest"
 
 
-def write_option_bars(clean: DataFrame, path: str, dynamic: bool) -> None:
-    (clean.hint("rebalance", "trade_date")
-     .sortWithinPartitions("trade_date", "book_id", "ticker", "bar_time")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-     .partitionBy("trade_date", "book_id").parquet(path))
+def write_dates(rows: DataFrame, path: str, order: Sequence[str], dates: DataFrame | None = None) -> None:
+    """Write ``rows`` by trade_date: the whole table, or just ``dates``, each of which is replaced."""
+    if dates is not None:
+        rows = dates.join(rows, "trade_date", "left")
+    (rows.hint("rebalance", "trade_date").sortWithinPartitions("trade_date", *order)
+     .write.mode("overwrite").option("partitionOverwriteMode", "static" if dates is None else "dynamic")
+     .partitionBy("trade_date").parquet(path))
+
+
+def _write_option_tables(raw: DataFrame, books: DataFrame, store: CleanStore, session: tuple[str, str],
+                         dates: DataFrame | None = None) -> None:
+    write_dates(quarantine_option_bars(raw, books, extra=["file_id"]), store.quarantine, ["ingest_seq"], dates)
+    write_dates(clean_option_bars(raw, books, session, extra=["file_id"]), store.option_bars,
+                ["book_id", "ticker", "bar_time"], dates)
 
 
 def manifest_rows(raw: DataFrame, bar_files: DataFrame | None, session: tuple[str, str]) -> DataFrame:
@@ -81,18 +92,22 @@ def ingest_option_bars(spark: SparkSession, raw: DataFrame, books: DataFrame, st
     ``raw`` must have been read with the declared schema
     (:func:`legwise.sources.tables.read_table` or :mod:`legwise.sources.csv`).
     """
-    quarantine_option_bars(raw, books).write.mode("overwrite").parquet(store.quarantine)
-    write_option_bars(clean_option_bars(raw, books, session), store.option_bars, dynamic=False)
-    (manifest_rows(raw, bar_files, session).write.mode("overwrite")
-     .partitionBy("file_id").parquet(store.manifest))
+    _write_option_tables(raw, books, store, session)
+    manifest_rows(raw, bar_files, session).write.mode("overwrite").parquet(store.manifest)
     return read_clean_option_bars(spark, store)
 
 
 def read_clean_option_bars(spark: SparkSession, store: CleanStore) -> DataFrame:
-    from legwise.operators.bars import CLEAN_BAR_COLUMNS
-    from legwise.schemas import CLEAN_OPTION_BARS
+    return _stored_bars(spark, store).select(*CLEAN_BAR_COLUMNS)
+
+
+def _stored_bars(spark: SparkSession, store: CleanStore) -> DataFrame:
+    return spark.read.schema(CLEAN_OPTION_BARS).parquet(store.option_bars).where(F.col("ticker").isNotNull())
 
-    return spark.read.schema(CLEAN_OPTION_BARS).parquet(store.option_bars).select(*CLEAN_BAR_COLUMNS)
+
+def read_quarantine(spark: SparkSession, store: CleanStore) -> DataFrame:
+    """Rejected raw rows with their reason and file."""
+    return spark.read.parquet(store.quarantine).where(F.col("reason").isNotNull())
 
 
 def ingest_spot_bars(spark: SparkSession, raw_spot: DataFrame, store: CleanStore) -> DataFrame:
@@ -108,18 +123,18 @@ def read_clean_spot_bars(spark: SparkSession, store: CleanStore) -> DataFrame:
         "book_id", "trade_date", "bar_minute", "ts", "open", "high", "low", "underlying_close")
 
 
-def refresh_plan(file_state: DataFrame, entry_time: str = DEFAULT_ENTRY_TIME,
+def refresh_plan(files: DataFrame, entry_time: str = DEFAULT_ENTRY_TIME,
                  exit_time: str = DEFAULT_EXIT_TIME, force: bool = False) -> DataFrame:
     """Per option source file: 'rebuild' or 'reuse' its clean bars.
 
     Rebuild when forced, never cached, modified after caching, or cached
     with other session bounds (a missing bound counts as different).
-    ``file_state`` has the bar_files layout (or is the store's manifest).
+    ``files`` has the bar_files layout (see :func:`file_state`).
     """
     stale = (F.lit(bool(force)) | F.col("cached_at").isNull() | (F.col("modified_at") > F.col("cached_at"))
              | ~F.coalesce(F.col("cached_entry_time") == F.lit(entry_time), F.lit(False))
              | ~F.coalesce(F.col("cached_exit_time") == F.lit(exit_time), F.lit(False)))
-    return (file_state.where(F.col("kind") == "options")
+    return (files.where(F.col("kind") == "options")
             .select("file_id", "book_id", F.when(F.coalesce(stale, F.lit(True)), F.lit(REBUILD))
                     .otherwise(F.lit(REUSE)).alias("action")))
 
@@ -127,23 +142,32 @@ def refresh_plan(file_state: DataFrame, entry_time: str = DEFAULT_ENTRY_TIME,
 def refresh_clean_bars(spark: SparkSession, raw: DataFrame, books: DataFrame, bar_files: DataFrame,
                        store: CleanStore, entry_time: str = DEFAULT_ENTRY_TIME,
                        exit_time: str = DEFAULT_EXIT_TIME, force: bool = False) -> DataFrame:
-    """Rebuild the clean bars of stale files only, then record them in the manifest.
+    """Rebuild what stale files have changed, then record them in the manifest.
 
-    Only the (date, book) partitions of rebuilt files are replaced (dynamic
-    partition overwrite); reused files' bars stay as stored. Returns the plan.
+    ``raw`` holds the bars of all files. Dates on which a stale file has rows
+    now, or had some when the store was built, are built again from all files;
+    bars of reused files therefore stay as they are. Returns the plan.
     """
     plan = refresh_plan(bar_files, entry_time, exit_time, force)
-    rebuild = broadcast_if_small(plan.where(F.col("action") == REBUILD).select("file_id"))
-    raw_subset = raw.join(rebuild, "file_id", "left_semi")
+    stale = plan.where(F.col("action") == REBUILD).select("file_id")
+    delivered = raw.join(stale, "file_id", "left_semi")
+    held = [df.join(stale, "file_id", "left_semi").select("trade_date")
+            for df in (_stored_bars(spark, store), read_quarantine(spark, store))]
+    dates = cut_lineage(delivered.select("trade_date").unionByName(held[0]).unionByName(held[1]).distinct())
     session = (entry_time, exit_time)
-    write_option_bars(clean_option_bars(raw_subset, books, session), store.option_bars, dynamic=True)
-    (manifest_rows(raw_subset, bar_files, session).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("file_id").parquet(store.manifest))
+    _write_option_tables(raw.join(dates, "trade_date", "left_semi"), books, store, session, dates)
+    known = spark.read.parquet(store.manifest).join(stale, "file_id", "left_anti")
+    manifest = cut_lineage(known.unionByName(manifest_rows(delivered, bar_files, session)))
+    manifest.write.mode("overwrite").parquet(store.manifest)
     return plan
 
 
 def read_manifest(spark: SparkSession, store: CleanStore) -> DataFrame:
-    """The manifest in the bar_files layout, usable as ``file_state`` for the next refresh."""
-    return spark.read.parquet(store.manifest).select(
-        F.col("file_id").cast("bigint").alias("file_id"), F.lit("options").alias("kind"), "book_id", "file_path",
-        "modified_at", "cached_at", "cached_entry_time", "cached_exit_time")
+    """Per source file of the store: when it was built, from which file version and with which session."""
+    return spark.read.parquet(store.manifest)
+
+
+def file_state(bar_files: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Current files with what the store knows of them, as :func:`refresh_plan` takes it."""
+    built = manifest.select("file_id", "cached_at", "cached_entry_time", "cached_exit_time")
+    return bar_files.drop("cached_at", "cached_entry_time", "cached_exit_time").join(built, "file_id", "left")

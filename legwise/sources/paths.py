@@ -5,8 +5,17 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = _file_system(spark, path)
     return bool(fs.exists(p))
+
+
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written itself."""
+    fs, p = _file_system(spark, path)
+    fs.delete(p, True)

@@ -4,8 +4,9 @@ Tables are Parquet folders under one warehouse root. Every load goes into
 its own ``load_id=<id>`` partition, so rows written by a load can be counted
 from file metadata, an append never rewrites earlier loads, and a truncate is
 an overwrite of the whole table. Saved runs are written trades first and
-header last; readers join trades to headers, so a run is visible only once
-its header (the commit marker) exists.
+header last, both under the save's load id. Readers join them on it, so a run
+is visible only once its header (the commit marker) exists, and trades that a
+failed save left behind never count.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from legwise.functions.calendar import is_wednesday
 from legwise.functions.numeric import r2, r4
@@ -28,6 +30,7 @@ RUNS_TABLE = "backtest_runs"
 TRADES_TABLE = "trades"
 
 OPTION_BAR_KEY = ["book_id", "trade_date", "ticker", "bar_time"]
+PRICES = ["open", "high", "low", "close"]
 SPOT_BAR_KEY = ["book_id", "trade_date", "bar_minute"]
 
 
@@ -36,22 +39,24 @@ class DuplicateKeyError(ValueError):
 
 
 def _price(c: str) -> F.Column:
-    """Half-even to 4 places, stored as NUMERIC(12,4); out-of-range values become NULL."""
-    return r4(c).try_cast("decimal(12,4)").alias(c)
+    """Half-even to 4 places, stored as NUMERIC(12,4); a price that does not fit is an error."""
+    stored = r4(c).try_cast("decimal(12,4)")
+    return F.when(F.col(c).isNotNull() & stored.isNull(), F.raise_error(F.format_string("%s does not fit: %s", F.lit(c), c))
+                  .cast("decimal(12,4)")).otherwise(stored)
 
 
 def conform_option_bars(clean: DataFrame) -> DataFrame:
     """Clean bars in the stored layout; call_put falls back to the ticker's option type."""
     return clean.select(
-        "trade_date", "ticker", "bar_time", _price("open"), _price("high"), _price("low"), _price("close"),
+        "trade_date", "ticker", "bar_time", *[_price(c).alias(c) for c in PRICES],
         F.coalesce(F.col("call_put"), F.col("option_type")).alias("call_put"), "strike", "option_type",
         "bar_minute", "book_id")
 
 
 def conform_spot_bars(clean_spot: DataFrame) -> DataFrame:
     return clean_spot.select(
-        "book_id", "trade_date", "bar_minute", "ts", _price("open"), _price("high"), _price("low"),
-        r4("underlying_close").try_cast("decimal(12,4)").alias("close"))
+        "book_id", "trade_date", "bar_minute", "ts", *[_price(c).alias(c) for c in PRICES[:3]],
+        _price("underlying_close").alias("close"))
 
 
 def conform_trades(ledger: DataFrame, run_ids: DataFrame) -> DataFrame:
@@ -104,10 +109,22 @@ def _load(spark: SparkSession, wh: Warehouse, table: str, rows: DataFrame, key:
         clash = rows.select(*key).join(read_stored(spark, wh, table).select(*key), list(key), "left_semi")
         if clash.limit(1).count() > 0:
             raise DuplicateKeyError(f"{table}: the load repeats keys that are already stored")
-    load_id = uuid.uuid4().hex
-    batch = rows.withColumn("load_id", F.lit(load_id))
-    batch.write.mode("overwrite" if truncate else "append").partitionBy("load_id").parquet(target)
-    return spark.read.parquet(f"{target}/load_id={load_id}").count()
+    return _append(spark, wh, table, rows, uuid.uuid4().hex, truncate).count()
+
+
+def _append(spark: SparkSession, wh: Warehouse, table: str, rows: DataFrame, load_id: str,
+            truncate: bool = False) -> DataFrame:
+    """Write ``rows`` as one load and return them as stored (none if there were none)."""
+    (rows.withColumn("load_id", F.lit(load_id)).write.mode("overwrite" if truncate else "append")
+     .partitionBy("load_id").parquet(wh.path(table)))
+    return _with_load_id(spark, wh, table).where(F.col("load_id") == load_id).drop("load_id")
+
+
+def _with_load_id(spark: SparkSession, wh: Warehouse, table: str) -> DataFrame:
+    schema = T.StructType([*_SCHEMAS[table].fields, T.StructField("load_id", T.StringType())])
+    if not path_exists(spark, wh.path(table)):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(wh.path(table))
 
 
 def load_bar_tables(spark: SparkSession, wh: Warehouse, options: DataFrame | None, spot: DataFrame | None,
@@ -152,19 +169,15 @@ def save_run(spark: SparkSession, wh: Warehouse, ledger: DataFrame, a, scenarios
     stored = read_stored(spark, wh, RUNS_TABLE).select("run_id")
     if run_ids.select("run_id").join(stored, "run_id", "left_semi").limit(1).count() > 0:
         raise DuplicateKeyError(f"{RUNS_TABLE}: run_id already stored")
-    trades = conform_trades(ledger, run_ids)
-    trades.write.mode("append").partitionBy("run_id").parquet(wh.path(TRADES_TABLE))
-    headers = run_headers(ledger, a, scenarios, books, run_ids)
     load_id = uuid.uuid4().hex
-    headers.withColumn("load_id", F.lit(load_id)).write.mode("append").partitionBy("load_id").parquet(
-        wh.path(RUNS_TABLE))
-    return spark.read.parquet(f"{wh.path(RUNS_TABLE)}/load_id={load_id}")
+    _append(spark, wh, TRADES_TABLE, conform_trades(ledger, run_ids), load_id)
+    return _append(spark, wh, RUNS_TABLE, run_headers(ledger, a, scenarios, books, run_ids), load_id)
 
 
 def committed_trades(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """Stored trades of runs whose header exists."""
-    runs = read_stored(spark, wh, RUNS_TABLE).select("run_id")
-    return read_stored(spark, wh, TRADES_TABLE).join(runs, "run_id", "left_semi")
+    """Stored trades of the saves that have stored their headers."""
+    runs = _with_load_id(spark, wh, RUNS_TABLE).select("run_id", "load_id")
+    return _with_load_id(spark, wh, TRADES_TABLE).join(runs, ["run_id", "load_id"], "left_semi").drop("load_id")
 
 
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -234,31 +247,3 @@ def restore_trades(saved_runs: DataFrame, saved_trades: DataFrame) -> DataFrame:
                     F.coalesce(F.col("is_expiry_day"), is_wednesday("entry_date")).alias("is_expiry_day"),
                     pct.alias("pct_pnl"), "quantity", "entry_value", "exit_value", "entry_time", "exit_time",
                     "strike_price", "cumulative_pnl", "available_capital", "underlying_close")
-
-
-def restored_as_ledger(restored: DataFrame, saved_runs: DataFrame) -> DataFrame:
-    """Restored trades in the ledger layout so the statistics can be recomputed.
-
-    Each stored run becomes its own run key: ``scenario_id`` carries the
-    run_id (two runs of one book and scenario stay apart). Stored trades
-    have no costs, so net P&L equals gross.
-    """
-    runs = saved_runs.select("run_id", "book_id")
-    return restored.join(runs, "run_id").select(
-        "book_id", F.col("run_id").alias("scenario_id"), F.lit(None).cast("bigint").alias("leg_seq"),
-        F.col("entry_date").alias("trade_date"), "entry_time", F.col("entry_date").alias("exit_date"), "exit_time",
-        F.col("option_ticker").alias("ticker"), F.col("strike_price").alias("strike"), "option_type",
-        "entry_price", "exit_price", "quantity", "entry_value", "exit_value", "gross_pnl",
-        F.col("gross_pnl").alias("net_pnl"), F.lit(0.0).alias("slippage_cost"), F.lit(0.0).alias("brokerage"),
-        "cumulative_pnl", "available_capital", "underlying_close", F.lit(None).cast("double").alias("moneyness"),
-        F.lit(None).cast("boolean").alias("margin_exceeded"), "exit_reason", "is_expiry_day", "pct_pnl")
-
-
-def restored_run_params(saved_runs: DataFrame, base_nav: float = 100.0, risk_free_rate: float = 0.06) -> DataFrame:
-    """Scenario-shaped parameters of stored runs, keyed by run_id as scenario_id."""
-    return saved_runs.select(
-        F.col("run_id").alias("scenario_id"), "target_premium", "entry_time", "exit_time", "sl_multiplier",
-        F.lit(1).alias("lots"), "starting_capital", F.lit(float(base_nav)).alias("base_nav"),
-        F.lit(False).alias("realism_enabled"), F.lit(0.0).alias("slippage_pct"),
-        F.lit(0.0).alias("brokerage_per_leg"), F.lit(float(risk_free_rate)).alias("risk_free_rate"),
-        F.col("label").alias("note"))

@@ -13,9 +13,9 @@ batch ingest of all delivered rows would produce:
   highest ``ingest_seq`` wins.
 
 Merge plan per micro-batch: the batch is cleaned, the stored bars of the
-(date, book) partitions it touches are read back (partition filters on the
-store), both are de-duplicated together, the result is checkpointed into
-the session's checkpoint folder, and the touched partitions are replaced
+dates it touches are read back (partition filters on the
+store), both are de-duplicated together, the result is stored in the
+session's work folder, and the touched partitions are replaced
 with dynamic partition overwrite. Untouched partitions are never read or
 rewritten, so the cost of a batch grows with its own days, not with the
 store. Re-running a batch after a failure gives the same store (the merge
@@ -24,20 +24,17 @@ is idempotent and the quarantine folder of a batch is overwritten).
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from legwise.operators.bars import (
-    BAR_KEY, CLEAN_BAR_COLUMNS, DEFAULT_ENTRY_TIME, DEFAULT_EXIT_TIME, clean_option_bars, quarantine_option_bars,
+    BAR_KEY, DEFAULT_ENTRY_TIME, DEFAULT_EXIT_TIME, clean_option_bars, quarantine_option_bars,
 )
-from legwise.schemas import INPUT_SCHEMAS
-from legwise.session import broadcast_if_small, cut_lineage
-from legwise.sources.clean_store import CleanStore, write_option_bars
-
-STORE_PARTITIONS = ["trade_date", "book_id"]
-
+from legwise.schemas import CLEAN_OPTION_BARS, INPUT_SCHEMAS
+from legwise.session import cut_lineage
+from legwise.sources.clean_store import CleanStore, write_dates
+from legwise.sources.paths import path_exists
 
 def delivered_option_bars(spark: SparkSession, delivery_path: str, max_files_per_trigger: int = 16) -> DataFrame:
     """A stream of raw option bars from the Parquet files appearing under ``delivery_path``."""
@@ -46,32 +43,6 @@ def delivered_option_bars(spark: SparkSession, delivery_path: str, max_files_per
             .parquet(delivery_path))
 
 
-# Above this many touched (date, book) partitions the store is pruned by the
-# semi-join alone instead of by literal partition filters.
-PRUNING_LIST_LIMIT = 10_000
-
-
-def _stored_partitions(spark: SparkSession, store: CleanStore, touched: DataFrame) -> DataFrame | None:
-    """Stored clean bars of the touched (date, book) partitions; None while the store is empty.
-
-    A batch touches few partitions (it holds a bounded number of files), so
-    their dates and books are listed as partition filters, which prune the
-    store's folders at planning time; the semi-join then keeps the exact
-    pairs.
-    """
-    try:
-        stored = spark.read.parquet(store.option_bars)
-    except AnalysisException:  # the first batch finds no store yet
-        return None
-    keys = touched.limit(PRUNING_LIST_LIMIT + 1).collect()
-    if len(keys) <= PRUNING_LIST_LIMIT:
-        stored = stored.where(F.col("trade_date").isin(sorted({k["trade_date"] for k in keys}))
-                              & F.col("book_id").isin(sorted({k["book_id"] for k in keys})))
-    small = len(keys) <= PRUNING_LIST_LIMIT
-    return (stored.join(broadcast_if_small(touched, small=small), STORE_PARTITIONS, "left_semi")
-            .select(*CLEAN_BAR_COLUMNS))
-
-
 def merge_batch(batch: DataFrame, batch_id: int, books: DataFrame, store: CleanStore,
                 session: tuple[str, str] = (DEFAULT_ENTRY_TIME, DEFAULT_EXIT_TIME)) -> None:
     """Merge one micro-batch of raw bars into the clean store (see the module notes)."""
@@ -81,16 +52,17 @@ def merge_batch(batch: DataFrame, batch_id: int, books: DataFrame, store: CleanS
     (quarantine_option_bars(raw, books).withColumn("batch_id", F.lit(batch_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(store.quarantine))
-    fresh = clean_option_bars(raw, books, session).select(*CLEAN_BAR_COLUMNS)
-    touched = cut_lineage(fresh.select(*STORE_PARTITIONS).distinct())
-    stored = _stored_partitions(spark, store, touched)
-    both = fresh if stored is None else fresh.unionByName(stored)
+    bars = clean_option_bars(raw, books, session, extra=["file_id"])
+    dates = cut_lineage(bars.select("trade_date").distinct())
+    if path_exists(spark, store.option_bars):
+        stored = spark.read.schema(CLEAN_OPTION_BARS).parquet(store.option_bars)
+        bars = bars.unionByName(stored.join(dates, "trade_date", "left_semi"))
     latest_first = Window.partitionBy(*BAR_KEY).orderBy(F.col("ingest_seq").desc())
-    merged = (both.withColumn("_copy", F.row_number().over(latest_first))
+    merged = (bars.withColumn("_copy", F.row_number().over(latest_first))
               .where(F.col("_copy") == 1).drop("_copy"))
     # Materialised before the overwrite so that the stored rows it was read
     # from are not replaced while still being read.
-    write_option_bars(cut_lineage(merged), store.option_bars, dynamic=True)
+    write_dates(cut_lineage(merged), store.option_bars, ["book_id", "ticker", "bar_time"], dates)
 
 
 def start_option_bar_ingest(spark: SparkSession, delivery_path: str, books: DataFrame, store: CleanStore,

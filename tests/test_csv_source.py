@@ -1,5 +1,6 @@
 """Vendor CSV files read back give the same clean bars as the Parquet tables they were written from."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -14,6 +15,9 @@ from legwise.sources.tables import read_table
 from .compare import diff
 
 
+START = dt.datetime(2024, 1, 1)
+
+
 def _write_files(pdf: pd.DataFrame, folder: str, to_vendor) -> list[tuple[int, int, str]]:
     """One CSV per source file in delivery order; returns (file_id, book_id, uri)."""
     os.makedirs(folder)
@@ -26,7 +30,9 @@ def _write_files(pdf: pd.DataFrame, folder: str, to_vendor) -> list[tuple[int, i
 
 
 def _bar_files(spark, files, kind):
-    return spark.createDataFrame([(f, kind, b, p) for f, b, p in files], "file_id bigint, kind string, book_id bigint, file_path string")
+    """Files listed in order of arrival."""
+    return spark.createDataFrame([(f, kind, b, p, START + dt.timedelta(hours=i)) for i, (f, b, p) in enumerate(files)],
+                                 "file_id bigint, kind string, book_id bigint, file_path string, modified_at timestamp_ntz")
 
 
 @pytest.mark.parametrize("folder,split_bytes", [("sf0.001", None), ("odd", None), ("sf0.001", "64k")])
@@ -95,3 +101,36 @@ def test_spot_csv_without_row_numbers(spark):
     assert back.where(F.col("row_no").isNotNull()).count() == 0
     clean = {r["bar_minute"]: r["underlying_close"] for r in clean_spot_bars(back).collect()}
     assert clean == {"09:20": 1.3, "09:21": 2.2}
+
+
+def _write_lines(*files):
+    scratch = tempfile.mkdtemp(prefix="csv-test-")
+    paths = [f"{scratch}/{i}.csv" for i in range(len(files))]
+    for path, lines in zip(paths, files):
+        with open(path, "w") as f:
+            f.write("\n".join(lines) + "\n")
+    return paths
+
+
+HEADER = "Date,Ticker,Time,Open,High,Low,Close,Call/Put"
+
+
+def test_correction_in_a_later_file_wins(spark):
+    """The later file comes first in the listing of paths and has the smaller id."""
+    late, early = _write_lines([HEADER, "2024-01-02,A1CE,10:00:59,1,1,1,7,CE"],
+                               [HEADER] + ["2024-01-02,A1CE,10:00:59,1,1,1,5,CE"] * 9)
+    rows = read_option_bars_csv(spark, [late, early], _bar_files(spark, [(8, 1, early), (3, 1, late)], "options"))
+    assert rows.orderBy(F.desc("ingest_seq")).first()["close"] == 7.0
+    assert rows.select("ingest_seq").distinct().count() == 10
+
+
+@pytest.mark.parametrize("second,listed,message", [
+    ([HEADER.replace("Open,High,Low,Close", "Close,High,Low,Open"), "2024-01-02,A1CE,10:00:59,1,1,1,7,CE"], 2, "header"),
+    ([HEADER, "2024-01-02,A1CE,10:00:59,1,1,1,7,CE"], 1, "not listed in bar_files"),
+    ([HEADER, "2024-01-02,A1CE,10:00:59,1,1,1,seven,CE"], 2, "Close is not a number: seven"),
+])
+def test_files_that_would_lose_data_are_refused(spark, second, listed, message):
+    paths = _write_lines([HEADER, "2024-01-02,A1CE,10:00:59,1,1,1,7,CE"], second)
+    files = _bar_files(spark, [(i, 1, p) for i, p in enumerate(paths[:listed])], "options")
+    with pytest.raises(Exception, match=message):
+        read_option_bars_csv(spark, paths, files).collect()

@@ -5,7 +5,7 @@ import pytest
 from legwise.operators import attribution, equity, risk
 from legwise.operators.bars import clean_option_bars, clean_spot_bars, quarantine_option_bars
 from legwise.operators.benchmark import benchmark_nav
-from legwise.plans import performance
+from legwise.plans import performance, sweep
 from legwise.plans.ledger import build_ledger
 
 from tests import builders as b
@@ -179,3 +179,18 @@ def test_rolling_windows_start_on_the_documented_day(spark):
     rs = equity.rolling_sharpe(a.returns).orderBy("trade_date").collect()
     first_rs = next(i for i, r in enumerate(rs) if r["rolling_sharpe"] is not None)
     assert first_rs == 19  # the 21st ledger day is the 20th return row
+
+
+def test_leg_without_an_entry_price_still_has_its_scheduled_exit(spark):
+    bars = b.option_bars(spark, [("2024-01-02", "IDX100CE", "09:20:59", None, None),
+                               ("2024-01-02", "IDX100CE", "15:20:59", 45.0, 40.0)])
+    leg = build_ledger(b.market(spark, bars)).exits.first()
+    assert (leg.entry_price, leg.exit_time, leg.exit_price, leg.exit_reason) == (None, "15:20:59", 40.0, "Scheduled Exit")
+
+
+def test_sweep_matrix_keeps_premiums_without_a_listed_multiplier(spark):
+    scen = b.scenarios(spark, b.scenario(1, premium=50.0, sl=1.5, costs=False), b.scenario(2, premium=55.0, sl=9.0, costs=False))
+    t = b.market(spark, b.option_bars(spark, [("2024-01-02", "IDX100CE", "09:20:59", 50.0, 50.0)]), scen=scen)
+    a = performance.analyse(build_ledger(t).ledger, scen)
+    rows = {r.target_premium: r.sl_1_5 for r in sweep.sweep_matrix(sweep.parameter_sweep(a, scen), scen).collect()}
+    assert rows == {50.0: 0.0, 55.0: None}
