@@ -6,7 +6,9 @@ its variants with one word left out. Nearly all lines have no such partner;
 they are set aside first, because two lines that differ in one word share their
 first or their last half. What is left is checked word by word.
 
-Everything here is built-in column functions.
+Everything here is built-in column functions. Documents are shuffled with their
+texts once, to take the lines out, and a second time only if too many documents
+have lines to compare for a list of them to be sent to the texts.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwise.llm.texts import column, fresh_name, stored
+from legwise.session import broadcast_if_small
 
 # Shorter lines are too common to tell a copy from chance.
 MIN_WORDS = 6
@@ -22,12 +25,20 @@ MIN_WORDS = 6
 NOT_CUT = -1
 
 
+def _place(line_no: str) -> Column:
+    """Where a line is; documents without doc_id come last."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(line_no).alias("line_no"))
+
+
+def _doc_key(doc_id: Column) -> Column:
+    return F.coalesce(doc_id.cast("string"), F.lit(""))
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """Place, content and number of words of every line that is long enough."""
     trimmed = F.trim("line")
     return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-            .select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "line_no").alias("place"),
-                    trimmed.alias("line"),
+            .select(_place("line_no").alias("place"), trimmed.alias("line"),
                     (F.length(trimmed) - F.length(F.replace(trimmed, F.lit(" "), F.lit(""))) + 1).alias("n_words"))
             .filter(F.col("n_words") >= MIN_WORDS)
             .withColumn("line_id", F.xxhash64("line")))
@@ -43,9 +54,9 @@ def _halves() -> Column:
     return F.array_distinct(F.array(*half(F.floor(words / 2).cast("int")), *half(F.floor((words - 1) / 2).cast("int"))))
 
 
-def _candidates(lines: DataFrame) -> DataFrame:
+def _with_shared_half(lines: DataFrame) -> DataFrame:
     """Ids of distinct lines that share a half with another one."""
-    halves = lines.select("line_id", F.explode("halves").alias("half"))
+    halves = lines.select("line_id", F.explode("halves").alias("half")).repartition("half")  # for grouping and join
     shared = halves.groupBy("half").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b")).filter("a != b")
     return halves.join(shared, "half", "left_semi").select("line_id").distinct()
 
@@ -69,6 +80,13 @@ def _variants(candidates: DataFrame) -> DataFrame:
     return variants.unionByName(whole)
 
 
+def _shared(variants: DataFrame) -> DataFrame:
+    """Variants whose remaining words are those of another line's variant too."""
+    variants = variants.repartition("rest")  # serves the grouping and the join
+    several = variants.groupBy("rest").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b")).filter("a != b")
+    return variants.join(several, "rest", "left_semi")
+
+
 def _earlier_partners(variants: DataFrame) -> DataFrame:
     """Pairs of a line and the earliest other line that equals it after a cut.
 
@@ -76,13 +94,10 @@ def _earlier_partners(variants: DataFrame) -> DataFrame:
     just the first of them; the same holds for a whole line and the lines that
     have one word more. No pairs among the members of a group are formed.
     """
-    first_of = (variants.groupBy("rest", "cut").agg(F.min(F.struct("first", "line_id")).alias("other"))
-                .withColumnRenamed("cut", "other_cut"))
-    same_cut = (variants.join(first_of.withColumnRenamed("other_cut", "cut"), ["rest", "cut"])
-                .withColumn("other_cut", F.col("cut")))
-    longer = variants.filter(F.col("cut") == NOT_CUT).join(first_of.filter(F.col("other_cut") != NOT_CUT), "rest")
-    shorter = variants.filter(F.col("cut") != NOT_CUT).join(first_of.filter(F.col("other_cut") == NOT_CUT), "rest")
-    return (same_cut.unionByName(longer).unionByName(shorter).filter("other.first < first")
+    first_of = (variants.groupBy("rest", F.col("cut").alias("other_cut"))
+                .agg(F.min(F.struct("first", "line_id")).alias("other")))
+    one_word = ((F.col("cut") == F.col("other_cut")) | (F.col("cut") == NOT_CUT) | (F.col("other_cut") == NOT_CUT))
+    return (variants.join(first_of, "rest").filter(one_word & (F.col("other.first") < F.col("first")))
             .select("line_id", "cut", F.col("other.line_id").alias("other_id"), "other_cut").distinct())
 
 
@@ -97,18 +112,27 @@ def _within_one_word(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Numbers (from 0) of the lines to remove: doc_id and line_numbers, for documents that have any."""
+    """Numbers (from 0) of the lines to remove: doc_key and line_numbers, for documents that have any."""
     lines = stored(_lines(docs).select("place", "line_id", _halves().alias("halves")), "lines")
     distinct = stored(lines.groupBy("line_id").agg(F.min("place").alias("first"), F.count("*").alias("n"),
                                                    F.first("halves").alias("halves")), "distinct-lines")
-    wanted = distinct.select("line_id", "first").join(_candidates(distinct), "line_id")
-    texts = _lines(docs).select("line_id", F.col("place").alias("first"), "line")
-    candidates = stored(texts.join(wanted, ["line_id", "first"], "left_semi").dropDuplicates(["line_id"]), "near-lines")
-    near = _within_one_word(_earlier_partners(stored(_variants(candidates), "line-variants")), candidates)
+    wanted = (distinct.join(_with_shared_half(distinct), "line_id", "left_semi")
+              .groupBy(_doc_key(F.col("first.doc_id")).alias("doc_key"))
+              .agg(F.collect_set("first.line_no").alias("wanted")))
+    numbered = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("line_no"), F.trim(line).alias("line")))
+    chosen = F.filter(numbered, lambda line: F.array_contains("wanted", line["line_no"]))
+    candidates = (docs.select(_doc_key(F.col("doc_id")).alias("doc_key"), "doc_id", "text")
+                  .join(broadcast_if_small(stored(wanted, "wanted-lines")), "doc_key")
+                  .select("doc_id", F.explode(chosen).alias("l")).select("doc_id", "l.*")
+                  .select(F.xxhash64("line").alias("line_id"), _place("line_no").alias("first"), "line")
+                  .dropDuplicates(["line_id"]))
+    candidates = stored(candidates, "near-lines")
+    near = _within_one_word(_earlier_partners(stored(_shared(_variants(candidates)), "line-variants")), candidates)
     fate = (distinct.join(near.withColumn("near", F.lit(True)), "line_id", "left")
             .filter("n > 1 OR near").select("line_id", "first", F.coalesce("near", F.lit(False)).alias("near")))
     return (lines.select("line_id", "place").join(fate, "line_id").filter("near OR place != first")
-            .groupBy("place.doc_id").agg(F.collect_set("place.line_no").alias("line_numbers")))
+            .groupBy(_doc_key(F.col("place.doc_id")).alias("doc_key"))
+            .agg(F.collect_set("place.line_no").alias("line_numbers")))
 
 
 def without_repeated_lines(docs: DataFrame, n_lines: str = "n_lines", n_removed: str = "n_removed") -> DataFrame:
@@ -118,13 +142,12 @@ def without_repeated_lines(docs: DataFrame, n_lines: str = "n_lines", n_removed:
     or differs by one word that is added, missing or another. Lines are judged
     on the input. Words lie between single spaces, outer spaces do not count,
     and lines of fewer than MIN_WORDS words always stay. Null texts stay null
-    and have no lines. Rows that repeat a doc_id count as one document;
-    documents without doc_id come last. An empty table gives an empty result.
+    and have no lines. Rows that repeat a doc_id count as one document, as do
+    those without doc_id, which come last. An empty table gives an empty result.
     """
-    found = repeated_lines(docs)
-    doc_id, numbers = fresh_name(docs, "repeated_doc"), fresh_name(docs, "line_numbers")
-    found = found.select(F.col("doc_id").alias(doc_id), F.col("line_numbers").alias(numbers))
-    joined = docs.join(found, column(docs, "doc_id").eqNullSafe(found[doc_id]), "left")
+    key, numbers = fresh_name(docs, "document_key"), fresh_name(docs, "line_numbers")
+    found = repeated_lines(docs).withColumnsRenamed({"doc_key": key, "line_numbers": numbers})
+    joined = docs.join(found, _doc_key(column(docs, "doc_id")) == found[key], "left")
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda line, i: ~F.array_contains(numbers, i))
     text = F.when(F.col(numbers).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
