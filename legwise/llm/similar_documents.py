@@ -145,42 +145,33 @@ def _fingerprint(grams: np.ndarray) -> int | None:
     return xxhash.xxh3_64_intdigest(grams.tobytes()) - 2**63 if len(grams) else None
 
 
-def _signed(values: np.ndarray) -> pa.Array:
-    return pa.array(values.view(np.int64))
+def _lists(values: list[np.ndarray]) -> pa.Array:
+    offsets = np.concatenate([[0], np.cumsum([len(v) for v in values])]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([*values, np.zeros(0, U64)]).view(np.int64)))
 
 
 def _text_udfs(n: int, percent: int):
-    """Functions of a text column: (set size and fingerprint), (fingerprint and index keys), (fingerprint and set)."""
-    summary = T.StructType([T.StructField("n_shingles", T.LongType()), T.StructField("set_id", T.LongType())])
-    listed = T.StructType([T.StructField("set_id", T.LongType()), T.StructField("values", T.ArrayType(T.LongType()))])
+    """Functions of a text column: (set size and id), (id and index keys), and the set if it has a given id."""
     hashes, index = WordHashes(), SegmentIndex(percent)
+    numbers = T.ArrayType(T.LongType())
 
-    @F.arrow_udf(summary)
-    def summarise(texts: pa.Array) -> pa.Array:
+    def summary(texts: pa.Array) -> pa.Array:
         sets = [ngram_set(t.as_py(), n, hashes) for t in texts]
         return pa.StructArray.from_arrays([pa.array(map(len, sets), pa.int64()),
                                            pa.array(map(_fingerprint, sets), pa.int64())], ["n_shingles", "set_id"])
 
-    def lists(texts: pa.Array, of) -> pa.Array:
-        ids, values = [], []
-        for t in texts:
-            grams = ngram_set(t.as_py(), n, hashes)
-            ids.append(_fingerprint(grams))
-            values.append(of(grams))
-        offsets = np.concatenate([[0], np.cumsum([len(v) for v in values])]).astype(np.int32)
-        content = _signed(np.concatenate([*values, np.zeros(0, U64)]))
-        return pa.StructArray.from_arrays([pa.array(ids, pa.int64()), pa.ListArray.from_arrays(offsets, content)],
-                                          ["set_id", "values"])
-
-    @F.arrow_udf(listed)
-    def with_keys(texts: pa.Array) -> pa.Array:
-        return lists(texts, index.keys)
+    def keys(texts: pa.Array) -> pa.Array:
+        sets = [ngram_set(t.as_py(), n, hashes) for t in texts]
+        return pa.StructArray.from_arrays([pa.array(map(_fingerprint, sets), pa.int64()),
+                                           _lists([index.keys(grams) for grams in sets])], ["set_id", "keys"])
 
-    @F.arrow_udf(listed)
-    def with_set(texts: pa.Array) -> pa.Array:
-        return lists(texts, lambda grams: grams)
+    def wanted_set(texts: pa.Array, wanted: pa.Array) -> pa.Array:
+        sets = [ngram_set(t.as_py(), n, hashes) for t in texts]
+        return _lists([grams if _fingerprint(grams) == i else grams[:0] for grams, i in zip(sets, wanted.to_pylist())])
 
-    return summarise, with_keys, with_set
+    return (F.arrow_udf(summary, T.StructType().add("n_shingles", "long").add("set_id", "long")),
+            F.arrow_udf(keys, T.StructType().add("set_id", "long").add("keys", numbers)),
+            F.arrow_udf(wanted_set, numbers))
 
 
 def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -245,9 +236,9 @@ def find_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     documents without doc_id unless linked ones have an id. Repeated rows are
     linked; other columns are ignored; an empty table gives an empty result.
     """
-    summarise, with_keys, with_set = _text_udfs(n, percent)
+    summarise, with_keys, wanted_set = _text_udfs(n, percent)
     known = stored(docs.select("doc_id", summarise("text").alias("s")).select("doc_id", "s.*"), "ngram-sets")
-    indexed = (docs.select(with_keys("text").alias("s")).select("s.set_id", F.explode("s.values").alias("key")))
+    indexed = (docs.select(with_keys("text").alias("s")).select("s.set_id", F.explode("s.keys").alias("key")))
     first = F.min("set_id").over(Window.partitionBy("key"))
     clusters = connected_components(indexed.select(F.col("set_id").alias("a"), first.alias("b")))
 
@@ -265,10 +256,11 @@ def find_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
              .select("component", F.col("block").alias("first"), "second"))
     visits = (pairs.select("component", "first", "second",
                            F.explode(F.array_distinct(F.array("first", "second"))).alias("block")))
+    # Few documents are members, so these make the hash table that all texts stream past.
     texts = docs.select(F.col("doc_id").alias("text_id"), "text")
-    sets = (members.join(texts, F.col("doc_id").eqNullSafe(F.col("text_id")))
-            .select("component", "block", F.col("set_id").alias("wanted"), with_set("text").alias("s"))
-            .filter("wanted = s.set_id").select("component", "block", "s.*"))
+    sets = (texts.join(members.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("text_id")))
+            .select("component", "block", "set_id", wanted_set("text", "set_id").alias("values"))
+            .filter(F.size("values") > 0))
     links = (sets.join(visits, ["component", "block"]).groupBy("component", "first", "second")
              .applyInArrow(_compare(percent), "a long, b long"))
 
