@@ -11,28 +11,35 @@ The suffixes around shared anchors are put in order as in deep-shallow sorting:
 a multikey sort, eight bytes at a time, down to a shallow depth, then blind
 tries for the groups that still hold different suffixes with a long common
 beginning.
+
+Texts and the bytes around anchors are compressed before they are shuffled.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from legwise.llm.texts import column, fresh_name, stored
+from legwise.llm.texts import column, fresh_name
 
 WINDOW = 50
-GRAM = 16
+GRAM = 24
 REACH = WINDOW - GRAM       # how far a string can go beyond its anchor on either side
 CONTEXT = WINDOW + REACH    # all strings that have a given anchor lie in so many bytes
 SHALLOW = 32                # depth of the multikey sort
-GROUP_ANCHORS = 100_000     # anchors that are worked on together, on average
+GROUP_BYTES = 4_000_000     # text whose anchors are worked on together, on average
+HASH_BITS = 48              # enough to tell anchors apart; strings are compared as they are
+NO_ID = -2**63              # stands for a missing doc_id
 
 U64 = np.uint64
+FACTOR = 0x100000001B3
 
 
 def _sliding(best, values: np.ndarray, width: int) -> np.ndarray:
@@ -45,16 +52,27 @@ def _sliding(best, values: np.ndarray, width: int) -> np.ndarray:
     return best(values[:len(values) - rest], values[rest:]) if rest else values
 
 
+def _gram_hashes(data: bytes) -> np.ndarray:
+    """Hash value of the GRAM bytes from each position on, put together from pieces of 1, 2, 4 ... bytes."""
+    piece, span, whole, length = np.frombuffer(data, np.uint8).astype(U64) + U64(1), 1, None, 0
+    while span <= GRAM:
+        if GRAM & span:
+            if whole is None:
+                whole = piece
+            else:
+                behind = whole[span:]
+                whole = piece[:len(behind)] * U64(pow(FACTOR, length, 2**64)) + behind
+            length += span
+        piece, span = piece[:-span] * U64(pow(FACTOR, span, 2**64)) + piece[span:], 2 * span
+    whole = (whole ^ (whole >> U64(31))) * U64(0x9E3779B97F4A7C15)
+    return (whole ^ (whole >> U64(29))) & U64(2**HASH_BITS - 1)
+
+
 def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hash values of the anchors of all strings of WINDOW bytes in a text."""
     if len(data) < WINDOW:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    grams, factor = np.frombuffer(data, np.uint8).astype(U64) + U64(1), 0x100000001B3
-    for _ in range(GRAM.bit_length() - 1):
-        done = len(data) - len(grams) + 1
-        grams = grams[:-done] * U64(pow(factor, done, 2**64)) + grams[done:]
-    grams = (grams ^ (grams >> U64(31))) * U64(0x9E3779B97F4A7C15)
-    grams ^= grams >> U64(29)
+    grams = _gram_hashes(data)
     smallest = np.pad(_sliding(np.minimum, grams, REACH + 1), REACH)
     where = np.flatnonzero(grams == _sliding(np.maximum, smallest, REACH + 1))
     return where, grams[where].view(np.int64)
@@ -107,11 +125,11 @@ def suffix_ranks(data: np.ndarray, starts: np.ndarray, length: int = WINDOW) ->
     """
     if not len(starts):
         return starts
-    words = np.lib.stride_tricks.sliding_window_view(data, 8)
-    weight = U64(256) ** np.arange(7, -1, -1).astype(U64)
+    words = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, 8)).view(">u8").ravel().astype(U64)
 
     def word(at: np.ndarray, size: int = 8) -> np.ndarray:
-        return (words[at, :size].astype(U64) * weight[:size]).sum(axis=1, dtype=U64)
+        """The ``size`` bytes from each position on as one number that sorts like them."""
+        return words[at] >> U64(64 - 8 * size)
 
     rank = np.zeros(len(starts), np.int64)
     open_ = np.arange(len(starts))
@@ -146,7 +164,8 @@ def suffix_ranks(data: np.ndarray, starts: np.ndarray, length: int = WINDOW) ->
     return rank
 
 
-def covered(contexts: np.ndarray, before: np.ndarray, behind: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def covered(contexts: np.ndarray, before: np.ndarray, behind: np.ndarray,
+            doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How far the removed bytes reach to the left of each anchor, and to the right of its start; 0, 0 for none.
 
     ``before`` and ``behind`` tell how many bytes of its context lie in the
@@ -172,9 +191,9 @@ def covered(contexts: np.ndarray, before: np.ndarray, behind: np.ndarray, doc: n
 
 def _find_covered(rows: pa.Table) -> pa.Table:
     """Removed stretches around the anchors of one group; equal contexts are worked on once per earliest document."""
-    n = rows.num_rows
-    contexts = np.frombuffer(b"".join(rows["context"].to_pylist()), np.uint8).reshape(n, CONTEXT + 2)
-    doc, position = rows["doc_id"].to_numpy(), rows["position"].to_numpy()
+    parts = [_unpack(payload) for payload in rows["anchors"].to_pylist()]
+    doc, position, contexts = (np.concatenate(p) for p in zip(*parts))
+    n = len(doc)
     order = np.argsort(doc, kind="stable")
     _, first, kind = np.unique(np.ascontiguousarray(contexts[order]).view(f"V{CONTEXT + 2}").ravel(), return_index=True,
                                return_inverse=True)
@@ -193,48 +212,76 @@ def _find_covered(rows: pa.Table) -> pa.Table:
     return pa.table({"doc_id": doc[found], "start": (position - left)[found], "end": (position + right)[found]})
 
 
-ANCHOR = pa.struct([("gram", pa.int64()), ("position", pa.int64()), ("context", pa.binary())])
-ANCHOR_TYPE = T.ArrayType(T.StructType([T.StructField("gram", T.LongType()), T.StructField("position", T.LongType()),
-                                        T.StructField("context", T.BinaryType())]))
-
-
 def _raw(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
+def _pack(doc: np.ndarray, position: np.ndarray, contexts: np.ndarray) -> bytes:
+    return zstandard.compress(b"".join(x.tobytes() for x in (np.array([len(doc)]), doc, position, contexts)))
+
+
+def _unpack(payload: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    data = zstandard.decompress(payload)
+    n = int(np.frombuffer(data, np.int64, 1)[0])
+    doc, position = np.frombuffer(data, np.int64, 2 * n, 8).reshape(2, n)
+    return doc, position, np.frombuffer(data, np.uint8, offset=8 + 16 * n).reshape(n, CONTEXT + 2)
+
+
 @F.arrow_udf(T.ArrayType(T.LongType()))
 def _grams(texts: pa.Array) -> pa.Array:
     return pa.array((np.unique(anchors(_raw(t.as_py()))[1]) for t in texts), pa.list_(pa.int64()))
 
 
-@F.arrow_udf(ANCHOR_TYPE)
-def _contexts(texts: pa.Array, shared: pa.Array) -> pa.Array:
-    """The anchors of each text that other documents have too, with the bytes around them and how many are its own."""
-    out = []
-    for text, wanted in zip(texts, shared):
-        data = _raw(text.as_py())
-        where, grams = anchors(data)
-        chosen = np.isin(grams, wanted.values.to_numpy())
-        padded = bytes(REACH) + data + bytes(REACH)
-        out.append([{"gram": g, "position": p,
-                     "context": padded[p:p + CONTEXT] + bytes((min(REACH, p), min(REACH, len(data) - GRAM - p)))}
-                    for p, g in zip(where[chosen].tolist(), grams[chosen].tolist())])
-    return pa.array(out, pa.list_(ANCHOR))
+@F.arrow_udf(T.BinaryType())
+def _packed_text(texts: pa.Array) -> pa.Array:
+    return pa.array((zstandard.compress(_raw(t.as_py())) for t in texts), pa.binary())
+
+
+def _surroundings(n_groups: int):
+    """Turns documents and the anchors that others share into packed anchors by group, with the bytes around them.
+
+    Two more bytes tell how much of that lies in the document on either side.
+    """
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for doc, text, shared in zip(*batch.columns):
+                data = zstandard.decompress(text.as_py())
+                where, grams = anchors(data)
+                chosen = np.isin(grams, shared.values.to_numpy())
+                where, grams = where[chosen], grams[chosen]
+                padded = np.frombuffer(bytes(REACH) + data + bytes(REACH), np.uint8)
+                around = np.lib.stride_tricks.sliding_window_view(padded, CONTEXT)[where]
+                inside = np.minimum(REACH, np.column_stack([where, len(data) - GRAM - where])).astype(np.uint8)
+                found.append((grams % n_groups, np.full(len(where), doc.as_py()), where, np.hstack([around, inside])))
+            if found:
+                group, *columns = (np.concatenate(c) for c in zip(*found))
+                present = np.unique(group)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(present), pa.array([_pack(*(c[group == g] for c in columns)) for g in present], pa.binary())],
+                    ["group", "anchors"])
+
+    return cut_out
+
+
+def _by_document(docs: DataFrame) -> DataFrame:
+    """Documents as ``key``, their id or NO_ID, and packed text; both joins with texts shuffle this same table."""
+    return docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("key"), _packed_text("text").alias("packed"))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """Stretches to remove: doc_id and spans, an array of (start, end) in bytes that may overlap."""
-    grams = docs.filter("doc_id IS NOT NULL").select("doc_id", F.explode(_grams("text")).alias("gram"))
+    """Stretches to remove: key (doc_id) and spans, an array of (start, end) in bytes that may overlap."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    grams = (docs.filter("doc_id IS NOT NULL").select(F.coalesce("doc_id", F.lit(NO_ID)).alias("shared_by"),
+                                                      F.explode(_grams("text")).alias("gram")))
     same = Window.partitionBy("gram")
-    shared = (grams.withColumn("low", F.min("doc_id").over(same)).withColumn("high", F.max("doc_id").over(same))
-              .filter("low != high").groupBy("doc_id").agg(F.collect_list("gram").alias("grams")))
-    shared = stored(shared.withColumnRenamed("doc_id", "with_shared"), "shared-anchors")
-    n_groups = max(1, (shared.agg(F.sum(F.size("grams"))).first()[0] or 0) // GROUP_ANCHORS)
-    around = (docs.select("doc_id", "text").join(shared, F.col("doc_id") == F.col("with_shared"))
-              .select("doc_id", F.explode(_contexts("text", "grams")).alias("a")).select("doc_id", "a.*"))
-    found = (around.groupBy(F.pmod("gram", F.lit(n_groups)).alias("group"))
-             .applyInArrow(_find_covered, "doc_id long, start long, end long"))
-    return found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    shared = (grams.withColumn("low", F.min("shared_by").over(same)).withColumn("high", F.max("shared_by").over(same))
+              .filter("low != high").groupBy("shared_by").agg(F.collect_list("gram").alias("grams")))
+    texts = _by_document(docs)
+    around = (texts.join(shared, texts["key"] == shared["shared_by"]).select("key", "packed", "grams")
+              .mapInArrow(_surroundings(1 + size // GROUP_BYTES), "group long, anchors binary"))
+    found = around.groupBy("group").applyInArrow(_find_covered, "doc_id long, start long, end long")
+    return found.groupBy(F.col("doc_id").alias("repeats_in")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -254,22 +301,18 @@ KEPT_TYPE = T.StructType([T.StructField("n_bytes", T.LongType()), T.StructField(
                           T.StructField("n_spans", T.LongType()), T.StructField("kept_sha256", T.StringType())])
 
 
-def _kept(text: str | None, spans: list[tuple[int, int]]) -> tuple[bytes, list[tuple[int, int]]]:
+def _kept(data: bytes, spans: pa.Scalar) -> tuple[bytes, list[tuple[int, int]]]:
     """What is left of a text, and the stretches removed from it."""
-    data, gone = _raw(text), merged(spans)
+    gone = merged([(s["start"], s["end"]) for s in spans.as_py() or ()])
     edges = [0, *(x for span in gone for x in span), len(data)]
     return b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])), gone
 
 
-def _pairs(spans: pa.Scalar) -> list[tuple[int, int]]:
-    return [(s["start"], s["end"]) for s in spans.as_py() or ()]
-
-
 @F.arrow_udf(KEPT_TYPE)
 def _digest(texts: pa.Array, spans: pa.Array) -> pa.Array:
     out = []
     for text, found in zip(texts, spans):
-        left, gone = _kept(text.as_py(), _pairs(found))
+        left, gone = _kept(zstandard.decompress(text.as_py()), found)
         removed = sum(b - a for a, b in gone)
         out.append({"n_bytes": len(left) + removed, "n_removed": removed, "n_spans": len(gone),
                     "kept_sha256": hashlib.sha256(left).hexdigest()})
@@ -278,13 +321,7 @@ def _digest(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 @F.arrow_udf(T.BinaryType())
 def _left(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    return pa.array((_kept(t.as_py(), _pairs(s))[0] for t, s in zip(texts, spans)), pa.binary())
-
-
-def _with_spans(docs: DataFrame) -> tuple[DataFrame, str]:
-    spans, owner = fresh_name(docs, "repeated_spans"), fresh_name(docs, "repeated_in")
-    found = repeated_passages(docs).select(F.col("doc_id").alias(owner), F.col("spans").alias(spans))
-    return docs.join(found, column(docs, "doc_id") == found[owner], "left"), spans
+    return pa.array((_kept(_raw(t.as_py()), s)[0] for t, s in zip(texts, spans)), pa.binary())
 
 
 def summarise_repeats(docs: DataFrame) -> DataFrame:
@@ -296,11 +333,15 @@ def summarise_repeats(docs: DataFrame) -> DataFrame:
     stretches are those of all its rows. Other columns are ignored; an empty
     table gives an empty result.
     """
-    joined, spans = _with_spans(docs.select("doc_id", "text"))
-    return joined.select("doc_id", _digest("text", spans).alias("kept")).select("doc_id", "kept.*")
+    texts, found = _by_document(docs), repeated_passages(docs)
+    return (texts.join(found, texts["key"] == found["repeats_in"], "left")
+            .select(F.nullif(F.col("key"), F.lit(NO_ID)).alias("doc_id"), _digest("packed", "spans").alias("kept"))
+            .select("doc_id", "kept.*"))
 
 
 def without_repeats(docs: DataFrame, kept: str = "kept_bytes") -> DataFrame:
     """``docs`` and one more column: the UTF-8 bytes of text without repeated passages (see summarise_repeats)."""
-    joined, spans = _with_spans(docs)
+    spans, owner = fresh_name(docs, "repeated_spans"), fresh_name(docs, "repeats_in")
+    found = repeated_passages(docs).select(F.col("repeats_in").alias(owner), F.col("spans").alias(spans))
+    joined = docs.join(found, column(docs, "doc_id") == found[owner], "left")
     return joined.select(*[F.col(f"`{c}`") for c in docs.columns], _left(column(docs, "text"), F.col(spans)).alias(kept))

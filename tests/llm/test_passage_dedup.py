@@ -22,7 +22,7 @@ def plain_rest(texts):
 
 
 def test_matches_looking_up_every_string(spark, monkeypatch):
-    monkeypatch.setattr(p, "GROUP_ANCHORS", 50)
+    monkeypatch.setattr(p, "GROUP_BYTES", 3000)
     rng = random.Random(9)
     passages = [" ".join(rng.choices(WORDS + ["é", "ß"], k=rng.randint(8, 40))) for _ in range(12)]
     texts = [" ".join(rng.choice([rng.choice(passages)[rng.randint(0, 30):], f"new{rng.random()}", "aaaa" * 20])
