@@ -19,18 +19,32 @@ def test_order_matters(spark):
     assert usual.min() > rows[rows["doc_id"] >= 400]["mean_log_probability"].max()
 
 
+def tokens(*numbers):
+    return np.array(numbers, m.TOKEN).tobytes()
+
+
 def test_probabilities_sum_to_one_and_learning_helps():
-    network = m.WindowNetwork()
-    around, middle = m.windows([bytes([3, 9, 4, 7] * 50), b"", bytes([5])])
-    assert len(middle) == 201 and around[0].tolist() == [0, 0, 9, 4]
-    every = np.repeat(around[:1], m.TOKENS, axis=0)
-    assert np.exp(network.log_probabilities(every, np.arange(m.TOKENS))).sum() > 0.999
+    n_tokens = 70_000
+    network = m.WindowNetwork(*m.huffman_tree(np.arange(1, n_tokens + 1)))
+    around, middle = m.windows([tokens(*[3, 9, 69_999, 7] * 50), b"", tokens(5)])
+    assert len(middle) == 201 and around[0].tolist() == [0, 0, 9, 69_999]
+    every = np.repeat(around[:1], n_tokens, axis=0)
+    assert abs(np.exp(network.log_probabilities(every, np.arange(n_tokens)).astype(float)).sum() - 1) < 1e-3
     before = network.log_probabilities(around, middle).mean()
+    network.start_learning()
     for _ in range(30):
         network.learn(around, middle)
     assert network.log_probabilities(around, middle).mean() > before + 1
 
 
+def test_all_words_differ_and_the_vocabulary_grows(spark):
+    # Words made up for the test: all end alike, and half of them are frequent.
+    often, rare = ([f"{kind}{i}xx" for i in range(500)] for kind in ("often", "rare"))
+    vocabulary, _ = m.learn_vocabulary(documents(spark, [" ".join(often)] * 5 + [" ".join(rare)]))
+    assert set(vocabulary) == {w.encode() for w in often}
+    assert len({vocabulary.tokens(w)[0] for w in often + rare + ["unseenxx"]}) == 1001
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     rows = m.score_texts(docs).collect()
