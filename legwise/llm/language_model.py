@@ -10,7 +10,7 @@ with the corpus. Tokens are the leaves of a Huffman tree, and a probability is a
 product of choices on the way to the leaf: it costs a few steps however many
 tokens there are, and all probabilities sum to one.
 
-The network is trained where the texts are:
+The network is trained where the texts are, at every token of every document:
 each task improves a copy on its own documents, and the copies are averaged.
 """
 
@@ -38,7 +38,6 @@ SIDE = 2  # tokens seen on each side
 HIDDEN = 32
 WIDTH = HIDDEN + 1  # the last hidden value is always 1
 ROUNDS = 2
-TRAIN_EVERY = 8
 BATCH = 512
 RATE = 0.05
 CHUNK = 4096
@@ -235,7 +234,7 @@ def _train(tokens: DataFrame, network: WindowNetwork, number: int) -> None:
         random = np.random.default_rng(number)
         for batch in batches:
             around, middle = windows([t.as_py() for t in batch.column(0)])
-            order = random.permutation(np.arange(random.integers(TRAIN_EVERY), len(middle), TRAIN_EVERY))
+            order = random.permutation(len(middle))
             for i in range(0, len(order), BATCH):
                 network.learn(around[order[i:i + BATCH]], middle[order[i:i + BATCH]])
         for block in range(0, len(start), BLOCK):

@@ -45,6 +45,20 @@ def test_all_words_differ_and_the_vocabulary_grows(spark):
     assert len({vocabulary.tokens(w)[0] for w in often + rare + ["unseenxx"]}) == 1001
 
 
+def test_every_token_of_every_document_is_learnt_from(spark, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+    learn = m.WindowNetwork.learn
+
+    class Counting(m.WindowNetwork):
+        def learn(self, around, middle):
+            seen.add(len(middle))
+            learn(self, around, middle)
+
+    monkeypatch.setattr(m, "WindowNetwork", Counting)
+    rows = m.score_texts(documents(spark, [w for w in WORDS for _ in range(3)])).collect()
+    assert seen.value == m.ROUNDS * sum(r.n_tokens for r in rows)
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     rows = m.score_texts(docs).collect()
