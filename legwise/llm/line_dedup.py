@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 from legwise.llm.texts import column, fresh_name, stored
 from legwise.session import broadcast_if_small
 
-# Shorter lines are too common to tell a copy from chance.
+# In shorter lines, one other word makes another line; they only go if they are equal.
 MIN_WORDS = 6
 
+# Lines of nothing else are blank: they part paragraphs and always stay.
+BLANKS = " \t\r\f\v"
+
 NOT_CUT = -1
 
 
@@ -35,23 +38,27 @@ def _doc_key(doc_id: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Place, content and number of words of every line that is long enough."""
+    """Place, content and number of words of every line that is not blank."""
     trimmed = F.trim("line")
     return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
             .select(_place("line_no").alias("place"), trimmed.alias("line"),
                     (F.length(trimmed) - F.length(F.replace(trimmed, F.lit(" "), F.lit(""))) + 1).alias("n_words"))
-            .filter(F.col("n_words") >= MIN_WORDS)
+            .filter(F.btrim("line", F.lit(BLANKS)) != "")
             .withColumn("line_id", F.xxhash64("line")))
 
 
 def _halves() -> Column:
-    """Hash values of the first and last half of a line, also as a line with one word less would have them."""
+    """Hash values of the first and last half of a line, also as a line with one word less would have them.
+
+    Null for lines that are too short for near matches.
+    """
     def half(n: Column) -> list[Column]:
         return [F.xxhash64(F.call_function("substring_index", F.col("line"), F.lit(" "), n * sign), n, F.lit(sign))
                 for sign in (1, -1)]
 
     words = F.col("n_words")
-    return F.array_distinct(F.array(*half(F.floor(words / 2).cast("int")), *half(F.floor((words - 1) / 2).cast("int"))))
+    halves = F.array(*half(F.floor(words / 2).cast("int")), *half(F.floor((words - 1) / 2).cast("int")))
+    return F.when(words >= MIN_WORDS, F.array_distinct(halves))
 
 
 def _with_shared_half(lines: DataFrame) -> DataFrame:
@@ -139,9 +146,9 @@ def without_repeated_lines(docs: DataFrame, n_lines: str = "n_lines", n_removed:
     """``docs`` with repeated lines taken out of text, and two more columns: lines before, and lines removed.
 
     A line goes if an earlier one (by doc_id, then by line) has the same words
-    or differs by one word that is added, missing or another. Lines are judged
-    on the input. Words lie between single spaces, outer spaces do not count,
-    and lines of fewer than MIN_WORDS words always stay. Null texts stay null
+    or, if both have MIN_WORDS words or more, differs by one word that is added,
+    missing or another. Lines are judged on the input. Words lie between single
+    spaces, outer spaces do not count, and blank lines always stay. Null texts stay null
     and have no lines. Rows that repeat a doc_id count as one document, as do
     those without doc_id, which come last. An empty table gives an empty result.
     """

@@ -20,10 +20,9 @@ def plain_dedup(texts):
         kept = []
         for line in text.split("\n"):
             words = line.strip(" ").split(" ")
-            if len(words) < d.MIN_WORDS or not any(one_word_apart(words, s) for s in seen):
+            if not any(words == s or min(len(words), len(s)) >= d.MIN_WORDS and one_word_apart(words, s) for s in seen):
                 kept.append(line)
-            if len(words) >= d.MIN_WORDS:
-                seen.append(words)
+            seen.append(words)
         out.append("\n".join(kept))
     return out
 
@@ -46,6 +45,12 @@ def test_matches_comparing_all_lines(spark):
     assert sum(r.n_removed for r in got.values()) > 50
 
 
+def test_short_lines_go_if_equal_and_blank_ones_stay(spark):
+    texts = ["All rights reserved.\n\none two", "one three\n\n\r\n All rights reserved.\n\r\none two"]
+    got = d.without_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in got] == [texts[0], "one three\n\n\r\n\r"]
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     rows = d.without_repeated_lines(docs)
