@@ -12,7 +12,8 @@ a multikey sort, eight bytes at a time, down to a shallow depth, then blind
 tries for the groups that still hold different suffixes with a long common
 beginning.
 
-Texts and the bytes around anchors are compressed before they are shuffled.
+Texts are compressed before they are shuffled. The bytes around an anchor are
+sorted once, however many documents share them.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from legwise.llm.texts import column, fresh_name
+from legwise.llm.texts import column, fresh_name, stored
 
 WINDOW = 50
 GRAM = 24
@@ -190,43 +191,22 @@ def covered(contexts: np.ndarray, before: np.ndarray, behind: np.ndarray,
 
 
 def _find_covered(rows: pa.Table) -> pa.Table:
-    """Removed stretches around the anchors of one group; equal contexts are worked on once per earliest document."""
-    parts = [_unpack(payload) for payload in rows["anchors"].to_pylist()]
-    doc, position, contexts = (np.concatenate(p) for p in zip(*parts))
-    n = len(doc)
-    order = np.argsort(doc, kind="stable")
-    _, first, kind = np.unique(np.ascontiguousarray(contexts[order]).view(f"V{CONTEXT + 2}").ravel(), return_index=True,
-                               return_inverse=True)
-    chosen = order[first]
-    bounds = contexts[chosen, CONTEXT:].astype(np.int64)
-    left, right = covered(contexts[chosen, :CONTEXT], bounds[:, 0], bounds[:, 1], doc[chosen])
+    """Removed stretches around the anchors of one group of distinct contexts."""
+    contexts = np.frombuffer(b"".join(rows["context"].to_pylist()), np.uint8).reshape(-1, CONTEXT + 2)
+    before, behind = contexts[:, CONTEXT:].astype(np.int64).T
+    left, right = covered(contexts[:, :CONTEXT], before, behind, rows["first"].to_numpy())
     # A later document with the same context has all of it from the earliest one.
-    later = np.empty(n, bool)
-    later[order] = doc[order] > doc[chosen][kind]
-    own = np.empty(n, np.int64)
-    own[order] = kind
-    bounds, left, right = bounds[own], left[own], right[own]
-    whole = later & (bounds.sum(axis=1) >= REACH)
-    left, right = np.where(whole, bounds[:, 0], left), np.where(whole, GRAM + bounds[:, 1], right)
-    found = right > 0
-    return pa.table({"doc_id": doc[found], "start": (position - left)[found], "end": (position + right)[found]})
+    whole = before + behind >= REACH
+    later_left, later_right = np.where(whole, before, left), np.where(whole, GRAM + behind, right)
+    found = later_right > 0
+    return pa.table({"context": rows["context"], "first": rows["first"], "left": left, "right": right,
+                     "later_left": later_left, "later_right": later_right}).filter(pa.array(found))
 
 
 def _raw(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
-def _pack(doc: np.ndarray, position: np.ndarray, contexts: np.ndarray) -> bytes:
-    return zstandard.compress(b"".join(x.tobytes() for x in (np.array([len(doc)]), doc, position, contexts)))
-
-
-def _unpack(payload: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    data = zstandard.decompress(payload)
-    n = int(np.frombuffer(data, np.int64, 1)[0])
-    doc, position = np.frombuffer(data, np.int64, 2 * n, 8).reshape(2, n)
-    return doc, position, np.frombuffer(data, np.uint8, offset=8 + 16 * n).reshape(n, CONTEXT + 2)
-
-
 @F.arrow_udf(T.ArrayType(T.LongType()))
 def _grams(texts: pa.Array) -> pa.Array:
     return pa.array((np.unique(anchors(_raw(t.as_py()))[1]) for t in texts), pa.list_(pa.int64()))
@@ -237,31 +217,33 @@ def _packed_text(texts: pa.Array) -> pa.Array:
     return pa.array((zstandard.compress(_raw(t.as_py())) for t in texts), pa.binary())
 
 
-def _surroundings(n_groups: int):
-    """Turns documents and the anchors that others share into packed anchors by group, with the bytes around them.
+def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turns documents and the anchors that others share into a row per anchor, with the bytes around it.
 
     Two more bytes tell how much of that lies in the document on either side.
     """
-    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for doc, text, shared in zip(*batch.columns):
-                data = zstandard.decompress(text.as_py())
-                where, grams = anchors(data)
-                chosen = np.isin(grams, shared.values.to_numpy())
-                where, grams = where[chosen], grams[chosen]
-                padded = np.frombuffer(bytes(REACH) + data + bytes(REACH), np.uint8)
-                around = np.lib.stride_tricks.sliding_window_view(padded, CONTEXT)[where]
-                inside = np.minimum(REACH, np.column_stack([where, len(data) - GRAM - where])).astype(np.uint8)
-                found.append((grams % n_groups, np.full(len(where), doc.as_py()), where, np.hstack([around, inside])))
-            if found:
-                group, *columns = (np.concatenate(c) for c in zip(*found))
-                present = np.unique(group)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(present), pa.array([_pack(*(c[group == g] for c in columns)) for g in present], pa.binary())],
-                    ["group", "anchors"])
-
-    return cut_out
+    for batch in batches:
+        for doc, text, shared in zip(*batch.columns):
+            data = zstandard.decompress(text.as_py())
+            where, grams = anchors(data)
+            chosen = np.isin(grams, shared.values.to_numpy())
+            where = where[chosen]
+            if not len(where):
+                continue
+            padded = np.frombuffer(bytes(REACH) + data + bytes(REACH), np.uint8)
+            around = np.lib.stride_tricks.sliding_window_view(padded, CONTEXT)[where]
+            inside = np.minimum(REACH, np.column_stack([where, len(data) - GRAM - where])).astype(np.uint8)
+            contexts = pa.FixedSizeBinaryArray.from_buffers(pa.binary(CONTEXT + 2), len(where),
+                                                            [None, pa.py_buffer(np.hstack([around, inside]).tobytes())])
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(where), doc.as_py())), pa.array(where), contexts.cast(pa.binary())],
+                                             ["doc_id", "position", "context"])
+
+
+def distinct_contexts(around: DataFrame, n_groups: int) -> DataFrame:
+    """Each context once, with its earliest document, however many documents share it."""
+    anchor = F.substring("context", REACH + 1, GRAM)
+    return (around.groupBy("context").agg(F.min("doc_id").alias("first"))
+            .select(F.pmod(F.xxhash64(anchor), F.lit(n_groups)).alias("group"), "context", "first"))
 
 
 def _by_document(docs: DataFrame) -> DataFrame:
@@ -278,9 +260,21 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     shared = (grams.withColumn("low", F.min("shared_by").over(same)).withColumn("high", F.max("shared_by").over(same))
               .filter("low != high").groupBy("shared_by").agg(F.collect_list("gram").alias("grams")))
     texts = _by_document(docs)
-    around = (texts.join(shared, texts["key"] == shared["shared_by"]).select("key", "packed", "grams")
-              .mapInArrow(_surroundings(1 + size // GROUP_BYTES), "group long, anchors binary"))
-    found = around.groupBy("group").applyInArrow(_find_covered, "doc_id long, start long, end long")
+    around = stored(texts.join(shared, texts["key"] == shared["shared_by"]).select("key", "packed", "grams")
+                    .mapInArrow(_surroundings, "doc_id long, position long, context binary"), "anchors")
+    fates = (distinct_contexts(around, 1 + size // GROUP_BYTES).groupBy("group")
+             .applyInArrow(_find_covered, "context binary, first long, left long, right long, "
+                                          "later_left long, later_right long"))
+    later = F.col("doc_id") > F.col("first")
+    # Two hash values stand for a context here, which is a fifth of its size.
+    short = [F.xxhash64("context").alias("a"), F.xxhash64(F.lit(1), "context").alias("b")]
+    found = (around.select("doc_id", "position", *short)
+             .join(fates.select("first", "left", "right", "later_left", "later_right", *short), ["a", "b"])
+             .select("doc_id", "position", F.when(later, F.col("later_left")).otherwise(F.col("left")).alias("left"),
+                     F.when(later, F.col("later_right")).otherwise(F.col("right")).alias("right"))
+             .filter("right > 0")
+             .select("doc_id", (F.col("position") - F.col("left")).alias("start"),
+                     (F.col("position") + F.col("right")).alias("end")))
     return found.groupBy(F.col("doc_id").alias("repeats_in")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 

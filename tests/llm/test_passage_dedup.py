@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from legwise.llm import passage_dedup as p
 
@@ -47,6 +48,16 @@ def test_suffix_ranks_match_sorting():
     assert len(set(ranks.tolist())) == len(set(strings))
 
 
+def test_a_passage_of_many_documents_is_sorted_once(spark):
+    text = " ".join(WORDS)
+    where, grams = p.anchors(text.encode())
+    docs = documents(spark, [text] * 300).selectExpr("doc_id AS key", "text").withColumn("packed", p._packed_text("text"))
+    shared = docs.select("key", "packed", F.array(*map(F.lit, grams.tolist())).alias("grams"))
+    around = shared.mapInArrow(p._surroundings, "doc_id long, position long, context binary")
+    rows = p.distinct_contexts(around, 1).collect()
+    assert around.count() == 300 * len(where) and len(rows) == len(where) and {r.first for r in rows} == {0}
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     rows = p.summarise_repeats(docs).collect()
