@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from legwise.operators import attribution, equity, excursion, explore, restatement, risk, volatility
 from legwise.operators.bars import (
@@ -27,6 +28,7 @@ from legwise.plans.walk_forward import walk_forward as _walk_forward
 from legwise.session import cut_lineage, new_output_dir
 from legwise.sources import clean_store, warehouse
 from legwise.sources.tables import MarketTables, read_market, read_table
+from legwise.streaming import accounts, daily_results, ingest
 
 LEG_KEY = ["book_id", "scenario_id", "trade_date", "option_type"]
 
@@ -83,6 +85,35 @@ def refresh_clean_bars(spark: SparkSession, data_dir: str, entry_time: str = DEF
     return clean_store.refresh_clean_bars(spark, raw, books, files, store, entry_time, exit_time, force)
 
 
+def _finish(query: StreamingQuery) -> None:
+    """Wait for a stream that ends by itself; its error, if any, is raised here."""
+    query.awaitTermination()
+
+
+def _deliveries(data_dir: str) -> str:
+    """The option bars as a stream reads them: a pattern, since the table may be one file or a folder of them."""
+    return f"{data_dir.rstrip('/')}/option_bars.parquet*"
+
+
+def stream_ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the option bars as a stream and account for every delivered row, per source file."""
+    root = new_output_dir(spark, "stream-ingest")
+    store = clean_store.CleanStore(f"{root}/store")
+    _finish(ingest.start_option_bar_ingest(spark, _deliveries(data_dir), read_table(spark, data_dir, "books"), store,
+                                           f"{root}/progress", available_now=True))
+    return accounts.ingest_manifest(spark, store)
+
+
+def stream_daily_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily results of every run, kept by a stream that rebuilds only days with new option bars."""
+    root = new_output_dir(spark, "stream-results")
+    store = daily_results.ResultStore(f"{root}/store")
+    scenarios = read_table(spark, data_dir, "scenarios")
+    _finish(daily_results.start_daily_results(spark, _deliveries(data_dir), read_table(spark, data_dir, "books"),
+                                              scenarios, store, f"{root}/progress", available_now=True))
+    return daily_results.daily_results(spark, store, scenarios)
+
+
 def conform_option_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.conform_option_bars(
         clean_option_bars(read_table(spark, data_dir, "option_bars"), read_table(spark, data_dir, "books")))

@@ -2,6 +2,7 @@
 
 from legwise.plans import ledger_sql, performance_sql
 from legwise.sources import sources_sql
+from legwise.streaming import streaming_sql
 
 ORACLE_SQL: dict[str, str] = {
     "select_strikes": ledger_sql.SELECT_STRIKES_SQL,
@@ -74,4 +75,6 @@ ORACLE_SQL: dict[str, str] = {
     "refresh_clean_bars": sources_sql.REFRESH_CLEAN_BARS_SQL,
     "restore_ledger": sources_sql.RESTORE_LEDGER_SQL,
     "table_counts": sources_sql.TABLE_COUNTS_SQL,
+    "stream_daily_results": streaming_sql.STREAM_DAILY_RESULTS_SQL,
+    "stream_ingest_manifest": streaming_sql.STREAM_INGEST_MANIFEST_SQL,
 }

@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,6 +94,7 @@ def rows_at_most(counts: dict[str, int], max_rows: int = BROADCAST_ROW_LIMIT) ->
 
 # Intermediate tables written by this process, for remove_intermediates().
 _intermediates: list[str] = []
+_written: ContextVar[list[str]] = ContextVar("written", default=_intermediates)
 
 
 def write_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -101,7 +105,7 @@ def write_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     also give the planner the table's real size.
     """
     path = new_output_dir(spark, name)
-    _intermediates.append(path)
+    _written.get().append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*[f"`{c}`" for c in df.columns])
 
@@ -115,3 +119,16 @@ def remove_intermediates(spark: SparkSession) -> None:
     """Delete the intermediate tables written so far; results that still read them must be stored before."""
     while _intermediates:
         delete_path(spark, _intermediates.pop())
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the intermediate tables written inside the block when it ends, as a job that runs for ever must."""
+    own: list[str] = []
+    before = _written.set(own)
+    try:
+        yield
+    finally:
+        _written.reset(before)
+        for path in own:
+            delete_path(spark, path)

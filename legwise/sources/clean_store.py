@@ -3,7 +3,9 @@
 Layout: ``<store>/option_bars`` and ``<store>/quarantine`` (rejected raw rows
 with their reason) partitioned by ``trade_date``, each row with the file it came
 from; ``<store>/spot_bars`` partitioned by ``trade_date``; ``<store>/manifest``
-records, per source file, when it was built and with which session bounds.
+records, per source file, when it was built and with which session bounds. A
+store fed by a stream (:mod:`legwise.streaming.ingest`) has ``off_session_bars``
+and ``accounts`` in place of the manifest, both by ``trade_date`` too.
 
 When source files change, the dates they touch, before or now, are built again
 from all files and replaced with dynamic partition overwrite; other dates are
@@ -19,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +32,7 @@ from legwise.operators.bars import (
 )
 from legwise.schemas import CLEAN_OPTION_BARS
 from legwise.session import cut_lineage
+from legwise.sources.paths import path_exists
 
 REBUILD = "rebuild"
 REUSE = "reuse"
@@ -54,6 +58,14 @@ class CleanStore:
     def manifest(self) -> str:
         return f"{self.root}/manifest"
 
+    @property
+    def off_session_bars(self) -> str:
+        return f"{self.root}/off_session_bars"
+
+    @property
+    def accounts(self) -> str:
+        return f"{self.root}/accounts"
+
 
 def write_dates(rows: DataFrame, path: str, order: Sequence[str], dates: DataFrame | None = None) -> None:
     """Write ``rows`` by trade_date: the whole table, or just ``dates``, each of which is replaced."""
@@ -163,8 +175,23 @@ def refresh_clean_bars(spark: SparkSession, raw: DataFrame, books: DataFrame, ba
 
 
 def read_manifest(spark: SparkSession, store: CleanStore) -> DataFrame:
-    """Per source file of the store: when it was built, from which file version and with which session."""
-    return spark.read.parquet(store.manifest)
+    """Per source file of the store: when it was built, from which file version and with which session.
+
+    The rows of a streamed store come from its accounts; a stream knows no file versions.
+    """
+    if not path_exists(spark, store.accounts):
+        return spark.read.parquet(store.manifest)
+    return spark.read.parquet(store.accounts).where("file_id IS NOT NULL").groupBy("file_id", "book_id").agg(
+        F.lit(None).cast("string").alias("file_path"), F.lit(None).cast("timestamp_ntz").alias("modified_at"),
+        F.sum(F.col("delivered_before") + F.col("delivered_now")).alias("raw_rows"),
+        F.max("cached_at").alias("cached_at"), F.max("cached_entry_time").alias("cached_entry_time"),
+        F.min("cached_exit_time").alias("cached_exit_time"))
+
+
+def bars_of_dates(spark: SparkSession, path: str, dates: Sequence[date]) -> DataFrame:
+    """Stored bars of a few dates; the folders of other dates are not read."""
+    return (spark.read.schema(CLEAN_OPTION_BARS).parquet(path)
+            .where(F.col("trade_date").isin(list(dates)) & F.col("ticker").isNotNull()))
 
 
 def file_state(bar_files: DataFrame, manifest: DataFrame) -> DataFrame:

@@ -13,17 +13,22 @@ batch ingest of all delivered rows would produce:
   highest ``ingest_seq`` wins.
 
 Merge plan per micro-batch: the batch is cleaned, the stored bars of the
-dates it touches are read back (partition filters on the
-store), both are de-duplicated together, the result is stored in the
-session's work folder, and the touched partitions are replaced
-with dynamic partition overwrite. Untouched partitions are never read or
-rewritten, so the cost of a batch grows with its own days, not with the
-store. Re-running a batch after a failure gives the same store (the merge
-is idempotent and the quarantine folder of a batch is overwritten).
+dates it touches are read back (partition filters on the store), both are
+de-duplicated together, the result is stored in the session's work folder, and
+the touched partitions are replaced with dynamic partition overwrite. Untouched
+partitions are never read or rewritten, so the cost of a batch grows with its
+own days, not with the store. Bars outside the session are kept in a table of
+their own, which shows whether a later copy supersedes one; the fate of every
+delivered row is accounted for (:mod:`legwise.streaming.accounts`). Re-running
+a batch after a failure gives the same store (the merge is idempotent and the
+quarantine folder of a batch is overwritten). A store and the stream's progress
+folder belong together: one without the other would count rows twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,52 +36,76 @@ from pyspark.sql.streaming import StreamingQuery
 from legwise.operators.bars import (
     BAR_KEY, DEFAULT_ENTRY_TIME, DEFAULT_EXIT_TIME, clean_option_bars, quarantine_option_bars,
 )
-from legwise.schemas import CLEAN_OPTION_BARS, INPUT_SCHEMAS
-from legwise.session import cut_lineage
-from legwise.sources.clean_store import CleanStore, write_dates
+from legwise.schemas import INPUT_SCHEMAS
+from legwise.session import cut_lineage, scratch_tables
+from legwise.sources.clean_store import CleanStore, bars_of_dates, write_dates
 from legwise.sources.paths import path_exists
+from legwise.streaming.accounts import update_accounts
+
 
 def delivered_option_bars(spark: SparkSession, delivery_path: str, max_files_per_trigger: int = 16) -> DataFrame:
-    """A stream of raw option bars from the Parquet files appearing under ``delivery_path``."""
+    """A stream of raw option bars from the Parquet files appearing under ``delivery_path``, a folder or a pattern."""
     return (spark.readStream.schema(INPUT_SCHEMAS["option_bars"])
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(delivery_path))
 
 
 def merge_batch(batch: DataFrame, batch_id: int, books: DataFrame, store: CleanStore,
-                session: tuple[str, str] = (DEFAULT_ENTRY_TIME, DEFAULT_EXIT_TIME)) -> None:
-    """Merge one micro-batch of raw bars into the clean store (see the module notes)."""
+                session: tuple[str, str] = (DEFAULT_ENTRY_TIME, DEFAULT_EXIT_TIME)) -> DataFrame:
+    """Merge one micro-batch of raw bars into the clean store (see the module notes).
+
+    Returns the batch's rows, stored.
+    """
     spark = batch.sparkSession
-    # The batch is read twice (quarantine and clean bars), so it is cut once.
+    # The batch is read several times (quarantine, clean bars, accounts), so it is cut once.
     raw = cut_lineage(batch)
     (quarantine_option_bars(raw, books).withColumn("batch_id", F.lit(batch_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(store.quarantine))
-    bars = clean_option_bars(raw, books, session, extra=["file_id"])
-    dates = cut_lineage(bars.select("trade_date").distinct())
-    if path_exists(spark, store.option_bars):
-        stored = spark.read.schema(CLEAN_OPTION_BARS).parquet(store.option_bars)
-        bars = bars.unionByName(stored.join(dates, "trade_date", "left_semi"))
+    days = cut_lineage(raw.select("trade_date").distinct())
+    dates = [r["trade_date"] for r in days.collect()]
+    if not dates:
+        return raw
+    bars = clean_option_bars(raw, books, session=None, extra=["file_id"])
+    for path in (store.option_bars, store.off_session_bars):
+        if path_exists(spark, path):
+            bars = bars.unionByName(bars_of_dates(spark, path, dates))
     latest_first = Window.partitionBy(*BAR_KEY).orderBy(F.col("ingest_seq").desc())
-    merged = (bars.withColumn("_copy", F.row_number().over(latest_first))
-              .where(F.col("_copy") == 1).drop("_copy"))
     # Materialised before the overwrite so that the stored rows it was read
     # from are not replaced while still being read.
-    write_dates(cut_lineage(merged), store.option_bars, ["book_id", "ticker", "bar_time"], dates)
+    merged = cut_lineage(bars.withColumn("_copy", F.row_number().over(latest_first))
+                         .where(F.col("_copy") == 1).drop("_copy"))
+    in_session = F.col("bar_time").between(*session)
+    order = ["book_id", "ticker", "bar_time"]
+    write_dates(merged.where(in_session), store.option_bars, order, days)
+    write_dates(merged.where(~in_session), store.off_session_bars, order, days)
+    update_accounts(raw, batch_id, merged, in_session, books, store, session, days, dates)
+    return raw
 
 
 def start_option_bar_ingest(spark: SparkSession, delivery_path: str, books: DataFrame, store: CleanStore,
                             progress_path: str, available_now: bool = False,
                             session: tuple[str, str] = (DEFAULT_ENTRY_TIME, DEFAULT_EXIT_TIME),
-                            max_files_per_trigger: int = 16) -> StreamingQuery:
+                            max_files_per_trigger: int = 16,
+                            then: Callable[[DataFrame], None] | None = None) -> StreamingQuery:
     """Start the ingest stream; ``progress_path`` keeps which files were merged.
 
+    ``then`` is called with the rows of each batch once they are in the store.
+    It runs again with the same rows if it, or the session, fails.
+
     With ``available_now`` the query merges every file present, in batches,
     and stops; otherwise it keeps watching the delivery folder.
     """
     books = cut_lineage(books)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        with scratch_tables(spark):
+            rows = merge_batch(batch, batch_id, books, store, session)
+            if then is not None:
+                then(rows)
+
     writer = (delivered_option_bars(spark, delivery_path, max_files_per_trigger).writeStream
-              .foreachBatch(lambda df, bid: merge_batch(df, bid, books, store, session))
+              .foreachBatch(merge)
               .option("checkpointLocation", progress_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
