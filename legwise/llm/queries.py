@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwise.llm import (compression_classifier, language_model, line_dedup, mixing, packing,
-                         passage_dedup, quality_rules, secret_scan, similar_documents, vector_search)
+                         passage_dedup, phrases, quality_rules, secret_scan, similar_documents, vector_search,
+                         web_archive)
 from legwise.llm.texts import read_corpus_table
+from legwise.session import new_output_dir
 
 # A text counts as good from this score on.
 GOOD_SCORE = 0.3
@@ -83,3 +85,16 @@ def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages that an earlier one has too."""
     return passage_dedup.summarise_repeats(read_corpus_table(spark, data_dir, "documents"))
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 tightest phrases of each language."""
+    return phrases.find_collocations(read_corpus_table(spark, data_dir, "documents"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written as WARC records, then looked up by their URLs and read back."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    archive = web_archive.write_archive(pages, new_output_dir(spark, "web-archive"))
+    return web_archive.read_captures(archive, pages.select("url").distinct()).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
