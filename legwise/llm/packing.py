@@ -11,6 +11,7 @@ number among the pieces of that length.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
@@ -31,6 +32,7 @@ from legwise.llm.texts import stored
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+VOCABULARY_FILE = "byte_bpe_50k.json"
 
 # The vocabulary's own way of cutting texts into pieces that are tokenised alone.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -46,13 +48,19 @@ CACHED_PIECES = 400_000
 class Tokenizer(dict):
     """Token ids of texts as little-endian unsigned 32-bit numbers; remembers the ids of frequent words.
 
-    Strings that look like special tokens are ordinary text.
+    Where a text holds one of the tokens added to the vocabulary, such as an
+    end-of-text mark, it gets that token's id and the texts around it are
+    tokenised on their own.
     """
 
     def __init__(self, folder: str):
         super().__init__()
         with open(os.path.join(folder, RANKS_FILE), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        with open(os.path.join(folder, VOCABULARY_FILE), encoding="utf-8") as file:
+            added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+        self.added = {text: np.array([i], dtype="<u4").tobytes() for text, i in added.items()}
+        self.at_added = re.compile(f"({'|'.join(map(re.escape, added)) or '(?!)'})")
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def __missing__(self, piece: str) -> bytes:
@@ -65,6 +73,9 @@ class Tokenizer(dict):
         return np.array(self.encoding.encode_ordinary(text), dtype="<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
+        return b"".join(self.added.get(part) or self._encode_plain(part) for part in self.at_added.split(text))
+
+    def _encode_plain(self, text: str) -> bytes:
         if UNUSUAL.search(text):
             return self._ids(text)
         return b"".join(map(self.__getitem__, FAST_SPLIT.findall(text)))

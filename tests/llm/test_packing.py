@@ -13,7 +13,6 @@ from .tables import WORDS, documents, odd_documents
 
 def check_cover(docs, size):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     pieces = packing.pack_documents(docs, size=size).toPandas()
     want = []
     for row in docs.select("doc_id", "text").collect():
@@ -32,6 +31,7 @@ def check_cover(docs, size):
 
 def test_documents_are_covered_exactly(spark):
     texts = [" ".join(WORDS[:n % 17] * (n % 5)) for n in range(200)]
+    texts += ["a <|endoftext|> b", "<|endoftext|>", " <|endoftext|><|endoftext|>é \n", "<|endoftext"]
     used, least = check_cover(documents(spark, texts), 64)
     assert used <= least + 2
 
