@@ -20,6 +20,12 @@ def minute_key(hms) -> Column:
     return F.substring(_col(hms), 1, 5)
 
 
+def minute_of_day(hm) -> Column:
+    """``HH:MM``, or a longer time that starts so, as minutes since midnight."""
+    c = _col(hm)
+    return F.substring(c, 1, 2).try_cast("int") * 60 + F.substring(c, 4, 2).try_cast("int")
+
+
 def seconds_of_day(hms) -> Column:
     """``HH:MM:SS`` as an int, so time minima aggregate in a hash table."""
     c = _col(hms)

@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from legwise.operators import attribution, equity, excursion, explore, restatement, risk, volatility
+from legwise.operators import (
+    attribution, confidence, equity, excursion, explore, gaps, restatement, risk, stops, volatility,
+)
 from legwise.operators.bars import (
     DEFAULT_ENTRY_TIME, DEFAULT_EXIT_TIME, clean_option_bars, clean_spot_bars, quarantine_option_bars,
 )
 from legwise.operators.benchmark import benchmark_nav as _benchmark_nav
 from legwise.operators.valuation import RUN_KEY
-from legwise.plans import backtest, performance, restored, sweep
+from legwise.plans import backtest, overfitting, performance, portfolio, restored, sweep, trading_costs
 from legwise.plans.ledger import LedgerParts, SessionSpan, build_ledger, check_store_covers, session_span
 from legwise.plans.walk_forward import walk_forward as _walk_forward
 from legwise.session import cut_lineage, new_output_dir
@@ -186,6 +188,13 @@ def implied_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
                                          clean_spot_bars(read_table(spark, data_dir, "spot_bars")), books)
 
 
+def volatility_smile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each book's volatility smile minute by minute."""
+    t = read_market(spark, data_dir)
+    return volatility.volatility_smile(volatility.with_volatility(
+        clean_option_bars(t.option_bars, t.books), clean_spot_bars(t.spot_bars), t.books))
+
+
 # --- the ledger and its steps -----------------------------------------------------------------
 
 
@@ -293,6 +302,25 @@ def intraday_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     return excursion.intraday_extremes(p.values, p.paths)
 
 
+def trailing_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every leg with a stop that follows the premium down, next to the fixed stop."""
+    t, p = _parts(spark, data_dir)
+    return stops.trailing_stop(cut_lineage(p.exits), p.paths, t.books, p.span.books_small)
+
+
+def stop_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What holding on would have earned for each stopped leg, and how far the index had moved."""
+    t, p = _parts(spark, data_dir)
+    return stops.stop_review(cut_lineage(p.exits), clean_spot_bars(t.spot_bars), t.books, p.span.books_small)
+
+
+def data_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes without a bar of a held contract, told apart by whether all bars arrived."""
+    t, p = _parts(spark, data_dir)
+    accepted = clean_option_bars(t.option_bars, t.books, session=None, books_small=p.span.books_small)
+    return gaps.data_gaps(p.exits, p.paths, accepted, read_table(spark, data_dir, "bar_deliveries"))
+
+
 # --- daily series and run figures ---------------------------------------------------------------
 
 
@@ -395,6 +423,18 @@ def equity_head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.equity_head_tail(performance.equity_curve(_analysis(spark, data_dir)[1]), n=10)
 
 
+def run_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total P&L and worst drawdown of each run with the limits that luck alone explains."""
+    a = _analysis(spark, data_dir)[1]
+    return confidence.run_confidence(a.series, a.extent)
+
+
+def portfolio_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scenario on all books from one account: daily results and the most money tied up."""
+    _, p = _parts(spark, data_dir)
+    return portfolio.portfolio_results(cut_lineage(p.values), p.paths)
+
+
 # --- attribution and benchmark ----------------------------------------------------------------------
 
 
@@ -496,12 +536,30 @@ def stop_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweep.stop_sensitivity(build_ledger(_grid(spark, data_dir)).exits)
 
 
+def slippage_sensitivity(spark: SparkSession, data_dir: str, rates: Sequence[float] = ()) -> DataFrame:
+    """The result of every run at each slippage rate (by default from none to 2%)."""
+    t, p = _parts(spark, data_dir)
+    return trading_costs.slippage_sensitivity(cut_lineage(p.exits), t.books, rates, p.span.books_small)
+
+
+def capacity_curve(spark: SparkSession, data_dir: str, lots: Sequence[int] = ()) -> DataFrame:
+    """How many lots each run could trade before its orders outgrow the market."""
+    t, p = _parts(spark, data_dir)
+    return trading_costs.capacity_curve(p.exits, t.option_bars, t.books, lots, p.span.books_small)
+
+
 def walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's parameter set chosen from earlier results, and what it earned."""
     t, a, _ = _analysis(spark, data_dir)
     return _walk_forward(a.daily, t.scenarios)
 
 
+def sweep_overfitting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per book, how often the best parameter set of some days disappoints on the other days."""
+    t, a, _ = _analysis(spark, data_dir)
+    return overfitting.sweep_overfitting(a.daily, t.scenarios)
+
+
 def _statistics(spark: SparkSession, data_dir: str) -> tuple[performance.Analysis, dict[str, DataFrame]]:
     t, a, span = _analysis(spark, data_dir)
     return a, performance.performance_tables(a, clean_spot_bars(t.spot_bars), t.scenarios, span.entry_minutes, a.legs,

@@ -15,6 +15,8 @@ multipliers adds legs, not copies of price paths.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +30,9 @@ def with_stop_price(legs: DataFrame) -> DataFrame:
     return legs.withColumn("stop_price", F.col("entry_price") * F.col("sl_multiplier"))
 
 
-def price_paths(bars: DataFrame) -> DataFrame:
-    """One row per contract-day with ``path``, its clean bars (time, high, close) in time order."""
-    bar = F.struct("bar_time", "high", "close")
+def price_paths(bars: DataFrame, prices: Sequence[str] = ("high", "close")) -> DataFrame:
+    """One row per contract-day with ``path``, its clean bars (bar_time and ``prices``) in time order."""
+    bar = F.struct("bar_time", *prices)
     return bars.groupBy(*CONTRACT_DAY).agg(F.sort_array(F.collect_list(bar)).alias("path"))
 
 
@@ -41,7 +43,9 @@ def first_breach(stop_price: Column) -> Column:
 
 
 def resolve_exits(legs: DataFrame, bars: DataFrame) -> DataFrame:
-    """Legs with ``exit_time``, ``exit_price``, ``exit_reason`` and ``stop_time``.
+    """Legs with ``exit_time``, ``exit_price``, ``exit_reason``, ``stop_time`` and ``session_close``.
+
+    ``session_close`` is the close at the scheduled exit, also of stopped legs.
 
     Open legs (no stop and no exit bar) keep NULL exit columns. A scheduled
     exit bar with a NULL close keeps its reason and time with a NULL price. A
@@ -57,4 +61,35 @@ def resolve_exits(legs: DataFrame, bars: DataFrame) -> DataFrame:
         "exit_time": F.when(stopped, F.col("stop_time")).when(scheduled, F.col("session_exit")),
         "exit_price": F.when(stopped, F.col("stop_price")).when(scheduled, F.col("_exit_bar.close")),
         "exit_reason": F.when(stopped, F.lit(STOP_LOSS)).when(scheduled, F.lit(SCHEDULED_EXIT)),
+        "session_close": F.col("_exit_bar.close"),
     }).drop("path", "_exit_bar")
+
+
+def trail_stops(exits: DataFrame, bars: DataFrame) -> DataFrame:
+    """Resolved legs as they exit when the stop follows the premium down.
+
+    The stop at a bar is the multiplier times the lowest of the entry price and
+    the lows of the bars before it, so it never lies above the fixed stop, and a
+    leg that it doesn't reach keeps its exit. One pass over the price path of
+    each leg carries the lowest price so far.
+    """
+    start = F.struct(F.col("entry_price").alias("lowest"), F.lit(None).cast("string").alias("time"),
+                     F.lit(None).cast("double").alias("price"))
+
+    def next_bar(so_far: Column, bar: Column) -> Column:
+        stop = so_far["lowest"] * F.col("sl_multiplier")
+        hit = so_far["time"].isNull() & (bar["high"] >= stop)
+        return F.struct(F.least(so_far["lowest"], bar["low"]).alias("lowest"),
+                        F.when(hit, bar["bar_time"]).otherwise(so_far["time"]).alias("time"),
+                        F.when(hit, stop).otherwise(so_far["price"]).alias("price"))
+
+    watched = F.filter("path", lambda b: (b["bar_time"] > F.col("entry_time"))
+                       & (b["bar_time"] <= F.col("session_exit")) & F.col("entry_price").isNotNull())
+    legs = (exits.join(price_paths(bars, ["high", "low"]), CONTRACT_DAY, "left")
+            .withColumn("_trail", F.aggregate(watched, start, next_bar)))
+    hit = F.col("_trail.time").isNotNull()
+    return legs.withColumns({
+        "exit_time": F.when(hit, F.col("_trail.time")).otherwise(F.col("exit_time")),
+        "exit_price": F.when(hit, F.col("_trail.price")).otherwise(F.col("exit_price")),
+        "exit_reason": F.when(hit, F.lit(STOP_LOSS)).otherwise(F.col("exit_reason")),
+    }).drop("path", "_trail")

@@ -1,6 +1,6 @@
 """Reference SQL of the queries (DuckDB dialect), collected from beside their code."""
 
-from legwise.plans import ledger_sql, performance_sql
+from legwise.plans import ledger_sql, performance_sql, studies_sql
 from legwise.sources import sources_sql
 from legwise.streaming import streaming_sql
 
@@ -75,6 +75,13 @@ ORACLE_SQL: dict[str, str] = {
     "refresh_clean_bars": sources_sql.REFRESH_CLEAN_BARS_SQL,
     "restore_ledger": sources_sql.RESTORE_LEDGER_SQL,
     "table_counts": sources_sql.TABLE_COUNTS_SQL,
+    "capacity_curve": studies_sql.CAPACITY_CURVE_SQL,
+    "slippage_sensitivity": studies_sql.SLIPPAGE_SENSITIVITY_SQL,
+    "data_gaps": studies_sql.DATA_GAPS_SQL,
+    "portfolio_results": studies_sql.PORTFOLIO_RESULTS_SQL,
+    "stop_review": studies_sql.STOP_REVIEW_SQL,
+    "sweep_overfitting": studies_sql.SWEEP_OVERFITTING_SQL,
+    "trailing_stop": studies_sql.TRAILING_STOP_SQL,
     "stream_daily_results": streaming_sql.STREAM_DAILY_RESULTS_SQL,
     "stream_ingest_manifest": streaming_sql.STREAM_INGEST_MANIFEST_SQL,
 }

@@ -50,6 +50,12 @@ BAR_FILES = _s(
     ("cached_entry_time", StringType()), ("cached_exit_time", StringType()),
 )
 
+BAR_DELIVERIES = _s(
+    ("delivery_id", LongType()), ("book_id", LongType()), ("trade_date", DateType()),
+    ("first_minute", StringType()), ("last_minute", StringType()), ("bars_sent", LongType()),
+    ("arrived_at", TimestampNTZType()),
+)
+
 SAVED_RUNS = _s(
     ("run_id", LongType()), ("book_id", LongType()), ("scenario_id", LongType()),
     ("run_at", TimestampNTZType()), ("target_premium", DoubleType()), ("entry_time", StringType()),
@@ -74,6 +80,7 @@ INPUT_SCHEMAS = {
     "books": BOOKS,
     "scenarios": SCENARIOS,
     "bar_files": BAR_FILES,
+    "bar_deliveries": BAR_DELIVERIES,
     "saved_runs": SAVED_RUNS,
     "saved_trades": SAVED_TRADES,
 }

@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-INPUT_TABLES = ["option_bars", "spot_bars", "books", "scenarios", "bar_files", "saved_runs", "saved_trades"]
+INPUT_TABLES = ["option_bars", "spot_bars", "books", "scenarios", "bar_files", "bar_deliveries", "saved_runs", "saved_trades"]
 
 
 def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:

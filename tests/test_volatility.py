@@ -3,7 +3,9 @@
 import numpy as np
 
 from legwise.operators.bars import clean_option_bars, clean_spot_bars
-from legwise.operators.volatility import implied_volatility, option_price, solve_volatility
+from legwise.operators.volatility import (
+    SMILE_AT, implied_volatility, option_price, solve_volatility, volatility_smile,
+)
 
 from .builders import books, option_bars, spot_bars
 
@@ -30,3 +32,23 @@ def test_bars_without_a_solution_get_null(spark):
     assert abs(rows["IDX100CE", "00"].years * 365 - (1 + (15.5 - 10 - 59 / 3600) / 24)) < 1e-9
     assert rows["IDX100CE", "00"].iv > 0.01
     assert [rows[k].iv for k in (("IDX100PE", "00"), ("IDX50CE", "00"), ("IDX100CE", "01"))] == [None] * 3
+
+
+def test_smile_equals_a_plain_fit(spark):
+    rng = np.random.default_rng(2)
+    spot, rows = 20_000.0, []
+    for minute, strikes in [("10:00:59", range(19_500, 20_600, 100)), ("10:01:59", [19_700, 19_900, 20_100]),
+                            ("10:02:59", [19_900, 20_100]), ("10:03:59", range(20_100, 20_600, 100))]:
+        rows += [("CE" if k >= spot else "PE", k, minute, float(rng.uniform(0.1, 0.4))) for k in strikes]
+        # In the money or without volatility: left out.
+        rows += [("PE", 20_300, minute, 9.0), ("CE", 19_000, minute, 9.0), ("CE", 21_000, minute, None)]
+    table = spark.createDataFrame([(1, "2024-01-02", *r, spot) for r in rows], "book_id long, trade_date string, "
+                                  "option_type string, strike int, bar_time string, iv double, underlying_close double")
+    for row in volatility_smile(table).collect():
+        kept = [(np.log(k / spot), iv) for side, k, t, iv in rows
+                if t == row.bar_time and iv and (side == "CE") == (k >= spot)]
+        x, y = map(np.array, zip(*kept))
+        assert row.contracts == len(x)
+        for name, at in SMILE_AT.items():
+            want = np.polyval(np.polyfit(x, y, 2), at) if len(x) > 2 and x.min() <= at <= x.max() else None
+            assert row[name] == want or abs(row[name] - want) < 1e-9
