@@ -43,7 +43,7 @@ CONTAINED_PERCENT = 80
 SCORE_SCALE = 2_000_000
 
 # Text that is counted together before anything is shuffled.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 4 << 20
 SLICE_ROWS = 1000
 # Bits of the table of frequent phrases (16 MB), and of the parts in which Spark builds it.
 SLOT_BITS = 27
