@@ -23,6 +23,7 @@ from legwise.operators.bars import (
     DEFAULT_ENTRY_TIME, DEFAULT_EXIT_TIME, clean_option_bars, clean_spot_bars, quarantine_option_bars,
 )
 from legwise.operators.benchmark import benchmark_nav as _benchmark_nav
+from legwise.operators.similar_days import similar_days as _similar_days
 from legwise.operators.valuation import RUN_KEY
 from legwise.plans import backtest, overfitting, performance, portfolio, restored, sweep, trading_costs
 from legwise.plans.ledger import LedgerParts, SessionSpan, build_ledger, check_store_covers, session_span
@@ -480,6 +481,11 @@ def vol_regime_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.vol_regime_attribution(legs, attribution.spot_volatility(legs))
 
 
+def similar_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each trading day of a book the 5 days of any book whose index moved most alike."""
+    return _similar_days(clean_spot_bars(read_table(spark, data_dir, "spot_bars")))
+
+
 def benchmark_nav(spark: SparkSession, data_dir: str) -> DataFrame:
     scenarios = read_table(spark, data_dir, "scenarios")
     span = session_span(scenarios)
