@@ -44,7 +44,6 @@ SCORE_SCALE = 2_000_000
 
 # Text that is counted together before anything is shuffled.
 CHUNK_BYTES = 4 << 20
-SLICE_ROWS = 1000
 # Bits of the table of frequent phrases (16 MB), and of the parts in which Spark builds it.
 SLOT_BITS = 27
 PART_BITS = 15
@@ -55,16 +54,23 @@ RUNS = "lang string, text string"
 
 
 def in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows regrouped into tables of about CHUNK_BYTES."""
+    """The rows regrouped into tables with up to CHUNK_BYTES of text; a longer text has one of its own."""
     held: list[pa.RecordBatch] = []
-    size = 0
+    room = CHUNK_BYTES
     for batch in batches:
-        for start in range(0, batch.num_rows, SLICE_ROWS):
-            held.append(batch.slice(start, SLICE_ROWS))
-            size += held[-1].nbytes
-            if size >= CHUNK_BYTES:
+        ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start, used = 0, 0
+        while start < batch.num_rows:
+            stop = max(int(np.searchsorted(ends, used + room, side="right")), start if held else start + 1)
+            if stop > start:
+                held.append(batch.slice(start, stop - start))
+                room, used = room - (int(ends[stop - 1]) - used), int(ends[stop - 1])
+            if stop < batch.num_rows:
                 yield pa.Table.from_batches(held).combine_chunks()
-                held, size = [], 0
+                held, room = [], CHUNK_BYTES
+                # Idle workers stay alive, so what they don't need goes back to the system.
+                pa.default_memory_pool().release_unused()
+            start = stop
     if held:
         yield pa.Table.from_batches(held).combine_chunks()
 

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from legwise.llm import phrases
@@ -47,6 +48,15 @@ def test_equals_a_plain_count(spark, chunks):
     assert sorted(map(tuple, got.collect())) == sorted(plain_collocations(zip(langs, texts), 25, 5))
 
 
+def test_chunks_keep_rows_and_order(monkeypatch):
+    monkeypatch.setattr(phrases, "CHUNK_BYTES", 10)
+    texts = ["a" * n for n in (3, 3, 3, 3, 25, 1, 0, 12, 12, 4)]
+    batches = [pa.RecordBatch.from_arrays([pa.array(part, pa.string())], ["text"]) for part in (texts[:5], texts[5:], [])]
+    chunks = [c["text"].to_pylist() for c in phrases.in_chunks(batches)]
+    assert [t for c in chunks for t in c] == texts
+    assert all(len(c) == 1 or sum(map(len, c)) <= 10 for c in chunks)
+
+
 def test_odd_and_empty_tables(spark):
     odd = odd_documents(spark)
     rows = [(r["lang"], r["text"]) for r in odd.collect()]
