@@ -43,7 +43,7 @@ CONTAINED_PERCENT = 80
 SCORE_SCALE = 2_000_000
 
 # Text that is counted together before anything is shuffled.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 # Bits of the table of frequent phrases (16 MB), and of the parts in which Spark builds it.
 SLOT_BITS = 27
 PART_BITS = 15
@@ -108,43 +108,50 @@ class Occurrences:
         return ((mixed * MIX) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
+def counted_phrases(length: int, seen: Occurrences) -> pa.RecordBatch:
+    """Every phrase of the given length in a chunk, with its number there."""
+    starts = seen.starts(length)
+    group = seen.lang[starts]
+    for i in range(length):
+        group, _ = pd.factorize(group * len(seen.words) + seen.codes[starts + i])
+    counts = np.bincount(group)
+    example = np.zeros(len(counts), np.int64)
+    example[group] = starts
+    words = [seen.words.take(pa.array(seen.codes[example + i])) for i in range(length)]
+    return pa.RecordBatch.from_arrays(
+        [seen.languages.take(pa.array(seen.lang[example])), pc.binary_join_element_wise(*words, " "),
+         pa.array(seen.slots(example, length)), pa.array(counts.astype(np.int64))], ["lang", "phrase", "slot", "n"])
+
+
+def joined_neighbours(length: int, frequent: np.ndarray, seen: Occurrences) -> pa.RecordBatch:
+    """Runs of two or more neighbouring occurrences of frequent phrases of the given length."""
+    starts = seen.starts(length)
+    slots = seen.slots(starts, length)
+    starts = starts[(frequent[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1]
+    # Phrases of neighbouring positions in one piece belong to one run.
+    new = np.diff(starts, prepend=-2) != 1
+    if len(starts):
+        new[1:] |= seen.next_end[starts[1:]] != seen.next_end[starts[:-1]]
+    first = np.flatnonzero(new)
+    size = np.diff(first, append=len(starts))
+    first, size = starts[first[size > 1]], size[size > 1] + length - 1
+    offsets = np.concatenate([[0], np.cumsum(size)])
+    places = np.arange(offsets[-1]) + np.repeat(first - offsets[:-1], size)
+    runs = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), seen.words.take(pa.array(seen.codes[places])))
+    return pa.RecordBatch.from_arrays([seen.languages.take(pa.array(seen.lang[first])), pc.binary_join(runs, " ")],
+                                      ["lang", "text"])
+
+
+# What a chunk needs is freed before the next one is read: only results leave these functions.
+
+
 def count_phrases(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every phrase of the given length with its number in a chunk."""
-    for chunk in in_chunks(batches):
-        seen = Occurrences(chunk)
-        starts = seen.starts(length)
-        group = seen.lang[starts]
-        for i in range(length):
-            group, _ = pd.factorize(group * len(seen.words) + seen.codes[starts + i])
-        counts = np.bincount(group)
-        example = np.zeros(len(counts), np.int64)
-        example[group] = starts
-        words = [seen.words.take(pa.array(seen.codes[example + i])) for i in range(length)]
-        yield pa.RecordBatch.from_arrays(
-            [seen.languages.take(pa.array(seen.lang[example])), pc.binary_join_element_wise(*words, " "),
-             pa.array(seen.slots(example, length)), pa.array(counts.astype(np.int64))], ["lang", "phrase", "slot", "n"])
+    return (counted_phrases(length, Occurrences(chunk)) for chunk in in_chunks(batches))
 
 
 def join_neighbours(length: int, frequent: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of two or more neighbouring occurrences of frequent phrases of the given length."""
     table = np.frombuffer(frequent.value, np.uint8)
-    for chunk in in_chunks(batches):
-        seen = Occurrences(chunk)
-        starts = seen.starts(length)
-        slots = seen.slots(starts, length)
-        starts = starts[(table[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1]
-        # Phrases of neighbouring positions in one piece belong to one run.
-        new = np.diff(starts, prepend=-2) != 1
-        if len(starts):
-            new[1:] |= seen.next_end[starts[1:]] != seen.next_end[starts[:-1]]
-        first = np.flatnonzero(new)
-        size = np.diff(first, append=len(starts))
-        first, size = starts[first[size > 1]], size[size > 1] + length - 1
-        offsets = np.concatenate([[0], np.cumsum(size)])
-        places = np.arange(offsets[-1]) + np.repeat(first - offsets[:-1], size)
-        runs = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), seen.words.take(pa.array(seen.codes[places])))
-        yield pa.RecordBatch.from_arrays([seen.languages.take(pa.array(seen.lang[first])), pc.binary_join(runs, " ")],
-                                         ["lang", "text"])
+    return (joined_neighbours(length, table, Occurrences(chunk)) for chunk in in_chunks(batches))
 
 
 def bit_table(counted: DataFrame) -> bytes:
@@ -168,6 +175,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONG
         if found:
             table = spark.sparkContext.broadcast(bit_table(found[-1].where(F.col("n") >= least)))
             runs = stored(runs.mapInArrow(partial(join_neighbours, length - 1, table), RUNS), f"runs-{length - 1}")
+            table.unpersist()
         counted = (runs.mapInArrow(partial(count_phrases, length), COUNTED)
                    .groupBy("lang", "phrase", "slot").agg(F.sum("n").alias("n")))
         found.append(stored(counted.where(F.col("n") >= (least if found else 1)), f"phrases-{length}"))
