@@ -1,10 +1,14 @@
-"""Removal of lines that repeat an earlier line, exactly or but for one word.
+"""Removal of lines that repeat an earlier line, exactly or but for a few words.
 
 Lines within one word of each other become equal once the right word is left
 out of one or both. So every line is joined with others by the hash values of
-its variants with one word left out. Nearly all lines have no such partner;
-they are set aside first, because two lines that differ in one word share their
-first or their last half. What is left is checked word by word.
+its variants with one word left out. Longer lines may differ in more words, one
+in twenty. Cut into one stretch more than there may be edits, they share a whole
+stretch at nearly the same place, and are joined by that.
+
+Nearly all lines have no such partner; they are set aside first, as they share
+neither a half nor a stretch with another line. For the others the number of
+edits is verified.
 
 Everything here is built-in column functions. Documents are shuffled with their
 texts once, to take the lines out, and a second time only if too many documents
@@ -22,29 +26,44 @@ from legwise.session import broadcast_if_small
 # In shorter lines, one other word makes another line; they only go if they are equal.
 MIN_WORDS = 6
 
+# Lines may differ in one word, or in one for so many words of the shorter line, up to a highest number.
+WORDS_PER_EDIT = 20
+MOST_EDITS = 10
+
 # Lines of nothing else are blank: they part paragraphs and always stay.
 BLANKS = " \t\r\f\v"
 
 NOT_CUT = -1
 
 
-def _place(line_no: str) -> Column:
+def _text_id() -> Column:
+    """Tells rows with the same doc_id, or without any, apart."""
+    return F.xxhash64("text")
+
+
+def _place() -> Column:
     """Where a line is; documents without doc_id come last."""
-    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(line_no).alias("line_no"))
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_id", "line_no")
 
 
-def _doc_key(doc_id: Column) -> Column:
-    return F.coalesce(doc_id.cast("string"), F.lit(""))
+def _doc_key(doc_id: Column, text_id: Column) -> Column:
+    return F.concat_ws(":", text_id.cast("string"), doc_id.cast("string"))
+
+
+def _line_id() -> Column:
+    """96 bits that stand for the text of a line."""
+    return F.struct(F.xxhash64("line").alias("a"), F.hash("line").alias("b"))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Place, content and number of words of every line that is not blank."""
     trimmed = F.trim("line")
-    return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-            .select(_place("line_no").alias("place"), trimmed.alias("line"),
+    return (docs.select("doc_id", _text_id().alias("text_id"),
+                        F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+            .select(_place().alias("place"), trimmed.alias("line"),
                     (F.length(trimmed) - F.length(F.replace(trimmed, F.lit(" "), F.lit(""))) + 1).alias("n_words"))
             .filter(F.btrim("line", F.lit(BLANKS)) != "")
-            .withColumn("line_id", F.xxhash64("line")))
+            .withColumn("line_id", _line_id()))
 
 
 def _halves() -> Column:
@@ -61,11 +80,50 @@ def _halves() -> Column:
     return F.when(words >= MIN_WORDS, F.array_distinct(halves))
 
 
-def _with_shared_half(lines: DataFrame) -> DataFrame:
-    """Ids of distinct lines that share a half with another one."""
-    halves = lines.select("line_id", F.explode("halves").alias("half")).repartition("half")  # for grouping and join
-    shared = halves.groupBy("half").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b")).filter("a != b")
-    return halves.join(shared, "half", "left_semi").select("line_id").distinct()
+def _stretches_for(edits: int, words: Column, n_words: Column) -> Column:
+    """Stretches by which a line meets shorter ones that allow so many edits, or longer ones if it does so itself."""
+    length = WORDS_PER_EDIT * edits // (edits + 1)
+    shortest, most = WORDS_PER_EDIT * edits, F.lit(edits == MOST_EDITS)
+    own = most | (n_words < shortest + WORDS_PER_EDIT)
+    places = []
+    for i in range(edits + 1):
+        from_left = i <= edits // 2
+        start, reach = (i * length + 1, i) if from_left else ((i - edits - 1) * length, edits - i)
+        places += [F.struct(F.lit(100 * edits + i).alias("number"), F.lit(start + shift).alias("start"),
+                            F.lit(shift == 0).alias("unmoved")) for shift in range(-reach, reach + 1)]
+
+    def stretch(place: Column) -> Column:
+        part = F.xxhash64(F.slice(words, place["start"], F.lit(length)), place["number"])
+        return F.struct(part.alias("part"), (place["unmoved"] & own).alias("fixed"))
+
+    reached = most | (n_words < shortest + WORDS_PER_EDIT + edits)
+    return F.when((n_words >= shortest) & reached, F.transform(F.array(*places), stretch))
+
+
+def _stretches(words: Column, n_words: Column) -> Column:
+    """Hash values (``part``) of stretches of a long line, such that near lines share one that is ``fixed`` in either.
+
+    If the shorter of two lines allows k edits, k + 1 stretches of it are taken
+    at fixed places. At least one of them is untouched, with no more edits on
+    either side of it than there are stretches. So the longer line has it within
+    that many words of the same place, counted from the nearer end.
+    """
+    found = [_stretches_for(edits, words, n_words) for edits in range(2, MOST_EDITS + 1)]
+    return F.flatten(F.array_compact(F.array(*found)))
+
+
+def _parts() -> Column:
+    """Halves and stretches of a line; lines that share none are not near each other."""
+    long_line = F.col("n_words") >= 2 * WORDS_PER_EDIT
+    stretches = F.when(long_line, _stretches(F.split("line", " "), F.col("n_words"))["part"])
+    return F.when(long_line, F.array_distinct(F.concat(_halves(), stretches))).otherwise(_halves())
+
+
+def _with_shared_part(lines: DataFrame) -> DataFrame:
+    """Ids of distinct lines that share a half or a stretch with another one."""
+    parts = lines.select("line_id", F.explode("parts").alias("part")).repartition("part")  # for grouping and join
+    shared = parts.groupBy("part").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b")).filter("a != b")
+    return parts.join(shared, "part", "left_semi").select("line_id").distinct()
 
 
 def _variants(candidates: DataFrame) -> DataFrame:
@@ -74,7 +132,7 @@ def _variants(candidates: DataFrame) -> DataFrame:
     A word counts with its position, and with one less behind the cut, so that
     the values follow from running sums over the line.
     """
-    words = candidates.select("line_id", "first", F.posexplode(F.split("line", " ")).alias("cut", "word"))
+    words = candidates.select("line_id", "first", F.posexplode("words").alias("cut", "word"))
     line = Window.partitionBy("line_id")
     up_to = line.orderBy("cut").rowsBetween(Window.unboundedPreceding, 0)
     here, moved = F.xxhash64("word", "cut"), F.xxhash64("word", F.col("cut") - 1)
@@ -110,35 +168,85 @@ def _earlier_partners(variants: DataFrame) -> DataFrame:
 
 def _within_one_word(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
     """Ids of the lines whose earlier partner is confirmed word by word."""
-    def without(line: str, cut: str) -> Column:
-        return F.filter(F.split(line, " "), lambda word, i: i != F.col(cut))
+    def without(words: str, cut: str) -> Column:
+        return F.filter(words, lambda word, i: i != F.col(cut))
+
+    return (_with_words(pairs, candidates)
+            .filter(without("words", "cut") == without("other_words", "other_cut")).select("line_id").distinct())
+
+
+def _with_words(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
+    other = candidates.select(F.col("line_id").alias("other_id"), F.col("words").alias("other_words"))
+    return pairs.join(candidates.select("line_id", "words"), "line_id").join(other, "other_id")
+
+
+def _edit_distance(a: str, b: str) -> Column:
+    """Words to add, take out or change to get from one array of words to the other; -1 above MOST_EDITS.
 
-    other = candidates.select(F.col("line_id").alias("other_id"), F.col("line").alias("other_line"))
-    return (pairs.join(candidates.select("line_id", "line"), "line_id").join(other, "other_id")
-            .filter(without("line", "cut") == without("other_line", "other_cut")).select("line_id").distinct())
+    Every word becomes one of 2**20 characters, so that strings can be compared.
+    Different words may get the same character, but hardly under both seeds.
+    """
+    def as_text(words: str, seed: int) -> Column:
+        code = lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word, F.lit(seed)), F.lit(2**20)) + 0x10000), 8, "0")
+        return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-32")
+
+    first, second = (F.levenshtein(as_text(a, seed), as_text(b, seed), MOST_EDITS) for seed in (1, 2))
+    return F.when(first >= 0, F.when(second >= 0, F.greatest(first, second)).otherwise(-1)).otherwise(-1)
+
+
+def _within_more_words(candidates: DataFrame, near: DataFrame) -> DataFrame:
+    """Ids of long lines within the edits that their length allows of an earlier one, apart from those in ``near``.
+
+    Each line first meets the earliest line of every stretch it has. That settles
+    nearly all members of large groups; only the others meet all earlier lines.
+    """
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        allowed = F.floor(F.least(F.size("words"), F.size("other_words")) / WORDS_PER_EDIT)
+        return (_with_words(pairs.distinct(), candidates)
+                .filter(_edit_distance("words", "other_words").between(0, allowed)).select("line_id").distinct())
+
+    n_words = F.size("words")
+    parts = stored(candidates.filter(n_words >= 2 * WORDS_PER_EDIT)
+                   .select("line_id", "first", n_words.alias("n_words"),
+                           F.explode(F.array_distinct(_stretches(F.col("words"), n_words))).alias("s"))
+                   .select("line_id", "first", "n_words", "s.*"), "line-stretches")
+    open_parts = parts.join(near, "line_id", "left_anti")
+    earliest = parts.groupBy("part").agg(F.min(F.struct("first", "line_id")).alias("other"))
+    settled = stored(confirmed(open_parts.join(earliest, "part").filter(F.col("other.first") < F.col("first"))
+                               .select("line_id", F.col("other.line_id").alias("other_id"))), "near-earliest")
+    others = parts.select("part", *[F.col(c).alias(f"other_{c}") for c in ("first", "n_words", "fixed")],
+                          F.col("line_id").alias("other_id"))
+    pairs = (open_parts.join(settled, "line_id", "left_anti").join(others, "part")
+             .filter((F.col("other_first") < F.col("first")) & (F.col("fixed") | F.col("other_fixed"))
+                     & (F.abs(F.col("n_words") - F.col("other_n_words")) <= MOST_EDITS))
+             .select("line_id", "other_id"))
+    return settled.unionByName(confirmed(pairs))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Numbers (from 0) of the lines to remove: doc_key and line_numbers, for documents that have any."""
-    lines = stored(_lines(docs).select("place", "line_id", _halves().alias("halves")), "lines")
+    lines = stored(_lines(docs).select("place", "line_id", _parts().alias("parts")), "lines")
     distinct = stored(lines.groupBy("line_id").agg(F.min("place").alias("first"), F.count("*").alias("n"),
-                                                   F.first("halves").alias("halves")), "distinct-lines")
-    wanted = (distinct.join(_with_shared_half(distinct), "line_id", "left_semi")
-              .groupBy(_doc_key(F.col("first.doc_id")).alias("doc_key"))
+                                                   F.first("parts").alias("parts")), "distinct-lines")
+    wanted = (distinct.join(_with_shared_part(distinct), "line_id", "left_semi")
+              .groupBy(_doc_key(F.col("first.doc_id"), F.col("first.text_id")).alias("doc_key"))
               .agg(F.collect_set("first.line_no").alias("wanted")))
     numbered = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("line_no"), F.trim(line).alias("line")))
     chosen = F.filter(numbered, lambda line: F.array_contains("wanted", line["line_no"]))
-    candidates = (docs.select(_doc_key(F.col("doc_id")).alias("doc_key"), "doc_id", "text")
+    candidates = (docs.select(_doc_key(F.col("doc_id"), _text_id()).alias("doc_key"), "doc_id",
+                              _text_id().alias("text_id"), "text")
                   .join(broadcast_if_small(stored(wanted, "wanted-lines")), "doc_key")
-                  .select("doc_id", F.explode(chosen).alias("l")).select("doc_id", "l.*")
-                  .select(F.xxhash64("line").alias("line_id"), _place("line_no").alias("first"), "line")
+                  .select("doc_id", "text_id", F.explode(chosen).alias("l")).select("doc_id", "text_id", "l.*")
+                  .select(_line_id().alias("line_id"), _place().alias("first"), F.split("line", " ").alias("words"))
                   .dropDuplicates(["line_id"]))
     candidates = stored(candidates, "near-lines")
-    near = _within_one_word(_earlier_partners(stored(_shared(_variants(candidates)), "line-variants")), candidates)
+    near = stored(_within_one_word(_earlier_partners(stored(_shared(_variants(candidates)), "line-variants")),
+                                   candidates), "near-but-for-one-word")
+    near = near.unionByName(_within_more_words(candidates, near))
     fate = (distinct.join(near.withColumn("near", F.lit(True)), "line_id", "left")
             .filter("n > 1 OR near").select("line_id", "first", F.coalesce("near", F.lit(False)).alias("near")))
     return (lines.select("line_id", "place").join(fate, "line_id").filter("near OR place != first")
-            .groupBy(_doc_key(F.col("place.doc_id")).alias("doc_key"))
+            .groupBy(_doc_key(F.col("place.doc_id"), F.col("place.text_id")).alias("doc_key"))
             .agg(F.collect_set("place.line_no").alias("line_numbers")))
 
 
@@ -147,14 +255,17 @@ def without_repeated_lines(docs: DataFrame, n_lines: str = "n_lines", n_removed:
 
     A line goes if an earlier one (by doc_id, then by line) has the same words
     or, if both have MIN_WORDS words or more, differs by one word that is added,
-    missing or another. Lines are judged on the input. Words lie between single
-    spaces, outer spaces do not count, and blank lines always stay. Null texts stay null
-    and have no lines. Rows that repeat a doc_id count as one document, as do
-    those without doc_id, which come last. An empty table gives an empty result.
+    missing or another. From twice WORDS_PER_EDIT words on, one such edit for every
+    WORDS_PER_EDIT words of the shorter line is allowed, MOST_EDITS at most. Lines are
+    judged on the input. Words lie between single spaces, outer spaces do not
+    count, and blank lines always stay. Null texts stay null and have no lines.
+    Rows equal in doc_id and text count as one document; those that share only the
+    doc_id, or have none, are told apart by their texts, and rows without doc_id
+    come last. An empty table gives an empty result.
     """
     key, numbers = fresh_name(docs, "document_key"), fresh_name(docs, "line_numbers")
     found = repeated_lines(docs).withColumnsRenamed({"doc_key": key, "line_numbers": numbers})
-    joined = docs.join(found, _doc_key(column(docs, "doc_id")) == found[key], "left")
+    joined = docs.join(found, _doc_key(column(docs, "doc_id"), F.xxhash64(column(docs, "text"))) == found[key], "left")
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda line, i: ~F.array_contains(numbers, i))
     text = F.when(F.col(numbers).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))

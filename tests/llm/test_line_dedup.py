@@ -7,11 +7,20 @@ from legwise.llm import line_dedup as d
 from .tables import WORDS, documents, odd_documents
 
 
-def one_word_apart(a, b):
-    if len(a) == len(b):
-        return sum(x != y for x, y in zip(a, b)) <= 1
-    a, b = sorted((a, b), key=len)
-    return len(b) - len(a) == 1 and any(b[:i] + b[i + 1:] == a for i in range(len(b)))
+def edits(a, b):
+    """Words to add, take out or change, cell by cell."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def near(a, b):
+    shorter = min(len(a), len(b))
+    allowed = min(max(1, shorter // d.WORDS_PER_EDIT), d.MOST_EDITS)
+    return shorter >= d.MIN_WORDS and abs(len(a) - len(b)) <= allowed and edits(a, b) <= allowed
 
 
 def plain_dedup(texts):
@@ -20,7 +29,7 @@ def plain_dedup(texts):
         kept = []
         for line in text.split("\n"):
             words = line.strip(" ").split(" ")
-            if not any(words == s or min(len(words), len(s)) >= d.MIN_WORDS and one_word_apart(words, s) for s in seen):
+            if not any(words == s or near(words, s) for s in seen):
                 kept.append(line)
             seen.append(words)
         out.append("\n".join(kept))
@@ -45,6 +54,32 @@ def test_matches_comparing_all_lines(spark):
     assert sum(r.n_removed for r in got.values()) > 50
 
 
+def test_longer_lines_may_differ_in_more_words(spark):
+    rng = random.Random(5)
+    lines = []
+    for n_words in [*range(36, 64, 2), *range(70, 260, 13)]:
+        base = [rng.choice(WORDS) + str(rng.randint(0, 30)) for _ in range(n_words)]
+        lines.append(" ".join(base))
+        for _ in range(5):
+            words = list(base)
+            for _ in range(rng.randint(0, 3 + n_words // d.WORDS_PER_EDIT)):
+                at = rng.choice([0, len(words), rng.randrange(len(words))])  # often at an end
+                words[at:at + rng.randint(0, 1)] = rng.choice([[], ["new"], [rng.choice(WORDS)]])
+            lines.append(" ".join(words))
+    rng.shuffle(lines)
+    texts = ["\n".join(lines[i:i + 3]) for i in range(0, len(lines), 3)]
+    got = {r.doc_id: r.text for r in d.without_repeated_lines(documents(spark, texts).repartition(5)).collect()}
+    assert [got[i] for i in range(len(texts))] == plain_dedup(texts)
+
+
+def test_rows_that_share_or_lack_an_id_keep_their_own_lines(spark):
+    texts = ["first line\nonly here", "other line\nfirst line", "first line\nonly there"]
+    for doc_id in (4, None):
+        rows = d.without_repeated_lines(documents(spark, [(doc_id, t) for t in texts])).collect()
+        kept = sorted(line for r in rows for line in r.text.split("\n") if line)
+        assert kept == ["first line", "only here", "only there", "other line"]
+
+
 def test_short_lines_go_if_equal_and_blank_ones_stay(spark):
     texts = ["All rights reserved.\n\none two", "one three\n\n\r\n All rights reserved.\n\r\none two"]
     got = d.without_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
