@@ -115,7 +115,8 @@ def _stretches(words: Column, n_words: Column) -> Column:
 def _parts() -> Column:
     """Halves and stretches of a line; lines that share none are not near each other."""
     long_line = F.col("n_words") >= 2 * WORDS_PER_EDIT
-    stretches = F.when(long_line, _stretches(F.split("line", " "), F.col("n_words"))["part"])
+    split_once = F.array(F.split("line", " "))  # bound to a name, so that not every stretch splits the line again
+    stretches = F.transform(split_once, lambda words: _stretches(words, F.size(words))["part"])[0]
     return F.when(long_line, F.array_distinct(F.concat(_halves(), stretches))).otherwise(_halves())
 
 
@@ -180,8 +181,8 @@ def _with_words(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
     return pairs.join(candidates.select("line_id", "words"), "line_id").join(other, "other_id")
 
 
-def _edit_distance(a: str, b: str) -> Column:
-    """Words to add, take out or change to get from one array of words to the other; -1 above MOST_EDITS.
+def _within_edits(a: str, b: str, allowed: Column) -> Column:
+    """Whether so few words need to be added, taken out or changed to get from one array of words to the other.
 
     Every word becomes one of 2**20 characters, so that strings can be compared.
     Different words may get the same character, but hardly under both seeds.
@@ -190,8 +191,10 @@ def _edit_distance(a: str, b: str) -> Column:
         code = lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word, F.lit(seed)), F.lit(2**20)) + 0x10000), 8, "0")
         return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-32")
 
-    first, second = (F.levenshtein(as_text(a, seed), as_text(b, seed), MOST_EDITS) for seed in (1, 2))
-    return F.when(first >= 0, F.when(second >= 0, F.greatest(first, second)).otherwise(-1)).otherwise(-1)
+    def few(seed: int) -> Column:
+        return F.array_contains(F.sequence(F.lit(0), allowed), F.levenshtein(as_text(a, seed), as_text(b, seed), MOST_EDITS))
+
+    return few(1) & few(2)
 
 
 def _within_more_words(candidates: DataFrame, near: DataFrame) -> DataFrame:
@@ -201,9 +204,12 @@ def _within_more_words(candidates: DataFrame, near: DataFrame) -> DataFrame:
     nearly all members of large groups; only the others meet all earlier lines.
     """
     def confirmed(pairs: DataFrame) -> DataFrame:
-        allowed = F.floor(F.least(F.size("words"), F.size("other_words")) / WORDS_PER_EDIT)
+        shorter = F.least(F.size("words"), F.size("other_words"))
+        allowed = F.least(F.floor(shorter / WORDS_PER_EDIT), F.lit(MOST_EDITS)).cast("int")
+        strange = F.size(F.array_except("words", "other_words"))  # each takes an edit; far quicker to count
         return (_with_words(pairs.distinct(), candidates)
-                .filter(_edit_distance("words", "other_words").between(0, allowed)).select("line_id").distinct())
+                .filter((strange <= allowed) & _within_edits("words", "other_words", allowed))
+                .select("line_id").distinct())
 
     n_words = F.size("words")
     parts = stored(candidates.filter(n_words >= 2 * WORDS_PER_EDIT)
