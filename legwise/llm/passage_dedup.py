@@ -5,15 +5,17 @@ document with a smaller id. Sorting every suffix of the corpus would bring equal
 strings together; it is enough, though, to sort those around anchors. The anchor
 of a string is its GRAM-byte piece with the smallest hash value. Equal strings
 have equal anchors, and neighbouring strings mostly share theirs. So the work is
-divided by anchor, and anchors found in one document only are dropped at once.
+divided by anchor, and anchors found in one text only are dropped at once. Each
+string is looked at under its own anchor alone.
 
 The suffixes around shared anchors are put in order as in deep-shallow sorting:
 a multikey sort, eight bytes at a time, down to a shallow depth, then blind
 tries for the groups that still hold different suffixes with a long common
 beginning.
 
-Texts are compressed before they are shuffled. The bytes around an anchor are
-sorted once, however many documents share them.
+Equal texts count once: all but the earliest copy are removed as a whole. Texts
+are compressed before they are shuffled. The bytes around an anchor are sorted
+once, however many documents share them.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,11 +35,9 @@ from legwise.llm.texts import column, fresh_name, stored
 WINDOW = 50
 GRAM = 24
 REACH = WINDOW - GRAM       # how far a string can go beyond its anchor on either side
-CONTEXT = WINDOW + REACH    # all strings that have a given anchor lie in so many bytes
 SHALLOW = 32                # depth of the multikey sort
 GROUP_BYTES = 4_000_000     # text whose anchors are worked on together, on average
 HASH_BITS = 48              # enough to tell anchors apart; strings are compared as they are
-NO_ID = -2**63              # stands for a missing doc_id
 
 U64 = np.uint64
 FACTOR = 0x100000001B3
@@ -69,14 +69,35 @@ def _gram_hashes(data: bytes) -> np.ndarray:
     return (whole ^ (whole >> U64(29))) & U64(2**HASH_BITS - 1)
 
 
-def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hash values of the anchors of all strings of WINDOW bytes in a text."""
+def _anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions and hash values of the anchors of all strings of WINDOW bytes, and the smallest value in each string."""
     if len(data) < WINDOW:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     grams = _gram_hashes(data)
-    smallest = np.pad(_sliding(np.minimum, grams, REACH + 1), REACH)
-    where = np.flatnonzero(grams == _sliding(np.maximum, smallest, REACH + 1))
-    return where, grams[where].view(np.int64)
+    smallest = _sliding(np.minimum, grams, REACH + 1)
+    where = np.flatnonzero(grams == _sliding(np.maximum, np.pad(smallest, REACH), REACH + 1))
+    return where, grams[where].view(np.int64), smallest.view(np.int64)
+
+
+def stretches(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start of the first and last string of each anchor, its distance from the first one, and its hash value.
+
+    Where a string holds its smallest value twice, the first place is its anchor,
+    so equal strings have theirs at the same place.
+    """
+    where, grams, smallest = _anchors(data)
+    if not len(where):
+        return where, where, where, grams
+    is_anchor = np.zeros(len(smallest) + 1, np.int64)
+    np.add.at(is_anchor, np.minimum(where + 1, len(smallest)), 1)
+    owner = np.cumsum(is_anchor)[:-1]  # the next anchor from each string's start on
+    open_ = np.flatnonzero(grams[owner] != smallest)
+    while len(open_):
+        owner[open_] += 1
+        open_ = open_[grams[owner[open_]] != smallest[open_]]
+    first = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]]))
+    own = owner[first]
+    return first, np.append(first[1:], len(owner)) - 1, where[own] - first, grams[own]
 
 
 class BlindTrie:
@@ -165,42 +186,34 @@ def suffix_ranks(data: np.ndarray, starts: np.ndarray, length: int = WINDOW) ->
     return rank
 
 
-def covered(contexts: np.ndarray, before: np.ndarray, behind: np.ndarray,
-            doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How far the removed bytes reach to the left of each anchor, and to the right of its start; 0, 0 for none.
+def _pieces(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All numbers from each start on, as many as its size says, one after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
-    ``before`` and ``behind`` tell how many bytes of its context lie in the
-    document on either side of the anchor, up to REACH.
-    """
-    n = len(doc)
-    data = np.concatenate([contexts.ravel(), np.zeros(8, np.uint8)])
-    left = np.arange(REACH + 1)  # how far a string starts before the anchor
-    inside = (left <= before[:, None]) & (REACH - left <= behind[:, None])
-    row, shift = np.nonzero(inside)
-    rank = suffix_ranks(data, row * CONTEXT + REACH - shift)
-    order = np.lexsort((doc[row], rank))
-    first = np.concatenate([[True], rank[order][1:] != rank[order][:-1]])
-    earliest = np.empty(len(row), doc.dtype)
-    earliest[order] = doc[row][order][first][np.cumsum(first) - 1]
-    gone = earliest < doc[row]
-    lowest, highest = np.full(n, WINDOW), np.full(n, -1)
-    np.minimum.at(lowest, row[gone], shift[gone])
-    np.maximum.at(highest, row[gone], shift[gone])
-    found = highest >= 0
-    return np.where(found, highest, 0), np.where(found, WINDOW - lowest, 0)
+
+def covered(contexts: list[bytes], doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of what earlier documents have of each context, all of whose strings share an anchor; 0, 0 for none."""
+    sizes = np.fromiter(map(len, contexts), np.int64, len(contexts))
+    data = np.frombuffer(b"".join(contexts) + bytes(8), np.uint8)
+    n_strings = sizes - WINDOW + 1
+    row = np.repeat(np.arange(len(contexts)), n_strings)
+    rank = suffix_ranks(data, _pieces(np.cumsum(sizes) - sizes, n_strings))
+    earliest = np.full(len(rank), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, rank, doc[row])
+    gone = np.flatnonzero(earliest[rank] < doc[row])
+    place = _pieces(np.zeros_like(sizes), n_strings)[gone]
+    lowest, end = np.full(len(contexts), WINDOW), np.zeros(len(contexts), np.int64)
+    np.minimum.at(lowest, row[gone], place)
+    np.maximum.at(end, row[gone], place + WINDOW)
+    return np.where(end > 0, lowest, 0), end
 
 
 def _find_covered(rows: pa.Table) -> pa.Table:
-    """Removed stretches around the anchors of one group of distinct contexts."""
-    contexts = np.frombuffer(b"".join(rows["context"].to_pylist()), np.uint8).reshape(-1, CONTEXT + 2)
-    before, behind = contexts[:, CONTEXT:].astype(np.int64).T
-    left, right = covered(contexts[:, :CONTEXT], before, behind, rows["first"].to_numpy())
-    # A later document with the same context has all of it from the earliest one.
-    whole = before + behind >= REACH
-    later_left, later_right = np.where(whole, before, left), np.where(whole, GRAM + behind, right)
-    found = later_right > 0
-    return pa.table({"context": rows["context"], "first": rows["first"], "left": left, "right": right,
-                     "later_left": later_left, "later_right": later_right}).filter(pa.array(found))
+    """What earlier documents have of each distinct context of one group, for those that matter to any document."""
+    # The first byte only tells where the anchor lies.
+    start, end = covered([c[1:] for c in rows["context"].to_pylist()], rows["first"].to_numpy())
+    matters = (end > 0) | (rows["first"].to_numpy() < rows["last"].to_numpy())
+    return pa.table({"context": rows["context"], "first": rows["first"], "from": start, "to": end}).filter(pa.array(matters))
 
 
 def _raw(text: str | None) -> bytes:
@@ -209,7 +222,7 @@ def _raw(text: str | None) -> bytes:
 
 @F.arrow_udf(T.ArrayType(T.LongType()))
 def _grams(texts: pa.Array) -> pa.Array:
-    return pa.array((np.unique(anchors(_raw(t.as_py()))[1]) for t in texts), pa.list_(pa.int64()))
+    return pa.array((np.unique(_anchors(_raw(t.as_py()))[1]) for t in texts), pa.list_(pa.int64()))
 
 
 @F.arrow_udf(T.BinaryType())
@@ -218,64 +231,83 @@ def _packed_text(texts: pa.Array) -> pa.Array:
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turns documents and the anchors that others share into a row per anchor, with the bytes around it.
+    """Turns documents and the anchors that others share into a row per anchor, with the bytes of all its strings.
 
-    Two more bytes tell how much of that lies in the document on either side.
+    One more byte in front tells where the anchor lies in them.
     """
     for batch in batches:
-        for doc, text, shared in zip(*batch.columns):
+        for doc, a, b, text, shared in zip(*batch.columns):
             data = zstandard.decompress(text.as_py())
-            where, grams = anchors(data)
+            first, last, shift, grams = stretches(data)
             chosen = np.isin(grams, shared.values.to_numpy())
-            where = where[chosen]
-            if not len(where):
+            first, last, shift = first[chosen], last[chosen], shift[chosen]
+            if not len(first):
                 continue
-            padded = np.frombuffer(bytes(REACH) + data + bytes(REACH), np.uint8)
-            around = np.lib.stride_tricks.sliding_window_view(padded, CONTEXT)[where]
-            inside = np.minimum(REACH, np.column_stack([where, len(data) - GRAM - where])).astype(np.uint8)
-            contexts = pa.FixedSizeBinaryArray.from_buffers(pa.binary(CONTEXT + 2), len(where),
-                                                            [None, pa.py_buffer(np.hstack([around, inside]).tobytes())])
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(where), doc.as_py())), pa.array(where), contexts.cast(pa.binary())],
-                                             ["doc_id", "position", "context"])
+            sizes = last - first + WINDOW + 1
+            ends = np.cumsum(sizes)
+            around = np.frombuffer(b" " + data, np.uint8)[_pieces(first, sizes)]
+            around[ends - sizes] = shift
+            contexts = pa.Array.from_buffers(pa.binary(), len(first), [
+                None, pa.py_buffer(np.append(0, ends).astype(np.int32).tobytes()), pa.py_buffer(around.tobytes())])
+            same = [pa.array(np.full(len(first), x.as_py())) for x in (doc, a, b)]
+            yield pa.RecordBatch.from_arrays([*same, pa.array(first), contexts],
+                                             ["doc_id", "text_a", "text_b", "position", "context"])
 
 
 def distinct_contexts(around: DataFrame, n_groups: int) -> DataFrame:
-    """Each context once, with its earliest document, however many documents share it."""
-    anchor = F.substring("context", REACH + 1, GRAM)
-    return (around.groupBy("context").agg(F.min("doc_id").alias("first"))
-            .select(F.pmod(F.xxhash64(anchor), F.lit(n_groups)).alias("group"), "context", "first"))
+    """Each context once, with its earliest and last document, however many documents share it."""
+    anchor = F.substring("context", F.ascii(F.substring("context", 1, 1).cast("string")) + 2, F.lit(GRAM))
+    return (around.groupBy("context").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+            .select(F.pmod(F.xxhash64(anchor), F.lit(n_groups)).alias("group"), "context", "first", "last"))
+
+
+def _two_hashes(name: str, a: str, b: str) -> list[Column]:
+    """128 bits that stand for a text, which are much shorter to shuffle."""
+    return [F.xxhash64(name).alias(a), F.xxhash64(F.lit(1), name).alias(b)]
 
 
-def _by_document(docs: DataFrame) -> DataFrame:
-    """Documents as ``key``, their id or NO_ID, and packed text; both joins with texts shuffle this same table."""
-    return docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("key"), _packed_text("text").alias("packed"))
+def _documents(docs: DataFrame, *more: Column) -> DataFrame:
+    """Each document's id and the hash values of its text, by which rows with equal ids are told apart."""
+    return docs.select("doc_id", *_two_hashes("text", "text_a", "text_b"), *more)
+
+
+DOCUMENT = ["doc_id", "text_a", "text_b"]
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """Stretches to remove: key (doc_id) and spans, an array of (start, end) in bytes that may overlap."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    grams = (docs.filter("doc_id IS NOT NULL").select(F.coalesce("doc_id", F.lit(NO_ID)).alias("shared_by"),
-                                                      F.explode(_grams("text")).alias("gram")))
+    """Stretches to remove: doc_id, text_a, text_b and spans, an array of (start, end) in bytes that may overlap."""
+    known = docs.filter("doc_id IS NOT NULL")
+    size = F.octet_length("text")
+    ids = stored(_documents(known, size.cast("long").alias("size")).filter(F.col("size") >= WINDOW).distinct(), "documents")
+    n_bytes = ids.agg(F.sum("size")).first()[0] or 0
+    earliest = stored(ids.groupBy("text_a", "text_b").agg(F.min("doc_id").alias("doc_id")), "distinct-texts")
+    copies = (ids.join(earliest.withColumnRenamed("doc_id", "first"), ["text_a", "text_b"]).filter("doc_id > first")
+              .select(*DOCUMENT, F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").alias("end"))).alias("spans")))
+
+    grams = known.select(F.xxhash64("text").alias("text_a"), F.explode(_grams("text")).alias("gram"))
     same = Window.partitionBy("gram")
-    shared = (grams.withColumn("low", F.min("shared_by").over(same)).withColumn("high", F.max("shared_by").over(same))
-              .filter("low != high").groupBy("shared_by").agg(F.collect_list("gram").alias("grams")))
-    texts = _by_document(docs)
-    around = stored(texts.join(shared, texts["key"] == shared["shared_by"]).select("key", "packed", "grams")
-                    .mapInArrow(_surroundings, "doc_id long, position long, context binary"), "anchors")
-    fates = (distinct_contexts(around, 1 + size // GROUP_BYTES).groupBy("group")
-             .applyInArrow(_find_covered, "context binary, first long, left long, right long, "
-                                          "later_left long, later_right long"))
-    later = F.col("doc_id") > F.col("first")
-    # Two hash values stand for a context here, which is a fifth of its size.
-    short = [F.xxhash64("context").alias("a"), F.xxhash64(F.lit(1), "context").alias("b")]
-    found = (around.select("doc_id", "position", *short)
-             .join(fates.select("first", "left", "right", "later_left", "later_right", *short), ["a", "b"])
-             .select("doc_id", "position", F.when(later, F.col("later_left")).otherwise(F.col("left")).alias("left"),
-                     F.when(later, F.col("later_right")).otherwise(F.col("right")).alias("right"))
-             .filter("right > 0")
-             .select("doc_id", (F.col("position") - F.col("left")).alias("start"),
-                     (F.col("position") + F.col("right")).alias("end")))
-    return found.groupBy(F.col("doc_id").alias("repeats_in")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    shared = (grams.withColumn("low", F.min("text_a").over(same)).withColumn("high", F.max("text_a").over(same))
+              .filter("low != high").groupBy("text_a").agg(F.collect_set("gram").alias("grams"))
+              .join(earliest, "text_a"))
+    around = stored(_documents(known, _packed_text("text").alias("packed")).join(shared, DOCUMENT)
+                    .select(*DOCUMENT, "packed", "grams")
+                    .mapInArrow(_surroundings, "doc_id long, text_a long, text_b long, position long, context binary"),
+                    "anchors")
+    fates = (distinct_contexts(around, 1 + n_bytes // GROUP_BYTES).groupBy("group")
+             .applyInArrow(_find_covered, "context binary, first long, from long, to long")
+             .select("first", "from", "to", *_two_hashes("context", "a", "b")))
+    # A later document with the same context has all of it from the earliest one.
+    later, whole = F.col("doc_id") > F.col("first"), F.col("size").cast("long")
+    found = (around.select(*DOCUMENT, "position", (F.octet_length("context") - 1).alias("size"),
+                           *_two_hashes("context", "a", "b"))
+             .join(fates, ["a", "b"])
+             .select(*DOCUMENT, "position", F.when(later, 0).otherwise(F.col("from")).alias("from"),
+                     F.when(later, whole).otherwise(F.col("to")).alias("to"))
+             .filter("to > 0")
+             .groupBy(*DOCUMENT)
+             .agg(F.collect_list(F.struct((F.col("position") + F.col("from")).alias("start"),
+                                          (F.col("position") + F.col("to")).alias("end"))).alias("spans")))
+    return found.unionByName(copies)
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -323,19 +355,19 @@ def summarise_repeats(docs: DataFrame) -> DataFrame:
 
     Texts count as UTF-8 bytes, a null text as empty. Documents of less than
     WINDOW bytes and documents without doc_id stay whole and remove nothing
-    elsewhere. Rows that repeat a doc_id count as one document, whose removed
-    stretches are those of all its rows. Other columns are ignored; an empty
-    table gives an empty result.
+    elsewhere. Rows that share a doc_id remove nothing from each other. Other
+    columns are ignored; an empty table gives an empty result.
     """
-    texts, found = _by_document(docs), repeated_passages(docs)
-    return (texts.join(found, texts["key"] == found["repeats_in"], "left")
-            .select(F.nullif(F.col("key"), F.lit(NO_ID)).alias("doc_id"), _digest("packed", "spans").alias("kept"))
-            .select("doc_id", "kept.*"))
+    texts = _documents(docs, _packed_text("text").alias("packed"))
+    return (texts.join(repeated_passages(docs), DOCUMENT, "left")
+            .select("doc_id", _digest("packed", "spans").alias("kept")).select("doc_id", "kept.*"))
 
 
 def without_repeats(docs: DataFrame, kept: str = "kept_bytes") -> DataFrame:
     """``docs`` and one more column: the UTF-8 bytes of text without repeated passages (see summarise_repeats)."""
-    spans, owner = fresh_name(docs, "repeated_spans"), fresh_name(docs, "repeats_in")
-    found = repeated_passages(docs).select(F.col("repeats_in").alias(owner), F.col("spans").alias(spans))
-    joined = docs.join(found, column(docs, "doc_id") == found[owner], "left")
-    return joined.select(*[F.col(f"`{c}`") for c in docs.columns], _left(column(docs, "text"), F.col(spans)).alias(kept))
+    names = {c: fresh_name(docs, f"repeats_{c}") for c in [*DOCUMENT, "spans"]}
+    found = repeated_passages(docs).withColumnsRenamed(names)
+    text = column(docs, "text")
+    own = [column(docs, "doc_id"), F.xxhash64(text), F.xxhash64(F.lit(1), text)]
+    joined = docs.join(found, [value == found[names[c]] for c, value in zip(DOCUMENT, own)], "left")
+    return joined.select(*[F.col(f"`{c}`") for c in docs.columns], _left(text, F.col(names["spans"])).alias(kept))

@@ -48,14 +48,37 @@ def test_suffix_ranks_match_sorting():
     assert len(set(ranks.tolist())) == len(set(strings))
 
 
+def test_equal_strings_have_one_anchor_at_the_same_place():
+    rng = random.Random(4)
+    owners = {}
+    for _ in range(40):
+        data = "".join(rng.choice(["aaaa" * 9, "abcabc" * 7, "one other text ", rng.choice(WORDS)]) for _ in range(20)).encode()
+        first, last, shift, grams = p.stretches(data)
+        assert first[0] == 0 and last[-1] == len(data) - 50 and (first[1:] == last[:-1] + 1).all()
+        for a, b, s, gram in zip(first, last, shift, grams):
+            for i in range(a, b + 1):
+                assert 0 <= a + s - i <= p.REACH
+                assert owners.setdefault(data[i:i + 50], (a + s - i, gram)) == (a + s - i, gram)
+
+
 def test_a_passage_of_many_documents_is_sorted_once(spark):
-    text = " ".join(WORDS)
-    where, grams = p.anchors(text.encode())
-    docs = documents(spark, [text] * 300).selectExpr("doc_id AS key", "text").withColumn("packed", p._packed_text("text"))
-    shared = docs.select("key", "packed", F.array(*map(F.lit, grams.tolist())).alias("grams"))
-    around = shared.mapInArrow(p._surroundings, "doc_id long, position long, context binary")
+    text = " ".join(f"{word}{i}" for i in range(9) for word in WORDS)
+    grams = p.stretches(text.encode())[3]
+    docs = documents(spark, [f"{text} {i}" for i in range(300)])
+    shared = (p._documents(docs, p._packed_text("text").alias("packed"))
+              .withColumn("grams", F.array(*map(F.lit, grams[:-9].tolist()))))
+    around = shared.mapInArrow(p._surroundings, "doc_id long, text_a long, text_b long, position long, context binary")
     rows = p.distinct_contexts(around, 1).collect()
-    assert around.count() == 300 * len(where) and len(rows) == len(where) and {r.first for r in rows} == {0}
+    assert around.count() == 300 * len(rows) and {(r.first, r.last) for r in rows} == {(0, 299)}
+
+
+def test_rows_that_share_an_id_keep_their_own_texts(spark):
+    passage = "one passage of well over fifty bytes that several rows hold at once"
+    rows = [(1, f"{passage} a"), (1, f"{passage} b"), (2, f"{passage} c"), (2, "quite another text of more than fifty bytes, found nowhere else"),
+            (3, f"{passage} a"), (None, passage)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = {(r.doc_id, r.text): bytes(r.kept_bytes).decode() for r in p.without_repeats(docs).collect()}
+    assert left == {row: {2: " c", 3: ""}.get(row[0], row[1]) if row[0] and passage in row[1] else row[1] for row in rows}
 
 
 def test_odd_rows(spark):
