@@ -78,7 +78,7 @@ def test_rows_that_share_an_id_keep_their_own_texts(spark):
             (3, f"{passage} a"), (None, passage)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     left = {(r.doc_id, r.text): bytes(r.kept_bytes).decode() for r in p.without_repeats(docs).collect()}
-    assert left == {row: {2: " c", 3: ""}.get(row[0], row[1]) if row[0] and passage in row[1] else row[1] for row in rows}
+    assert left == {row: {2: "c", 3: ""}.get(row[0], row[1]) if row[0] and passage in row[1] else row[1] for row in rows}
 
 
 def test_odd_rows(spark):
