@@ -39,6 +39,8 @@ SHALLOW = 32                # depth of the multikey sort
 GROUP_BYTES = 4_000_000     # text whose anchors are worked on together, on average
 HASH_BITS = 48              # enough to tell anchors apart; strings are compared as they are
 
+DOCUMENT = ["doc_id", "text_a", "text_b"]  # tells rows with equal ids apart by two hash values of their texts
+
 U64 = np.uint64
 FACTOR = 0x100000001B3
 
@@ -88,9 +90,8 @@ def stretches(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     where, grams, smallest = _anchors(data)
     if not len(where):
         return where, where, where, grams
-    is_anchor = np.zeros(len(smallest) + 1, np.int64)
-    np.add.at(is_anchor, np.minimum(where + 1, len(smallest)), 1)
-    owner = np.cumsum(is_anchor)[:-1]  # the next anchor from each string's start on
+    # The next anchor from each string's start on.
+    owner = np.repeat(np.arange(len(where)), np.diff(where, prepend=-1))[:len(smallest)]
     open_ = np.flatnonzero(grams[owner] != smallest)
     while len(open_):
         owner[open_] += 1
@@ -236,22 +237,34 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     One more byte in front tells where the anchor lies in them.
     """
     for batch in batches:
-        for doc, a, b, text, shared in zip(*batch.columns):
+        found, n_bytes = [], 0
+        for *same, text, shared in zip(*batch.columns):
             data = zstandard.decompress(text.as_py())
             first, last, shift, grams = stretches(data)
-            chosen = np.isin(grams, shared.values.to_numpy())
-            first, last, shift = first[chosen], last[chosen], shift[chosen]
-            if not len(first):
-                continue
-            sizes = last - first + WINDOW + 1
-            ends = np.cumsum(sizes)
+            wanted = np.sort(shared.values.to_numpy())
+            chosen = wanted[np.minimum(np.searchsorted(wanted, grams), len(wanted) - 1)] == grams
+            first, sizes, shift = first[chosen], (last - first)[chosen] + WINDOW + 1, shift[chosen]
             around = np.frombuffer(b" " + data, np.uint8)[_pieces(first, sizes)]
-            around[ends - sizes] = shift
-            contexts = pa.Array.from_buffers(pa.binary(), len(first), [
-                None, pa.py_buffer(np.append(0, ends).astype(np.int32).tobytes()), pa.py_buffer(around.tobytes())])
-            same = [pa.array(np.full(len(first), x.as_py())) for x in (doc, a, b)]
-            yield pa.RecordBatch.from_arrays([*same, pa.array(first), contexts],
-                                             ["doc_id", "text_a", "text_b", "position", "context"])
+            around[np.cumsum(sizes) - sizes] = shift
+            found.append(([x.as_py() for x in same], first, sizes, around))
+            n_bytes += len(around)
+            if n_bytes >= GROUP_BYTES:
+                yield _context_rows(found)
+                found, n_bytes = [], 0
+        if found:
+            yield _context_rows(found)
+
+
+def _context_rows(found: list[tuple[list[int], np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """One batch of the contexts of several documents, as a batch for each would cost more than finding them."""
+    same, first, sizes, around = zip(*found)
+    counts = list(map(len, first))
+    ends = np.cumsum(np.concatenate([[0], *sizes])).astype(np.int32)
+    contexts = pa.Array.from_buffers(pa.binary(), len(ends) - 1,
+                                     [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(np.concatenate(around).tobytes())])
+    repeated = [pa.array(np.repeat(np.array(values, np.int64), counts)) for values in zip(*same)]
+    return pa.RecordBatch.from_arrays([*repeated, pa.array(np.concatenate(first)), contexts],
+                                      [*DOCUMENT, "position", "context"])
 
 
 def distinct_contexts(around: DataFrame, n_groups: int) -> DataFrame:
@@ -271,9 +284,6 @@ def _documents(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select("doc_id", *_two_hashes("text", "text_a", "text_b"), *more)
 
 
-DOCUMENT = ["doc_id", "text_a", "text_b"]
-
-
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Stretches to remove: doc_id, text_a, text_b and spans, an array of (start, end) in bytes that may overlap."""
     known = docs.filter("doc_id IS NOT NULL")
