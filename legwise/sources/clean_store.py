@@ -9,8 +9,8 @@ and ``accounts`` in place of the manifest, both by ``trade_date`` too.
 
 When source files change, the dates they touch, before or now, are built again
 from all files and replaced with dynamic partition overwrite; other dates are
-neither read nor rewritten. A date that has lost its last row keeps one marker
-row without a ticker, which readers skip.
+neither read nor rewritten. Every replaced date gets a marker row without a
+ticker, which readers skip, so that a date is replaced even by no rows.
 
 Writes use a rebalance hint on the partition column so adaptive execution
 sizes output files (splitting a heavy day, merging light ones) and rows are
@@ -67,18 +67,26 @@ class CleanStore:
         return f"{self.root}/accounts"
 
 
-def write_dates(rows: DataFrame, path: str, order: Sequence[str], dates: DataFrame | None = None) -> None:
-    """Write ``rows`` by trade_date: the whole table, or just ``dates``, each of which is replaced."""
+def write_dates(rows: DataFrame, path: str, order: Sequence[str], dates: DataFrame | None = None,
+                light: bool = False) -> None:
+    """Write ``rows`` by trade_date: the whole table, or just ``dates``, each of which is replaced.
+
+    The days of a ``light`` table have few rows each. Creating its files takes
+    longer than writing them, so all tasks share the days.
+    """
     if dates is not None:
-        rows = dates.join(rows, "trade_date", "left")
-    (rows.hint("rebalance", "trade_date").sortWithinPartitions("trade_date", *order)
+        rows = rows.unionByName(dates.select("trade_date"), allowMissingColumns=True)
+    spread = (rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "trade_date") if light
+              else rows.hint("rebalance", "trade_date"))
+    (spread.sortWithinPartitions("trade_date", *order)
      .write.mode("overwrite").option("partitionOverwriteMode", "static" if dates is None else "dynamic")
      .partitionBy("trade_date").parquet(path))
 
 
 def _write_option_tables(raw: DataFrame, books: DataFrame, store: CleanStore, session: tuple[str, str],
                          dates: DataFrame | None = None) -> None:
-    write_dates(quarantine_option_bars(raw, books, extra=["file_id"]), store.quarantine, ["ingest_seq"], dates)
+    write_dates(quarantine_option_bars(raw, books, extra=["file_id"]), store.quarantine, ["ingest_seq"], dates,
+                light=True)
     write_dates(clean_option_bars(raw, books, session, extra=["file_id"]), store.option_bars,
                 ["book_id", "ticker", "bar_time"], dates)
 

@@ -61,7 +61,7 @@ def update_accounts(raw: DataFrame, batch_id: int, merged: DataFrame, in_session
         "batch_id": F.lit(batch_id).cast("bigint"), "cached_at": F.localtimestamp(),
         "cached_entry_time": F.lit(session[0]), "cached_exit_time": F.lit(session[1])})
     # Stored first: the rows that the new ones were built from are replaced.
-    write_dates(cut_lineage(accounts), store.accounts, ["file_id"], days)
+    write_dates(cut_lineage(accounts), store.accounts, ["file_id"], days, light=True)
 
 
 def ingest_manifest(spark: SparkSession, store: CleanStore) -> DataFrame:

@@ -68,7 +68,7 @@ def update_days(rows: DataFrame, books: DataFrame, scenarios: DataFrame, span: S
         known = spark.read.parquet(store.days).where(F.col("trade_date").isin(dates) & F.col("book_id").isNotNull())
         results = results.unionByName(known.join(pairs, BOOK_DAY, "left_anti").select(*DAY_COLUMNS))
     # Stored first: the rows of other books that it holds are read from the folders it replaces.
-    write_dates(cut_lineage(results), store.days, RUN_KEY, days)
+    write_dates(cut_lineage(results), store.days, RUN_KEY, days, light=True)
 
 
 def daily_results(spark: SparkSession, store: ResultStore, scenarios: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def daily_results(spark: SparkSession, store: ResultStore, scenarios: DataFrame)
 
 def start_daily_results(spark: SparkSession, delivery_path: str, books: DataFrame, scenarios: DataFrame,
                         store: ResultStore, progress_path: str, available_now: bool = False,
-                        max_files_per_trigger: int = 16) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the stream that ingests delivered option bars and keeps the daily results with them.
 
     The store belongs to one set of scenarios; a new set needs a new store.

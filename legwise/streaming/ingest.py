@@ -43,11 +43,20 @@ from legwise.sources.paths import path_exists
 from legwise.streaming.accounts import update_accounts
 
 
-def delivered_option_bars(spark: SparkSession, delivery_path: str, max_files_per_trigger: int = 16) -> DataFrame:
-    """A stream of raw option bars from the Parquet files appearing under ``delivery_path``, a folder or a pattern."""
-    return (spark.readStream.schema(INPUT_SCHEMAS["option_bars"])
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(delivery_path))
+# A batch takes all waiting files up to this size. Every batch replaces the days that it touches as a whole, so
+# the fewer batches a backlog is cut into, the less is written again.
+BATCH_BYTES = 4 << 30
+
+
+def delivered_option_bars(spark: SparkSession, delivery_path: str,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of raw option bars from the Parquet files appearing under ``delivery_path``, a folder or a pattern.
+
+    Batches are bounded by size, or by their number of files if one is given.
+    """
+    bound = (("maxBytesPerTrigger", BATCH_BYTES) if max_files_per_trigger is None
+             else ("maxFilesPerTrigger", max_files_per_trigger))
+    return spark.readStream.schema(INPUT_SCHEMAS["option_bars"]).option(*bound).parquet(delivery_path)
 
 
 def merge_batch(batch: DataFrame, batch_id: int, books: DataFrame, store: CleanStore,
@@ -78,7 +87,7 @@ def merge_batch(batch: DataFrame, batch_id: int, books: DataFrame, store: CleanS
     in_session = F.col("bar_time").between(*session)
     order = ["book_id", "ticker", "bar_time"]
     write_dates(merged.where(in_session), store.option_bars, order, days)
-    write_dates(merged.where(~in_session), store.off_session_bars, order, days)
+    write_dates(merged.where(~in_session), store.off_session_bars, order, days, light=True)
     update_accounts(raw, batch_id, merged, in_session, books, store, session, days, dates)
     return raw
 
@@ -86,7 +95,7 @@ def merge_batch(batch: DataFrame, batch_id: int, books: DataFrame, store: CleanS
 def start_option_bar_ingest(spark: SparkSession, delivery_path: str, books: DataFrame, store: CleanStore,
                             progress_path: str, available_now: bool = False,
                             session: tuple[str, str] = (DEFAULT_ENTRY_TIME, DEFAULT_EXIT_TIME),
-                            max_files_per_trigger: int = 16,
+                            max_files_per_trigger: int | None = None,
                             then: Callable[[DataFrame], None] | None = None) -> StreamingQuery:
     """Start the ingest stream; ``progress_path`` keeps which files were merged.
 

@@ -10,6 +10,7 @@ from legwise.sources.clean_store import CleanStore, read_clean_option_bars
 from legwise.sources.tables import read_table
 from legwise.streaming.ingest import start_option_bar_ingest
 
+from .builders import books, option_bars
 from .compare import diff
 
 
@@ -38,3 +39,16 @@ def test_three_deliveries_equal_one_batch_ingest(spark, data_root, folder):
     assert not diff(got, want)
     quarantined = spark.read.parquet(store.quarantine)
     assert quarantined.select("batch_id").distinct().count() <= 3
+
+
+def test_a_backlog_of_many_files_is_one_batch(spark):
+    scratch = tempfile.mkdtemp(prefix="stream-test-")
+    bars = [("2024-01-01", f"IDX{100 + i}CE", "10:00:59", 1.0, 1.0, "CE", i) for i in range(40)]
+    rows = option_bars(spark, bars).withColumn("file_id", F.col("ingest_seq"))
+    rows.repartitionByRange(20, "ingest_seq").write.parquet(f"{scratch}/delivery")
+    store = CleanStore(f"{scratch}/store")
+    q = start_option_bar_ingest(spark, f"{scratch}/delivery", books(spark), store, f"{scratch}/progress",
+                                available_now=True)
+    q.awaitTermination(600)
+    assert [p["numInputRows"] for p in q.recentProgress if p["numInputRows"] > 0] == [40]
+    assert read_clean_option_bars(spark, store).count() == 40
