@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwise.functions.numeric import r2
 from legwise.operators.exits import price_paths
-from legwise.operators.bars import CONTRACT_DAY
+from legwise.operators.bars import CONTRACT_DAY, OPTION_SIDES
 
 POSITION = ["book_id", "scenario_id", "trade_date"]
 
@@ -27,14 +27,27 @@ def intraday_extremes(values: DataFrame, bars: DataFrame) -> DataFrame:
     seen = (legs.join(price_paths(bars), CONTRACT_DAY)
             .select(*POSITION, "option_type", F.explode(in_session).alias("bar"))
             .select(*POSITION, "option_type", "bar.bar_time", "bar.close"))
-    times = seen.select(*POSITION, "bar_time").distinct()
-    leg_times = legs.join(times, POSITION).join(seen, [*POSITION, "option_type", "bar_time"], "left")
-    so_far = (Window.partitionBy(*POSITION, "option_type").orderBy("bar_time")
+    # A position has one leg a side at most. Dealt by position once, its bars need no further shuffle.
+    closes = (seen.repartition(*POSITION).groupBy(*POSITION, "bar_time")
+              .agg(*[F.max(F.when(F.col("option_type") == side, F.col("close"))).alias(side) for side in OPTION_SIDES]))
+    terms = F.struct("entry_price", "quantity", "exit_time", "gross_pnl")
+    sides = legs.groupBy(*POSITION).agg(
+        *[F.max(F.when(F.col("option_type") == side, terms)).alias(f"{side}_leg") for side in OPTION_SIDES])
+    so_far = (Window.partitionBy(*POSITION).orderBy("bar_time")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    held = r2((F.col("entry_price") - F.last("close", ignorenulls=True).over(so_far)) * F.col("quantity"))
-    closed = (F.col("bar_time") >= F.col("exit_time")) & F.col("gross_pnl").isNotNull()
-    worth = leg_times.withColumn("_worth", F.when(closed, F.col("gross_pnl")).otherwise(held))
-    position = worth.groupBy(*POSITION, "bar_time").agg(r2(F.sum("_worth")).alias("pnl"))
+
+    def worth(side: str) -> Column:
+        leg = F.col(f"{side}_leg")
+        held = r2((leg["entry_price"] - F.col(side)) * leg["quantity"])
+        closed = (F.col("bar_time") >= leg["exit_time"]) & leg["gross_pnl"].isNotNull()
+        return F.when(closed, leg["gross_pnl"]).otherwise(held)
+
+    latest = closes.select(*POSITION, "bar_time",
+                           *[F.last(side, ignorenulls=True).over(so_far).alias(side) for side in OPTION_SIDES])
+    first, second = (worth(side) for side in OPTION_SIDES)
+    # A side without a leg, or without a close so far, is worth nothing; without both there is no worth.
+    position = latest.join(sides, POSITION).select(
+        *POSITION, "bar_time", r2(F.coalesce(first + second, first, second)).alias("pnl"))
     return (position.groupBy(*POSITION)
             .agg(F.min(F.struct("pnl", "bar_time")).alias("worst"),
                  F.min(F.struct((-F.col("pnl")).alias("loss"), "pnl", "bar_time")).alias("best"))
