@@ -33,6 +33,9 @@ OPTION_BAR_KEY = ["book_id", "trade_date", "ticker", "bar_time"]
 PRICES = ["open", "high", "low", "close"]
 SPOT_BAR_KEY = ["book_id", "trade_date", "bar_minute"]
 
+# So many keys are compared in one task of an audit.
+KEYS_PER_TASK = 500_000
+
 
 class DuplicateKeyError(ValueError):
     """A load would store a key that the table already holds."""
@@ -189,6 +192,17 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def _repeated_keys(keys: DataFrame) -> DataFrame:
+    """``n`` for each key (row of ``keys``) that occurs more than once.
+
+    Nearly every key is one of its own, so what a task holds grows with its rows:
+    the number of tasks follows the number of rows.
+    """
+    tasks = max(keys.sparkSession.sparkContext.defaultParallelism, keys.count() // KEYS_PER_TASK + 1)
+    return (keys.repartition(tasks, *keys.columns).groupBy(*keys.columns).agg(F.count("*").alias("n"))
+            .where(F.col("n") > 1))
+
+
 def audit_table_keys(option_bars: DataFrame, spot_bars: DataFrame, saved_runs: DataFrame,
                      saved_trades: DataFrame) -> DataFrame:
     """Key violations: null or duplicate bar keys, orphan trades, repeated trades.
@@ -197,12 +211,11 @@ def audit_table_keys(option_bars: DataFrame, spot_bars: DataFrame, saved_runs: D
     every row of a key seen twice or more counts.
     """
     null_key = option_bars.where(F.col("trade_date").isNull() | F.col("ticker").isNull() | F.col("bar_time").isNull())
-    dup_opt = option_bars.groupBy(*OPTION_BAR_KEY).agg(F.count("*").alias("n")).where(F.col("n") > 1)
+    dup_opt = _repeated_keys(option_bars.select(*OPTION_BAR_KEY))
     spot_key = spot_bars.select("book_id", F.to_date("ts").alias("d"), F.date_format("ts", "HH:mm").alias("m"))
-    dup_spot = spot_key.groupBy("book_id", "d", "m").agg(F.count("*").alias("n")).where(F.col("n") > 1)
+    dup_spot = _repeated_keys(spot_key)
     orphan = saved_trades.join(saved_runs.select("run_id"), "run_id", "left_anti")
-    trade_cols = [c for c in saved_trades.columns if c != "trade_id"]
-    dup_trade = saved_trades.groupBy(*trade_cols).agg(F.count("*").alias("n")).where(F.col("n") > 1)
+    dup_trade = _repeated_keys(saved_trades.drop("trade_id"))
 
     def rows(df: DataFrame, table: str, problem: str, weighted: bool) -> DataFrame:
         v = F.sum("n") if weighted else F.count("*")
