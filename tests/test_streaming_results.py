@@ -76,3 +76,15 @@ def test_results_after_corrections_a_failure_and_restarts(spark, monkeypatch):
     assert {(r[0], r[1], r[2], r["daily_pnl"], r["nav"], r["drawdown_pct"]) for r in got} == want
     assert {(r[1], r[2], r["legs"], r["stop_exits"], r["last_seq"]) for r in got} == {
         (1, d(FIRST), 2, 0, 201), (2, d(FIRST), 2, 0, 201), (1, d(SECOND), 2, 1, 114), (2, d(SECOND), 2, 0, 114)}
+
+
+def test_a_backlog_of_many_files_is_one_batch(spark):
+    root = tempfile.mkdtemp(prefix="stream-results-")
+    rows = option_bars(spark, DELIVERIES[11] + day("2024-01-03", 120) + day("2024-01-04", 130))
+    rows.repartitionByRange(20, "ingest_seq").write.parquet(f"{root}/delivery")
+    store, scen = daily_results.ResultStore(f"{root}/store"), scenarios(spark)
+    q = daily_results.start_daily_results(spark, f"{root}/delivery", books(spark), scen, store, f"{root}/progress",
+                                          available_now=True)
+    q.awaitTermination()
+    assert [p["numInputRows"] for p in q.recentProgress if p["numInputRows"] > 0] == [20]
+    assert daily_results.daily_results(spark, store, scen).count() == 4
