@@ -92,3 +92,9 @@ def test_odd_rows(spark):
     assert rows.columns == [*docs.columns, "n_lines", "n_removed"]
     assert sorted(map(str, rows.drop("n_lines", "n_removed").collect())) == sorted(map(str, docs.collect()))
     assert d.without_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_long_lines_are_not_compared_with_each_word_left_out(spark):
+    lines = [(i, i, WORDS[:1] * n) for i, n in enumerate([6, d.LONG_LINE, d.LONG_LINE + 1, 500])]
+    variants = d._variants(spark.createDataFrame(lines, "line_id int, first int, words array<string>"))
+    assert {r.line_id: r["count"] for r in variants.groupBy("line_id").count().collect()} == {0: 7, 1: d.LONG_LINE + 1}

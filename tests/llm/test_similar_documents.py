@@ -62,6 +62,17 @@ def test_similar_sets_always_share_a_key():
                 assert np.intersect1d(index.keys(a), index.keys(b)).size
 
 
+def test_unrelated_sets_hardly_share_keys():
+    rng = np.random.default_rng(2)
+    index = s.SegmentIndex(80)
+    common = rng.integers(0, 2**64, 40, dtype=np.uint64)  # n-grams of phrases that many texts have
+    sets = [np.unique(np.concatenate([rng.choice(common, size // 10, replace=False),
+                                      rng.integers(0, 2**64, size, dtype=np.uint64)]))
+            for size in rng.integers(14, 300, 2000).tolist()]
+    _, times = np.unique(np.concatenate([index.keys(grams) for grams in sets]), return_counts=True)
+    assert times[times > 1].sum() < len(sets) / 4
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     rows = s.find_similar(docs).collect()
