@@ -72,6 +72,21 @@ def test_longer_lines_may_differ_in_more_words(spark):
     assert [got[i] for i in range(len(texts))] == plain_dedup(texts)
 
 
+def test_large_groups_of_long_lines_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(d, "BLOCK_WORDS", 500)
+    rng = random.Random(8)
+    base = [rng.choice(WORDS) + str(rng.randint(0, 30)) for _ in range(70)]
+    lines = []
+    for _ in range(60):  # mostly too far from the first line, but often near another one
+        words = list(base)
+        for at in rng.sample(range(0, 70, 7), 3):
+            words[at] = rng.choice(["new", "other"])
+        lines.append(" ".join(words))
+    got = {r.doc_id: r.text for r in d.without_repeated_lines(documents(spark, lines).repartition(5)).collect()}
+    assert [got[i] for i in range(len(lines))] == plain_dedup(lines)
+    assert 5 < sum(text != "" for text in got.values()) < 50
+
+
 def test_rows_that_share_or_lack_an_id_keep_their_own_lines(spark):
     texts = ["first line\nonly here", "other line\nfirst line", "first line\nonly there"]
     for doc_id in (4, None):
