@@ -51,3 +51,11 @@ def test_odd_rows(spark):
     kept = q.keep_good_documents(docs, labels)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.select("doc_id").collect()} == {None, 6}
     assert q.judge_documents(docs.limit(0), labels.limit(0)).count() == 0
+
+
+def test_only_counts_are_matched_with_labels(spark, monkeypatch):
+    seen, learn = [], q.learn_cutoffs
+    monkeypatch.setattr(q, "learn_cutoffs", lambda labelled: seen.append(labelled) or learn(labelled))
+    docs = documents(spark, [" ".join(WORDS)] * 3)
+    assert q.keep_good_documents(docs, spark.createDataFrame([(1, 1)], LABELS)).count() == 3
+    assert "text#" not in seen[0]._jdf.queryExecution().optimizedPlan().toString()
