@@ -77,6 +77,16 @@ def quarantine_option_bars(raw: DataFrame, books: DataFrame, extra: Sequence[str
                     F.col("reject_reason").alias("reason"), *extra))
 
 
+def _clean_columns(extra: Sequence[str]) -> list[str | Column]:
+    return ["book_id", "trade_date", "ticker", "bar_time", minute_key("bar_time").alias("bar_minute"), "strike",
+            "option_type", "call_put", *map(_no_nan, ["open", "high", "low", "close"]), "ingest_seq", *extra]
+
+
+def valid_option_bars(raw: DataFrame, books: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Validated bars of any time with all copies of each; otherwise like :func:`clean_option_bars`."""
+    return tag_option_bars(raw, books).where(F.col("reject_reason").isNull()).select(*_clean_columns(extra))
+
+
 def clean_option_bars(raw: DataFrame, books: DataFrame,
                       session: tuple[str, str] | None = (DEFAULT_ENTRY_TIME, DEFAULT_EXIT_TIME),
                       bar_times: Sequence[str] | None = None, books_small: bool | None = None,
@@ -106,9 +116,7 @@ def clean_option_bars(raw: DataFrame, books: DataFrame,
     return (accepted
             .withColumn("_copy", F.row_number().over(Window.partitionBy(*BAR_KEY).orderBy(order)))
             .where(F.col("_copy") == 1)
-            .select("book_id", "trade_date", "ticker", "bar_time",
-                    minute_key("bar_time").alias("bar_minute"), "strike", "option_type", "call_put",
-                    _no_nan("open"), _no_nan("high"), _no_nan("low"), _no_nan("close"), "ingest_seq", *extra))
+            .select(*_clean_columns(extra)))
 
 
 def clean_spot_bars(raw_spot: DataFrame, minutes: Sequence[str] | None = None) -> DataFrame:

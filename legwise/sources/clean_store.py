@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from legwise.operators.bars import (
@@ -34,6 +34,9 @@ from legwise.schemas import CLEAN_OPTION_BARS
 from legwise.session import cut_lineage
 from legwise.sources.paths import path_exists
 
+# Bars of one day that a task replaces, on average; the contracts of heavier days are shared by several tasks.
+DAY_ROWS = 2_000_000
+
 REBUILD = "rebuild"
 REUSE = "reuse"
 
@@ -83,6 +86,26 @@ def write_dates(rows: DataFrame, path: str, order: Sequence[str], dates: DataFra
      .partitionBy("trade_date").parquet(path))
 
 
+def write_latest_bars(bars: DataFrame, path: str, dates: DataFrame, most_rows: int) -> None:
+    """Replace ``dates`` of a table of option bars by the latest copy of each of ``bars``.
+
+    The copies are told apart in the order in which bars are written, so bars
+    are shuffled and sorted once. They may come from the very days that are
+    replaced: their folders are exchanged when all new files are complete.
+    ``most_rows`` is about the number of bars of the heaviest day.
+    """
+    rows = bars.unionByName(dates.select("trade_date"), allowMissingColumns=True).withColumn(
+        "_part", F.pmod(F.hash("book_id", "ticker"), F.lit(1 + most_rows // DAY_ROWS)))
+    # Small tasks end together; they do not make more files, as a day's bars stay in one place.
+    spark = bars.sparkSession
+    n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    order = ["trade_date", "_part", "book_id", "ticker", "bar_time"]
+    latest_first = Window.partitionBy(*order).orderBy(F.col("ingest_seq").desc())
+    (rows.repartition(n_tasks, "trade_date", "_part").withColumn("_copy", F.row_number().over(latest_first)).where(F.col("_copy") == 1)
+     .sortWithinPartitions(*order).drop("_part", "_copy")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("trade_date").parquet(path))
+
+
 def _write_option_tables(raw: DataFrame, books: DataFrame, store: CleanStore, session: tuple[str, str],
                          dates: DataFrame | None = None) -> None:
     write_dates(quarantine_option_bars(raw, books, extra=["file_id"]), store.quarantine, ["ingest_seq"], dates,

@@ -21,8 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwise.operators.bars import tag_option_bars
-from legwise.session import cut_lineage
-from legwise.sources.clean_store import CleanStore, write_dates
+from legwise.sources.clean_store import CleanStore, bars_of_dates, write_dates
 from legwise.sources.paths import path_exists
 
 ACCOUNT_KEY = ["trade_date", "file_id", "book_id"]
@@ -34,17 +33,14 @@ def _counts(rows: DataFrame, **counts: Column) -> DataFrame:
     return rows.groupBy(*ACCOUNT_KEY).agg(*[counts.get(c, F.lit(0)).cast("bigint").alias(c) for c in COUNTS])
 
 
-def update_accounts(raw: DataFrame, batch_id: int, merged: DataFrame, in_session: Column, books: DataFrame,
-                    store: CleanStore, session: tuple[str, str], days: DataFrame, dates: Sequence[date]) -> None:
-    """Account for the rows of a batch after its bars were merged.
-
-    ``raw`` are the delivered rows, ``merged`` the bars that every key of the
-    touched ``days`` now has, off-session ones included.
-    """
+def update_accounts(raw: DataFrame, batch_id: int, books: DataFrame, store: CleanStore, session: tuple[str, str],
+                    days: DataFrame, dates: Sequence[date]) -> None:
+    """Account for ``raw``, the rows of a batch that touch ``days``, after its bars were merged into the store."""
     spark = raw.sparkSession
     parts = [_counts(tag_option_bars(raw, books), delivered_now=F.count("*"),
                      rejected_now=F.count_if(F.col("reject_reason").isNotNull())),
-             _counts(merged, off_session_rows=F.count_if(~in_session), kept_rows=F.count_if(in_session))]
+             _counts(bars_of_dates(spark, store.option_bars, dates), kept_rows=F.count("*")),
+             _counts(bars_of_dates(spark, store.off_session_bars, dates), off_session_rows=F.count("*"))]
     if path_exists(spark, store.accounts):
         known = (spark.read.parquet(store.accounts)
                  .where(F.col("trade_date").isin(list(dates)) & F.col("file_id").isNotNull()))
@@ -60,8 +56,7 @@ def update_accounts(raw: DataFrame, batch_id: int, merged: DataFrame, in_session
     accounts = accounts.groupBy(*ACCOUNT_KEY).agg(*[F.sum(c).alias(c) for c in COUNTS]).withColumns({
         "batch_id": F.lit(batch_id).cast("bigint"), "cached_at": F.localtimestamp(),
         "cached_entry_time": F.lit(session[0]), "cached_exit_time": F.lit(session[1])})
-    # Stored first: the rows that the new ones were built from are replaced.
-    write_dates(cut_lineage(accounts), store.accounts, ["file_id"], days, light=True)
+    write_dates(accounts, store.accounts, ["file_id"], days, light=True)
 
 
 def ingest_manifest(spark: SparkSession, store: CleanStore) -> DataFrame:

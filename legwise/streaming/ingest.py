@@ -12,10 +12,10 @@ batch ingest of all delivered rows would produce:
 - of all copies of a bar key, delivered in any batch, the one with the
   highest ``ingest_seq`` wins.
 
-Merge plan per micro-batch: the batch is cleaned, the stored bars of the
+Merge plan per micro-batch: the batch is validated, the stored bars of the
 dates it touches are read back (partition filters on the store), both are
-de-duplicated together, the result is stored in the session's work folder, and
-the touched partitions are replaced with dynamic partition overwrite. Untouched
+de-duplicated together in the order in which they are written, and the touched
+partitions are replaced with dynamic partition overwrite. Untouched
 partitions are never read or rewritten, so the cost of a batch grows with its
 own days, not with the store. Bars outside the session are kept in a table of
 their own, which shows whether a later copy supersedes one; the fate of every
@@ -28,17 +28,18 @@ folder belong together: one without the other would count rows twice.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from legwise.operators.bars import (
-    BAR_KEY, DEFAULT_ENTRY_TIME, DEFAULT_EXIT_TIME, clean_option_bars, quarantine_option_bars,
+    DEFAULT_ENTRY_TIME, DEFAULT_EXIT_TIME, quarantine_option_bars, valid_option_bars,
 )
 from legwise.schemas import INPUT_SCHEMAS
 from legwise.session import cut_lineage, scratch_tables
-from legwise.sources.clean_store import CleanStore, bars_of_dates, write_dates
+from legwise.sources.clean_store import CleanStore, bars_of_dates, write_latest_bars
 from legwise.sources.paths import path_exists
 from legwise.streaming.accounts import update_accounts
 
@@ -71,24 +72,25 @@ def merge_batch(batch: DataFrame, batch_id: int, books: DataFrame, store: CleanS
     (quarantine_option_bars(raw, books).withColumn("batch_id", F.lit(batch_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(store.quarantine))
-    days = cut_lineage(raw.select("trade_date").distinct())
-    dates = [r["trade_date"] for r in days.collect()]
-    if not dates:
+    delivered = {r["trade_date"]: r["count"] for r in raw.groupBy("trade_date").count().collect()}
+    if not delivered:
         return raw
-    bars = clean_option_bars(raw, books, session=None, extra=["file_id"])
-    for path in (store.option_bars, store.off_session_bars):
-        if path_exists(spark, path):
-            bars = bars.unionByName(bars_of_dates(spark, path, dates))
-    latest_first = Window.partitionBy(*BAR_KEY).orderBy(F.col("ingest_seq").desc())
-    # Materialised before the overwrite so that the stored rows it was read
-    # from are not replaced while still being read.
-    merged = cut_lineage(bars.withColumn("_copy", F.row_number().over(latest_first))
-                         .where(F.col("_copy") == 1).drop("_copy"))
+    dates, most_rows = list(delivered), max(delivered.values())
+    days = spark.createDataFrame([(d,) for d in dates], "trade_date date")
     in_session = F.col("bar_time").between(*session)
-    order = ["book_id", "ticker", "bar_time"]
-    write_dates(merged.where(in_session), store.option_bars, order, days)
-    write_dates(merged.where(~in_session), store.off_session_bars, order, days, light=True)
-    update_accounts(raw, batch_id, merged, in_session, books, store, session, days, dates)
+    tables = {store.option_bars: in_session, store.off_session_bars: ~in_session}
+    stored = {path: bars_of_dates(spark, path, dates) for path in tables if path_exists(spark, path)}
+    bars = valid_option_bars(raw, books, extra=["file_id"])
+    if stored:
+        # Bars change tables if the stream goes on with another session; they are kept before either is written.
+        moved = [rows.where(~tables[path]) for path, rows in stored.items()]
+        bars = bars.unionByName(cut_lineage(reduce(DataFrame.unionByName, moved)))
+        counts = reduce(DataFrame.unionByName, [rows.select("trade_date") for rows in stored.values()])
+        most_rows += counts.groupBy("trade_date").count().agg(F.max("count")).first()[0] or 0
+    for path, belongs in tables.items():
+        every = bars.unionByName(stored[path]) if path in stored else bars
+        write_latest_bars(every.where(belongs), path, days, most_rows)
+    update_accounts(raw, batch_id, books, store, session, days, dates)
     return raw
 
 
@@ -108,6 +110,9 @@ def start_option_bar_ingest(spark: SparkSession, delivery_path: str, books: Data
     books = cut_lineage(books)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        # A batch runs in a session of its own. There, the many small folders of the store are listed by few tasks.
+        batch.sparkSession.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism",
+                                    spark.sparkContext.defaultParallelism)
         with scratch_tables(spark):
             rows = merge_batch(batch, batch_id, books, store, session)
             if then is not None:
