@@ -67,8 +67,7 @@ def update_days(rows: DataFrame, books: DataFrame, scenarios: DataFrame, span: S
     if path_exists(spark, store.days):
         known = spark.read.parquet(store.days).where(F.col("trade_date").isin(dates) & F.col("book_id").isNotNull())
         results = results.unionByName(known.join(pairs, BOOK_DAY, "left_anti").select(*DAY_COLUMNS))
-    # Stored first: the rows of other books that it holds are read from the folders it replaces.
-    write_dates(cut_lineage(results), store.days, RUN_KEY, days, light=True)
+    write_dates(results, store.days, RUN_KEY, days, light=True)
 
 
 def daily_results(spark: SparkSession, store: ResultStore, scenarios: DataFrame) -> DataFrame:
