@@ -1,6 +1,7 @@
 """Removed bytes against looking up every 50-byte string, and the suffix order against sorting."""
 
 import hashlib
+import os
 import random
 
 import numpy as np
@@ -87,3 +88,8 @@ def test_odd_rows(spark):
     assert len(rows) == 8 and all(r.n_removed == 0 for r in rows)
     assert p.without_repeats(docs).columns == [*docs.columns, "kept_bytes"]
     assert p.summarise_repeats(docs.limit(0)).count() == 0
+
+
+def test_repeats_are_stored_before_texts_are_read_again(spark):
+    found = p.repeated_passages(documents(spark, [" ".join(WORDS * 5) + end for end in (" a", " b")]))
+    assert len({os.path.dirname(file) for file in found.inputFiles()}) == 1
